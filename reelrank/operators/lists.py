@@ -27,7 +27,9 @@ def pack(ranked: DataFrame, key: str) -> DataFrame:
 def unpack(lists: DataFrame) -> DataFrame:
     """Turn stored lists into rows: all other columns, then ``mid``, ``score`` and ``rank``."""
     others = [name for name in lists.columns if name not in ("first_rank", "recs")]
-    entries = lists.select(*others, "first_rank", F.posexplode("recs").alias("offset", "entry"))
+    # A plain explode would make Spark test for empty lists first, and so build every list twice.
+    entries = lists.select(*others, "first_rank", F.posexplode_outer("recs").alias("offset", "entry"))
+    entries = entries.where(F.col("offset").isNotNull())
     rank = F.col("first_rank") + F.col("offset")
     return entries.select(*others, "entry.mid", "entry.score", rank.alias("rank"))
 
@@ -46,7 +48,8 @@ def sort_neighbors(neighbors: DataFrame) -> DataFrame:
 
 def truncate(lists: DataFrame, length: Column | int) -> DataFrame:
     """Keep the first ``length`` entries of each list."""
-    wanted = F.least(F.lit(length) - F.col("first_rank") + 1, F.size("recs")).cast("int")
+    n_earlier = F.col("first_rank") - 1
+    wanted = F.least(F.greatest(F.lit(length), n_earlier) - n_earlier, F.size("recs")).cast("int")
     pages = lists.where(F.col("first_rank") <= length)
     return pages.withColumn("recs", F.slice("recs", 1, wanted))
 
