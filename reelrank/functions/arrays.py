@@ -18,6 +18,18 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """One binary value per matrix row."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(matrix))]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def from_bytes(rows: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix that a non-empty column made by ``to_bytes`` holds."""
+    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), -1)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale each row to length 1, however huge or tiny its numbers. Zero rows stay zero."""
     peaks = np.abs(matrix).max(axis=1, keepdims=True)

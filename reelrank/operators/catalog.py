@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import charts, lists
+from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.ranking import top_k
 
 TAG_SEPARATOR = "|"
@@ -70,14 +71,14 @@ def with_average(rows: DataFrame, averages: DataFrame) -> DataFrame:
 
 def with_details(rows: DataFrame, movies: DataFrame, averages: DataFrame) -> DataFrame:
     """Attach ``title`` and ``avg_score``. Movies outside the catalog drop; ranks keep their gaps."""
-    return rows.join(with_average(movies.select("mid", "title"), averages), "mid")
+    return attach(rows, with_average(movies.select("mid", "title"), averages), "mid")
 
 
 def movie_pages(
     movies: DataFrame, ratings: DataFrame, tags: DataFrame, neighbors: DataFrame, n_similar: int
 ) -> DataFrame:
     """Each movie with ``avg_score``, ``tags`` and the known movies among its nearest neighbors."""
-    nearest = lists.unpack(lists.truncate(neighbors, n_similar)).join(movies, "mid", "left_semi")
+    nearest = keep_keys(lists.unpack(lists.truncate(neighbors, n_similar)), movies, "mid")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "mid")))["mid"]
     similar = nearest.groupBy("src_mid").agg(in_order.alias("similar_mids"))
     return (

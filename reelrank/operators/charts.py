@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import is_epoch_seconds, release_date, yearmonth
 from reelrank.functions.scores import finite_or_null
+from reelrank.operators.joins import attach
 from reelrank.operators.ranking import first_n, top_k
 
 GENRE_CHART_LENGTH = 10
@@ -120,7 +121,7 @@ def genre_audience(ratings: DataFrame, movies: DataFrame, genres: Sequence[str])
     """
     dated = ratings.where(is_epoch_seconds()).select("uid", "mid", yearmonth().alias("yearmonth"))
     return (
-        dated.join(genre_membership(movies, genres), "mid")
+        attach(dated, genre_membership(movies, genres), "mid")
         .groupBy("genre", "yearmonth")
         .agg(
             F.count("*").alias("n_ratings"),

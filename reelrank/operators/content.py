@@ -10,12 +10,14 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import rounded
+from reelrank.functions.scores import hash_slot, rounded
 from reelrank.functions.text import split_pieces
 from reelrank.operators import lists
 from reelrank.operators.factors import SIMILARITY_THRESHOLD
+from reelrank.operators.joins import attach
 from reelrank.operators.ranking import top_k
 from reelrank.operators.sparse import similar_pairs
+from reelrank.session import shuffle_tasks
 from reelrank.sources.scratch import materialize
 
 # The pipe between genres, and ASCII white space: "Science Fiction" is two terms.
@@ -24,6 +26,9 @@ TERM_SEPARATORS = "| \t\n\x0b\f\r"
 HASHED_WIDTH = 50
 NEIGHBOR_LIST_LENGTH = 20
 
+# The movies of one profile are handled in slices of about this many.
+SLICE_MOVIES = 128
+
 
 def genre_terms() -> Column:
     """The lower-cased terms of ``genres``. A movie without genres has the one empty term."""
@@ -49,7 +54,7 @@ def tfidf(movies: DataFrame, n_buckets: int | None = None) -> DataFrame:
     terms = frequencies.groupBy("term").agg(F.count("*").alias("df"))
     weighted = terms.withColumn("idf", F.log((n_movies + 1) / (F.col("df") + 1)))
     weight = (F.col("tf") * F.col("idf")).alias("weight")
-    return frequencies.join(weighted, "term").select("mid", "term", "tf", "df", weight)
+    return attach(frequencies, weighted, "term").select("mid", "term", "tf", "df", weight)
 
 
 def content_lists(
@@ -65,24 +70,40 @@ def content_lists(
     with_self = None if k is None else k + 1
     members = materialize(_profiles(weights))
     profiles = members.where(F.col("mid") == F.col("profile")).select("profile", "vector")
-    pairs = similar_pairs(profiles.toDF("id", "vector"), threshold).toDF("profile", "other", "score")
-    members = members.select("profile", "mid")
-    eligible = members if k is None else top_k(members, ["profile"], with_self, ["mid"])
-    entries = pairs.join(eligible.select(F.col("profile").alias("other"), "mid"), "other")
-    shared = lists.pack(top_k(entries.drop("other"), ["profile"], with_self), "profile")
-    own = _without_owner(members.withColumnRenamed("mid", "src_mid").join(shared, "profile"))
+    pairs = similar_pairs(profiles.toDF("id", "vector"), threshold)
+    if k is None:
+        entries = _hand_down(pairs, "other_id", members)
+    else:
+        lowest = top_k(members.select("profile", "mid"), ["profile"], with_self, ["mid"])
+        entries = attach(pairs, lowest.select(F.col("profile").alias("other_id"), "mid"), "other_id")
+    shared = lists.pack(top_k(entries.drop("other_id"), ["id"], with_self), "id")
+    own = _without_owner(_hand_down(shared, "id", members).withColumnRenamed("mid", "src_mid"))
     return own if k is None else lists.truncate(own, k)
 
 
 def _profiles(weights: DataFrame) -> DataFrame:
-    """``(mid, vector, profile)``. A profile is named by the lowest id of its movies."""
+    """``(mid, vector, profile, n_slices)``. A profile is named by the lowest id of its movies."""
     entry = F.struct("df", "term", "weight")
     vectors = weights.where(F.col("weight") > 0).groupBy("mid").agg(
         F.sort_array(F.collect_list(entry)).alias("vector")
     )
     keyed = vectors.withColumn("key", F.to_json("vector"))
-    names = keyed.groupBy("key").agg(F.min("mid").alias("profile"))
-    return keyed.join(names, "key").drop("key")
+    n_slices = F.ceil(F.count("*") / SLICE_MOVIES).alias("n_slices")
+    return attach(keyed, keyed.groupBy("key").agg(F.min("mid").alias("profile"), n_slices), "key").drop("key")
+
+
+def _hand_down(rows: DataFrame, by: str, members: DataFrame) -> DataFrame:
+    """Repeat each row for every movie of the profile in column ``by``, adding its ``mid``.
+
+    Few rows turn into very many here, which adaptive execution cannot foresee. So a large profile's
+    movies are divided into slices, which are dealt out evenly before they are exploded.
+    """
+    slices = members.select(
+        F.col("profile").alias(by), hash_slot(F.col("n_slices"), "mid").alias("slice"), "mid"
+    )
+    groups = slices.groupBy(by, "slice").agg(F.collect_list("mid").alias("mids"))
+    joined = attach(rows, groups, by).repartition(shuffle_tasks(rows.sparkSession))
+    return joined.select(*rows.columns, F.explode("mids").alias("mid"))
 
 
 def _without_owner(shared: DataFrame) -> DataFrame:

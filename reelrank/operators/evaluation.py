@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import charts
 from reelrank.operators.factors import FactorModel, predict
+from reelrank.operators.joins import attach
 from reelrank.operators.ranking import number_rows
 from reelrank.operators.ratings import PAIR, scored
 
@@ -20,7 +21,7 @@ def prediction_errors(model: FactorModel, ratings: DataFrame, events: DataFrame)
     tallies = charts.tally(ratings)
     overall = tallies.select(F.try_divide(F.sum("score_sum"), F.sum("n_scored"))).scalar()
     events = scored(events).select(*PAIR, "score")
-    predictions = predict(model, events).join(charts.average_scores(tallies), "mid")
+    predictions = attach(predict(model, events), charts.average_scores(tallies), "mid")
     predictors = {"factors": "predicted", "movie_mean": "avg_score", "global_mean": "overall"}
     errors = predictions.withColumn("overall", overall).agg(
         F.count("*").alias("n_scored"),
@@ -42,11 +43,11 @@ def most_rated_hits(ratings: DataFrame, seen: DataFrame, targets: DataFrame, k:
     """
     counts = charts.rating_counts(charts.tally(ratings))
     places = number_rows(counts, [F.desc("n_ratings"), "mid"], "place").select("mid", "place")
-    in_order = number_rows(seen.join(places, "mid").select("uid", "place"), ["uid", "place"], "row_no")
+    in_order = number_rows(attach(seen, places, "mid").drop("mid"), ["uid", "place"], "row_no")
     firsts = in_order.groupBy("uid").agg(F.min("row_no").alias("first_row"))
     unseen_ahead = F.col("place") - 1 - (F.col("row_no") - F.col("first_row"))
-    skips = in_order.join(firsts, "uid").where(unseen_ahead < k).groupBy("uid").count()
-    placed = targets.join(places, "mid").join(skips, "uid", "left")
+    skips = attach(in_order, firsts, "uid").where(unseen_ahead < k).groupBy("uid").count()
+    placed = attach(attach(targets, places, "mid"), skips, "uid", "left")
     return placed.where(F.col("place") <= k + F.coalesce("count", F.lit(0))).select(*PAIR)
 
 

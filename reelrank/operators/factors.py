@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.products import MatchRule
 from reelrank.functions.scores import dot
+from reelrank.operators.joins import attach
 from reelrank.operators.matching import match_vectors
 
 USER_LIST_LENGTH = 20
@@ -34,7 +35,7 @@ def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """Add the unclipped ``predicted`` score to each row. Rows with an unknown id drop."""
     users = model.users.select("uid", F.col("features").alias("user_vector"))
     movies = model.movies.select("mid", F.col("features").alias("movie_vector"))
-    joined = pairs.join(users, "uid").join(movies, "mid")
+    joined = attach(attach(pairs, users, "uid"), movies, "mid")
     return joined.select(*pairs.columns, dot("user_vector", "movie_vector").alias("predicted"))
 
 

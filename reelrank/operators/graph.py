@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import rounded
 from reelrank.operators import lists
+from reelrank.operators.joins import attach
 from reelrank.sources.scratch import materialize
 
 
@@ -50,7 +51,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(_simple(links))
     while not links.isEmpty():
         names = materialize(_lowest_hashing_neighbor(links, seed=len(renamings)))
-        renamed = links.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
+        renamed = attach(attach(links, names.toDF("a", "new_a"), "a"), names.toDF("b", "new_b"), "b")
         links = materialize(_simple(renamed.select("new_a", "new_b").toDF("a", "b")))
         renamings.append(names)
 
@@ -58,13 +59,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     renamings.insert(0, nodes.select("mid", "mid").toDF("node", "name"))
     labels = renamings.pop()
     for names in reversed(renamings):
-        followed = names.join(labels.toDF("name", "last_name"), "name", "left")
+        followed = attach(names, labels.toDF("name", "last_name"), "name", "left")
         labels = followed.select("node", F.coalesce("last_name", "name").alias("name"))
     labels = materialize(labels)
     islands = labels.groupBy("name").agg(
         F.min("node").alias("island_id"), F.count("*").alias("island_size")
     )
-    return labels.join(islands, "name").select(F.col("node").alias("mid"), "island_id", "island_size")
+    return attach(labels, islands, "name").select(F.col("node").alias("mid"), "island_id", "island_size")
 
 
 def _simple(links: DataFrame) -> DataFrame:

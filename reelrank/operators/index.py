@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import words
 from reelrank.operators.catalog import distinct_tags
-from reelrank.session import spread
+from reelrank.operators.joins import attach, drop_keys, keep_keys
+from reelrank.session import shuffle_tasks
 
 TEXT_FIELDS = ("title", "descri", "genres", "actors", "directors")
 TAG_FIELD = "tags"
@@ -45,7 +46,7 @@ class SearchIndex:
     def entries(self) -> DataFrame:
         """Each posting with the statistics of its term and field."""
         # There is one row of totals per indexed field, whatever the size of the catalog.
-        joined = self.postings.join(self.terms, TERM).join(F.broadcast(self.fields), "field")
+        joined = attach(self.postings, self.terms, TERM, "left").join(F.broadcast(self.fields), "field")
         return joined.select(*TERM, "mid", "tf", "dl", "df", "n_docs", "avgdl")
 
     def weights(self) -> DataFrame:
@@ -59,8 +60,10 @@ class SearchIndex:
 
 def text_postings(movies: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """The postings of some of the catalog's text columns."""
-    texts = spread(movies.select("mid", *fields)).unpivot("mid", list(fields), "field", "text")
-    tokens = texts.select("field", "mid", words("text").alias("words"))
+    texts = movies.unpivot("mid", list(fields), "field", "text")
+    # Shuffling the texts by movie is cheaper than shuffling their words, which then stay in place.
+    by_movie = texts.repartition(shuffle_tasks(movies.sparkSession), "mid")
+    tokens = by_movie.select("field", "mid", words("text").alias("words"))
     each = tokens.withColumn("dl", F.size("words").cast("bigint")).select(
         "field", F.explode("words").alias("term"), "mid", "dl"
     )
@@ -75,7 +78,7 @@ def tag_counts(tags: DataFrame, movies: DataFrame) -> DataFrame:
     """
     each = tags.select(F.lit(TAG_FIELD).alias("field"), F.explode(words("tag")).alias("term"), "mid")
     counted = each.groupBy(*TERM, "mid").agg(F.count("*").alias("tf"))
-    return counted.join(movies, "mid", "left_semi").select(*TERM, "mid", "tf")
+    return keep_keys(counted, movies, "mid")
 
 
 def tag_postings(tags: DataFrame, movies: DataFrame) -> DataFrame:
@@ -95,12 +98,12 @@ def add_to_index(index: SearchIndex, added: DataFrame) -> SearchIndex:
     """
     document = ["field", "mid"]
     changed = added.groupBy(*document).agg(F.sum("tf").alias("n_tokens"))
-    before = index.postings.join(changed, document, "left_semi").select(*TERM, "mid", "tf")
+    before = keep_keys(index.postings, changed, document).select(*TERM, "mid", "tf")
     after = before.unionByName(added).groupBy(*TERM, "mid").agg(F.sum("tf").alias("tf"))
-    untouched = index.postings.join(changed, document, "left_anti")
+    untouched = drop_keys(index.postings, changed, document)
 
     new_postings = added.join(before, [*TERM, "mid"], "left_anti").select(*TERM, F.lit(1))
-    new_documents = changed.join(before, document, "left_anti").select("field", F.lit(1), F.lit(0))
+    new_documents = drop_keys(changed, before, document).select("field", F.lit(1), F.lit(0))
     new_tokens = changed.select("field", F.lit(0), "n_tokens")
     old_totals = index.fields.select("field", "n_docs", "n_tokens")
     return SearchIndex(
@@ -112,7 +115,7 @@ def add_to_index(index: SearchIndex, added: DataFrame) -> SearchIndex:
 
 def _with_lengths(counts: DataFrame) -> DataFrame:
     lengths = counts.groupBy("field", "mid").agg(F.sum("tf").alias("dl"))
-    return counts.join(lengths, ["field", "mid"]).select(*TERM, "mid", "tf", "dl")
+    return attach(counts, lengths, ["field", "mid"]).select(*TERM, "mid", "tf", "dl")
 
 
 def _field_totals(shares: DataFrame) -> DataFrame:

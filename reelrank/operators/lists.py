@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import schemas
+from reelrank.operators.joins import attach
 
 PAGE_SIZE = 65_536
 
@@ -61,8 +62,8 @@ def fetch(lists: DataFrame, requests: DataFrame, key: str, length: Column | int)
     request than any other. A request whose key has no list gets no rows.
     """
     if isinstance(length, int):
-        return unpack(requests.join(truncate(lists, length), key))
-    return unpack(truncate(requests.join(lists, key), length))
+        return unpack(attach(requests, truncate(lists, length), key))
+    return unpack(truncate(attach(requests, lists, key), length))
 
 
 def _as_recs(entries: str) -> Column:

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import lists
+from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.ranking import number_rows, top_k
 from reelrank.operators.ratings import PAIR
+from reelrank.session import shuffle_tasks
 
 EVENT_FIELDS = ("event_id", "mid", "score")
 HISTORY_SCHEMA = "uid bigint, recent array<struct<event_id: bigint, mid: bigint, score: double>>"
@@ -83,7 +85,7 @@ def all_triggers(events: DataFrame, settings: LiveSettings) -> DataFrame:
 
 def seen_movies(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """``(uid, mid, since)`` for the users with events: the event from which on they know a movie."""
-    stored = ratings.join(events.select("uid").distinct(), "uid", "left_semi")
+    stored = keep_keys(ratings, events, "uid")
     sightings = events.select(*PAIR, "event_id").union(stored.select(*PAIR, F.lit(BEFORE_ALL_EVENTS)))
     return sightings.groupBy(*PAIR).agg(F.min("event_id").alias("since"))
 
@@ -96,14 +98,15 @@ def candidate_movies(
     A user who has seen ``s`` movies finds them among the first ``n_candidates + s`` entries of the
     list, so the rest of a long list is never exploded.
     """
-    asking = triggers.select("event_id", "uid", "src_mid")
+    n_tasks = shuffle_tasks(triggers.sparkSession)
+    asking = triggers.select("event_id", "uid", "src_mid").repartition(n_tasks, "event_id")
     if settings.rewatch:
-        entries = lists.unpack(asking.join(neighbors, "src_mid"))
+        entries = lists.unpack(attach(asking, neighbors, "src_mid"))
     else:
         depths = seen.groupBy("uid").agg((F.count("since") + settings.n_candidates).alias("depth"))
-        entries = lists.fetch(neighbors, asking.join(depths, "uid"), "src_mid", F.col("depth"))
+        entries = lists.fetch(neighbors, attach(asking, depths, "uid"), "src_mid", F.col("depth"))
     was_seen = F.coalesce(F.col("since") <= F.col("event_id"), F.lit(False))
-    pool = entries.join(seen, PAIR, "left").where(was_seen == settings.rewatch)
+    pool = attach(entries, seen, PAIR, "left").where(was_seen == settings.rewatch)
     pool = pool.select("event_id", "uid", "src_mid", "mid", "score")
     return top_k(pool, ["event_id"], settings.n_candidates, [F.desc("score"), "mid"])
 
@@ -129,7 +132,7 @@ def score_candidates(
         .select("event_id", "uid", "mid", F.col("rated.mid").alias("rated_mid"), "rated.score")
     )
     is_like = F.col("score") > settings.like_above
-    evidence = compared.join(links, ["mid", "rated_mid"]).groupBy("event_id", "uid", "mid").agg(
+    evidence = attach(compared, links, ["mid", "rated_mid"]).groupBy("event_id", "uid", "mid").agg(
         F.avg(F.col("similarity") * F.col("score")).alias("score"),
         F.count_if(is_like).cast("int").alias("likes"),
         F.count_if(~is_like).cast("int").alias("dislikes"),

@@ -23,7 +23,7 @@ from reelrank.functions.products import EXCLUDED, ITEM, QUERY, MatchRule, match_
 from reelrank.functions.scores import hash_slot, pick
 from reelrank.operators import lists
 from reelrank.operators.ranking import top_k
-from reelrank.session import cores, one_task_per_block
+from reelrank.session import by_block, cores
 
 # A tile of this size holds 63 MB of 60-factor vectors and some 20 seconds of arithmetic. A list
 # from a single block also fits on one page.
@@ -117,8 +117,8 @@ def _match(
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from match_tile(pa.Table.from_batches(list(batches)), rule)
 
-    tiles = one_task_per_block(rows.withColumn("tile", F.col("tile").cast("int")), "tile", grid.n_tiles)
-    matches = tiles.groupBy("tile").applyInArrow(multiply, f"id bigint, recs {schemas.RECS}")
+    tiles = by_block(rows.withColumn("tile", F.col("tile").cast("int")), grid.n_tiles, "tile")
+    matches = tiles.applyInArrow(multiply, f"id bigint, recs {schemas.RECS}")
     per_block = matches.select("id", F.lit(1).alias("first_rank"), "recs")
     if grid.n_blocks == 1:
         return per_block

@@ -68,10 +68,10 @@ def parse_lines(lines: DataFrame, column: str, line_format: LineFormat) -> Check
     values = [_PARSERS[kind](F.col(name)).alias(name) for name, kind in types.items()]
     # Filters stop at a generator. Otherwise each of their conditions would split the line again.
     typed = split.select(*lines.columns, F.inline(F.array(F.struct("n_fields", *values))))
-    judged = typed.withColumn("reason", _reason(types))
+    checked = typed.withColumn("reason", _reason(types))
     return Checked(
-        good=judged.where(F.col("reason").isNull()).drop(column, "n_fields", "reason"),
-        bad=judged.where(F.col("reason").isNotNull()).select(*lines.columns, "reason"),
+        good=checked.where(F.col("reason").isNull()).drop(column, "n_fields", "reason"),
+        bad=checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.functions.scores import hash_slot, is_finite
+from reelrank.operators.joins import drop_keys, keep_keys
 
 PAIR = ["uid", "mid"]
 HALF_STAR_SLOTS = 10
@@ -38,7 +39,7 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 def find_ratings(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each distinct pair, whether it is ``found``, with its latest ``score`` and ``ts``."""
     pairs = pairs.select(*PAIR).distinct()
-    stored = latest_ratings(ratings.join(pairs, PAIR, "left_semi")).withColumn("found", F.lit(True))
+    stored = latest_ratings(keep_keys(ratings, pairs, PAIR)).withColumn("found", F.lit(True))
     answers = pairs.join(stored, PAIR, "left").fillna({"found": False})
     return answers.select(*PAIR, "found", "score", "ts")
 
@@ -83,9 +84,8 @@ def apply_events(affected: DataFrame, events: DataFrame) -> DataFrame:
 def upsert_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """The rating table after the events. ``status`` is ``kept``, ``updated`` or ``inserted``."""
     events = scored(events)
-    touched = events.select(*PAIR).distinct()
-    kept = ratings.join(touched, PAIR, "left_anti").withColumn("status", F.lit("kept"))
-    changed = apply_events(as_history(ratings.join(touched, PAIR, "left_semi")), events)
+    kept = drop_keys(ratings, events, PAIR).withColumn("status", F.lit("kept"))
+    changed = apply_events(as_history(keep_keys(ratings, events, PAIR)), events)
     status = F.when(F.col("first_event").isNull(), "updated").otherwise("inserted")
     return kept.unionByName(changed.select(*ratings.columns, status.alias("status")))
 

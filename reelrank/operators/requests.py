@@ -1,4 +1,4 @@
-"""Checking calls to the site's services, and deleting rows by key."""
+"""Checking calls to the site's services."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.parsing import Checked
 
 
 def with_profile(calls: DataFrame, profiles: DataFrame, *columns: str) -> DataFrame:
     """The calls of registered users, with the profile's ``uid`` and any further ``columns``."""
-    return calls.drop("uid").join(profiles.select("username", "uid", *columns), "username")
+    return attach(calls.drop("uid"), profiles.select("username", "uid", *columns), "username")
 
 
 def check_calls(calls: DataFrame, profiles: DataFrame, **faults: Column) -> Checked:
@@ -20,7 +21,7 @@ def check_calls(calls: DataFrame, profiles: DataFrame, **faults: Column) -> Chec
 
     Each keyword names a further reason for refusing a call, with its condition.
     """
-    resolved = calls.drop("uid").join(profiles.select("username", "uid"), "username", "left")
+    resolved = attach(calls.drop("uid"), profiles.select("username", "uid"), "username", "left")
     reason = F.when(F.col("username").isNull(), "missing_username")
     for label, condition in {"unknown_user": F.col("uid").isNull(), **faults}.items():
         reason = reason.when(condition, label)
@@ -28,14 +29,7 @@ def check_calls(calls: DataFrame, profiles: DataFrame, **faults: Column) -> Chec
     return Checked(good=resolved.where(reason.isNull()), bad=refused)
 
 
-def delete_by_key(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The table without the rows that match one of the keys. A null matches nothing."""
-    remaining = table.join(keys.select(*on).distinct(), list(on), "left_anti")
-    return remaining.select(*table.columns)
-
-
-def count_matches(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each row of ``keys`` with ``n_matched``, the number of table rows that it would delete."""
-    matched = table.join(keys.select(*on).distinct(), list(on), "left_semi")
-    counts = matched.groupBy(*on).agg(F.count("*").alias("n_matched"))
-    return keys.join(counts, list(on), "left").fillna({"n_matched": 0})
+def count_matches(table: DataFrame, calls: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each call with ``n_matched``, the number of table rows that have its key."""
+    counts = keep_keys(table, calls, on).groupBy(*on).agg(F.count("*").alias("n_matched"))
+    return attach(calls, counts, on, "left").fillna({"n_matched": 0})

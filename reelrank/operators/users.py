@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import name_hash, split_pieces
+from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.parsing import Checked
 
 PROFILE_COLUMNS = ("username", "uid", "is_first", "ts", "pref_genres")
@@ -18,7 +19,7 @@ def find_users(profiles: DataFrame, keys: DataFrame, by: str) -> DataFrame:
     ``n_profiles`` is 0 for an unknown key. Of several profiles, the first by name is shown.
     """
     wanted = keys.select(by).dropna().distinct()
-    found = profiles.join(wanted, by, "left_semi").groupBy(by).agg(
+    found = keep_keys(profiles, wanted, by).groupBy(by).agg(
         F.count("*").alias("n_profiles"),
         F.min_by(F.struct(*PROFILE_COLUMNS), "username").alias("profile"),
     )
@@ -82,5 +83,5 @@ def apply_profile_changes(profiles: DataFrame, calls: DataFrame) -> DataFrame:
 def _calls_after(calls: DataFrame, marks: DataFrame) -> DataFrame:
     """The calls later than the ``since`` of their name, and all calls of other names."""
     since = F.col("since")
-    marked = calls.join(marks, "username", "left")
+    marked = attach(calls, marks, "username", "left")
     return marked.where(since.isNull() | (F.col("request_id") > since)).drop("since")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import finite_or_null
 from reelrank.operators import catalog, live, ratings, users
+from reelrank.operators.joins import drop_keys
 from reelrank.operators.parsing import rating_log_lines
-from reelrank.operators.requests import check_calls, count_matches, delete_by_key
+from reelrank.operators.requests import check_calls, count_matches
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 from reelrank.sources.site import DataDir, Site
@@ -118,7 +119,7 @@ def apply_removals(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     remaining, matches = {}, []
     for endpoint, (source, target, key) in REMOVALS.items():
         table, calls = site.table(source), site.requests(endpoint).withColumnRenamed("arg", "tag")
-        remaining[target] = delete_by_key(table, calls, key)
+        remaining[target] = drop_keys(table, calls, key)
         matches.append(count_matches(table, calls, key).select("request_id", "endpoint", "n_matched"))
     published = site.separate_store(out_dir).publish_all(**remaining)
     reports = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import evaluation, factors, lists
 from reelrank.operators.factors import USER_LIST_LENGTH, FactorModel
 from reelrank.operators.feeds import SHELF_LENGTH
+from reelrank.operators.joins import keep_keys
 from reelrank.operators.live import LiveSettings
 from reelrank.operators.ratings import PAIR, scored
 from reelrank.plans.scoring import stored_model
@@ -32,12 +33,11 @@ def recs_hit_rate(spark: SparkSession, data_dir: DataDir, k: int = USER_LIST_LEN
     site = Site(spark, data_dir)
     model, ratings = stored_model(site), site.table("ratings")
     liked = scored(site.table("rating_events")).where(F.col("score") > LiveSettings().like_above)
-    wishes = liked.select(*PAIR).distinct().join(model.users, "uid", "left_semi")
-    raters = wishes.select("uid").distinct()
-    seen = materialize(ratings.join(raters, "uid", "left_semi").select(*PAIR).distinct())
-    targets = materialize(wishes.join(seen, PAIR, "left_anti"))
+    wishes = keep_keys(liked.select(*PAIR), model.users, "uid")
+    seen = materialize(keep_keys(ratings.select(*PAIR), wishes, "uid").distinct())
+    targets = materialize(wishes.distinct().join(seen, PAIR, "left_anti"))
 
-    measured = FactorModel(model.users.join(raters, "uid", "left_semi"), model.movies)
+    measured = FactorModel(keep_keys(model.users, targets, "uid"), model.movies)
     listed = {
         "factors": lists.unpack(factors.user_lists(measured, k, seen)),
         "most_rated": evaluation.most_rated_hits(ratings, seen, targets, k),

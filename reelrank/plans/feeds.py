@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import content, feeds, lists
 from reelrank.operators.feeds import SHELF_LENGTH
+from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.requests import with_profile
 from reelrank.plans.serving import Serving
 from reelrank.sources.scratch import materialize
@@ -52,8 +53,8 @@ def chart_requests_feed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     places = materialize(serving.with_details(places))
     lengths = places.groupBy("endpoint").agg(F.max("rank").alias("length"))
     ranks = F.sequence(F.lit(1), F.least("num", "length").cast("int"))
-    wanted = requests.join(lengths, "endpoint").withColumn("rank", F.explode(ranks))
-    return wanted.join(places, ["endpoint", "rank"]).select("request_id", "mid", "rank", *_DETAILS)
+    wanted = attach(requests, lengths, "endpoint").withColumn("rank", F.explode(ranks))
+    return attach(wanted, places, ["endpoint", "rank"]).select("request_id", "mid", "rank", *_DETAILS)
 
 
 def similar_movies_feed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -94,7 +95,7 @@ def cold_start_recs(spark: SparkSession, data_dir: DataDir, seed: int = 0) -> Da
     """Prepare every user's fallback list: the chart of one of their preferred genres."""
     site = Site(spark, data_dir)
     choices = site.table("user_profiles").select("username", feeds.fallback_genre(seed).alias("genre"))
-    ranked = lists.unpack(choices.join(Serving(site).genre_lists(), "genre"))
+    ranked = lists.unpack(attach(choices, Serving(site).genre_lists(), "genre"))
     return ranked.select("username", "mid", "genre", "score", "rank")
 
 
@@ -107,8 +108,7 @@ def home_page_feeds(
     """
     site = Site(spark, data_dir)
     serving = Serving(site)
-    callers = site.table("api_requests").select("username").distinct()
-    active = site.table("user_profiles").join(callers, "username", "left_semi")
+    active = keep_keys(site.table("user_profiles"), site.table("api_requests"), "username")
     requests = materialize(
         active.select("username", "uid", feeds.fallback_genre().alias("genre"), F.lit(n).alias("num"))
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import catalog, charts, ratings, users
+from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.requests import with_profile
 from reelrank.sources.site import DataDir, Site
 
@@ -15,22 +16,20 @@ from reelrank.sources.site import DataDir, Site
 def movie_details(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Return the catalog fields and ``avg_score`` of every known movie in an ``info`` request."""
     site = Site(spark, data_dir)
-    wanted = site.requests("info").select("mid").distinct()
-    averages = charts.average_scores(charts.tally(site.table("ratings")))
-    return catalog.with_average(site.table("movies").join(wanted, "mid", "left_semi"), averages)
+    wanted = keep_keys(site.table("movies"), site.requests("info"), "mid")
+    return catalog.with_average(wanted, charts.average_scores(charts.tally(site.table("ratings"))))
 
 
 def movie_tag_lookup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Return every stored tag row of the movies in ``tag`` requests."""
     site = Site(spark, data_dir)
-    tags, wanted = site.table("movie_tags"), site.requests("tag").select("mid").distinct()
-    return tags.join(wanted, "mid", "left_semi").select(*tags.columns)
+    return keep_keys(site.table("movie_tags"), site.requests("tag"), "mid")
 
 
 def user_tag_lookup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Return the tags that the user of each ``mytag`` request gave to the requested movie."""
     site = Site(spark, data_dir)
-    own_tags = site.table("movie_tags").join(_askers(site, "mytag", "mid"), ratings.PAIR)
+    own_tags = attach(site.table("movie_tags"), _askers(site, "mytag", "mid"), ratings.PAIR)
     return own_tags.select("username", "uid", "mid", "tag", "ts")
 
 
@@ -38,8 +37,8 @@ def user_rated_movies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the known movies that the user of each ``myrate`` request rated, with the latest score."""
     site = Site(spark, data_dir)
     askers = _askers(site, "myrate")
-    own = ratings.latest_ratings(site.table("ratings").join(askers, "uid", "left_semi"))
-    titled = own.join(site.table("movies"), "mid").join(askers, "uid")
+    own = ratings.latest_ratings(keep_keys(site.table("ratings"), askers, "uid"))
+    titled = attach(attach(own, site.table("movies"), "mid"), askers, "uid")
     return titled.select("username", "mid", "title", "score")
 
 
@@ -47,7 +46,7 @@ def user_rating_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Return the half-star histogram of the user of each ``stat`` request, even if it is empty."""
     site = Site(spark, data_dir)
     askers = _askers(site, "stat")
-    own = site.table("ratings").join(askers, "uid", "left_semi")
+    own = keep_keys(site.table("ratings"), askers, "uid")
     with_newcomers = own.unionByName(askers.select("uid"), allowMissingColumns=True)
     slots = ratings.histogram(with_newcomers).join(askers, "uid")
     return slots.select("username", "slot", "stars", "n_ratings")

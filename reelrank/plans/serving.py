@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.operators import catalog, charts, factors, feeds, lists, live, search
 from reelrank.operators.factors import FactorModel
+from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.ratings import scored
 from reelrank.plans.search import index_weights
 from reelrank.session import concurrently
@@ -35,11 +36,12 @@ class Serving:
         return materialize(charts.average_scores(charts.tally(self.site.table("ratings"))))
 
     def genre_lists(self) -> DataFrame:
+        """The genre charts. One short list for each of a checked number of genres can be broadcast."""
         stored = self.site.published("genre_lists", schemas.GENRE_LISTS)
         if stored is not None:
             return stored
         ranked = charts.genre_charts(self.site.table("movies"), self.averages, self.site.chart_genres())
-        return lists.pack(ranked, "genre")
+        return F.broadcast(lists.pack(ranked, "genre"))
 
     def user_lists(self, users: DataFrame) -> DataFrame:
         stored = self.site.published("user_lists", schemas.USER_LISTS)
@@ -76,7 +78,7 @@ class Serving:
         """``(key, mid, score, rank)``: the blended list for ``(key, uid, genre, num)`` requests."""
         anchored, weights, live_lists, genre_lists = concurrently(
             self.site.spark,
-            lambda: materialize(requests.join(self.anchors(requests), "uid", "left")),
+            lambda: materialize(attach(requests, self.anchors(requests), "uid", "left")),
             lambda: index_weights(self.site),
             lambda: materialize(self.live_lists(requests)),
             self.genre_lists,
@@ -90,4 +92,4 @@ class Serving:
 
     def _rows_of(self, table: str, users: DataFrame | None) -> DataFrame:
         rows = self.site.table(table)
-        return rows if users is None else rows.join(users.select("uid").distinct(), "uid", "left_semi")
+        return rows if users is None else keep_keys(rows, users, "uid")

@@ -8,7 +8,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -40,21 +40,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work; large scans pass as is."""
-    slots = cores(scan.sparkSession)
-    if len(scan.inputFiles()) >= slots or scan.rdd.getNumPartitions() > slots:
-        return scan
-    return scan.repartition(slots)
-
-
-def one_task_per_block(rows: DataFrame, block: str, n_blocks: int) -> DataFrame:
-    """Shuffle blocks numbered from 0 to tasks of their own.
+def by_block(rows: DataFrame, n_blocks: int, column: str = "block") -> GroupedData:
+    """Group rows by an integer block number from 0, giving each block a task of its own.
 
     Hash partitioning would let blocks collide, and adaptive execution would merge them by their
     size in bytes, which says little about the arithmetic they hold.
     """
-    return rows.repartitionById(max(1, min(n_blocks, MAX_BLOCK_TASKS)), block)
+    return rows.repartitionById(min(n_blocks, MAX_BLOCK_TASKS), column).groupBy(column)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

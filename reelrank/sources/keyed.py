@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import hash_slot
+from reelrank.operators.joins import attach
 from reelrank.sources.files import Location
 from reelrank.sources.tables import Part, Table
 
@@ -31,10 +32,14 @@ class KeyedTable(Table):
         super().__init__(folder, f"{schema}, deleted boolean")
         self.key = list(key)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table from the given rows, which may repeat keys, unless it already exists."""
+    def seed(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Start the table from the given rows, which may repeat keys, unless it already exists.
+
+        ``sized_like`` is a table of about the same size that is cheaper to count.
+        """
         if self.last_step() is None:
-            self._commit(rows.withColumn("deleted", F.lit(False)), 0, 0, _n_buckets(rows.count()))
+            n_rows = (rows if sized_like is None else sized_like).count()
+            self._commit(rows.withColumn("deleted", F.lit(False)), 0, 0, _n_buckets(n_rows))
 
     def upsert(self, rows: DataFrame, step: int) -> DataFrame:
         """Store one row per changed key, once per step, and return the stored rows.
@@ -63,7 +68,7 @@ class KeyedTable(Table):
             if part.n_buckets > 1:
                 wanted = ", ".join(sorted({str(bucket % part.n_buckets) for bucket in buckets}))
                 rows = rows.where(f"bucket IN ({wanted or 'NULL'})")
-            return rows.join(keys, keys.columns, "left_semi")
+            return attach(rows, keys, keys.columns, "left_semi")
 
         return _without_deleted(self._combine(parts, matching))
 
@@ -84,7 +89,7 @@ class KeyedTable(Table):
             .agg(F.max_by(F.struct(*columns), "part_no").alias("row"))
             .select("row.*")
         )
-        return oldest.join(newest, self.key, "left_anti").select(*columns).union(newest)
+        return attach(oldest, newest, self.key, "left_anti").select(*columns).union(newest)
 
     def _merge(self, parts: list[Part], is_whole_table: bool) -> None:
         rows = self._combine(parts)
