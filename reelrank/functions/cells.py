@@ -24,7 +24,7 @@ def best_cells(features: pa.Array, centers: np.ndarray, n: int, widen: bool) ->
         if n == 1 and not widen:
             order = affinities.argmax(axis=1)[:, None]
         else:
-            order = np.argsort(-affinities, axis=1, kind="stable")
+            order = np.argsort(-affinities, axis=1)
         lengths = np.where(widen & (affinities.max(axis=1) <= 0), len(centers), min(n, len(centers)))
         lengths *= vectors[rows].any(axis=1)
         is_chosen = np.arange(order.shape[1]) < lengths[:, None]

@@ -19,8 +19,12 @@ from reelrank.functions.scores import SCORE_SCALE, TIE_MARGIN
 # The roles of the rows of a tile.
 ITEM, QUERY, EXCLUDED = range(3)
 
+# A slab of scores has at most this many columns and entries, so that it stays near the CPU.
 SLAB_ITEMS = 1_024
-PRODUCTS_IN_MEMORY = 4_000_000
+SLAB_SCORES = 250_000
+
+# Uncapped lists are handed on before they can hold more entries than this.
+MATCHES_IN_MEMORY = 4_000_000
 
 
 class MatchRule(NamedTuple):
@@ -151,12 +155,14 @@ def _visits(query_rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _query_ranges(query_rows: pa.Table, items: Items, rule: MatchRule) -> Iterator[tuple[int, int]]:
-    """Divide the queries so that the scores which a range may hold at once fit in memory."""
+    """Divide the queries into ranges whose slabs, and whose matches at worst, stay within bounds."""
     visitors, cells = _visits(query_rows)
     starts, stops = items.span(cells)
-    held = np.minimum(stops - starts, SLAB_ITEMS) if rule.k else stops - starts
-    per_query = np.bincount(visitors, held, minlength=query_rows.num_rows)
-    return zip(*runs(np.cumsum(per_query) // PRODUCTS_IN_MEMORY))
+    widest_slab = min((stops - starts).max(), SLAB_ITEMS)
+    shares = np.full(query_rows.num_rows, widest_slab / SLAB_SCORES)
+    n_compared = np.bincount(visitors, stops - starts, minlength=len(shares))
+    n_kept = n_compared if rule.k is None else np.minimum(n_compared, rule.k)
+    return zip(*runs(np.floor(np.cumsum(np.maximum(shares, n_kept / MATCHES_IN_MEMORY)))))
 
 
 def _barred_pairs(

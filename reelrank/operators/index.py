@@ -18,7 +18,9 @@ from reelrank.session import shuffle_tasks
 
 TEXT_FIELDS = ("title", "descri", "genres", "actors", "directors")
 TAG_FIELD = "tags"
-TERM = ["field", "term"]
+
+# The key of a term. Sorts are fastest when the most telling column comes first.
+TERM = ["term", "field"]
 
 # How quickly repeats of a term stop adding weight, and how much long texts are discounted.
 BM25_K1 = 1.2
@@ -47,7 +49,7 @@ class SearchIndex:
         """Each posting with the statistics of its term and field."""
         # There is one row of totals per indexed field, whatever the size of the catalog.
         joined = attach(self.postings, self.terms, TERM, "left").join(F.broadcast(self.fields), "field")
-        return joined.select(*TERM, "mid", "tf", "dl", "df", "n_docs", "avgdl")
+        return joined.select("field", "term", "mid", "tf", "dl", "df", "n_docs", "avgdl")
 
     def weights(self) -> DataFrame:
         """``(field, term, mid, tf, df, idf, weight)``: each posting with its BM25 weight."""

@@ -61,6 +61,8 @@ class TileGrid:
         def blocks(cell: Column) -> Column:
             return F.sequence(pick(self._first_blocks, cell), pick(self._last_blocks, cell))
 
+        if self.n_blocks == 1:
+            return F.array_repeat(F.lit(0), F.least(F.size(cells), F.lit(1)))
         return F.array_distinct(F.flatten(F.transform(cells, blocks)))
 
     def tiles_of_block(self, block: Column) -> Column:

@@ -26,7 +26,6 @@ def movie_pages(
     Publishes ``movie_pages`` as one JSON document per line, and returns them as read back.
     """
     site = Site(spark, data_dir)
-    pages = catalog.movie_pages(
-        site.table("movies"), site.table("ratings"), site.table("movie_tags"), site.neighbor_lists(), n_similar
-    )
+    movies, ratings, tags = map(site.table, ("movies", "ratings", "movie_tags"))
+    pages = catalog.movie_pages(movies, ratings, tags, site.neighbor_lists(), n_similar)
     return Store(spark, out_dir).table("movie_pages", schemas.MOVIE_PAGES, "json").replace(pages)

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Split a skewed join even where that costs the next aggregation an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -28,9 +28,10 @@ MAX_BROADCAST_KEYS = 1_000_000
 class KeyedTable(Table):
     """A table in which a written row replaces all earlier rows with the same key."""
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str]):
+    def __init__(self, folder: Location, schema: str, key: Sequence[str], rows_per_bucket: int | None = None):
         super().__init__(folder, f"{schema}, deleted boolean")
         self.key = list(key)
+        self.rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
 
     def seed(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Start the table from the given rows, which may repeat keys, unless it already exists.
@@ -39,7 +40,7 @@ class KeyedTable(Table):
         """
         if self.last_step() is None:
             n_rows = (rows if sized_like is None else sized_like).count()
-            self._commit(rows.withColumn("deleted", F.lit(False)), 0, 0, _n_buckets(n_rows))
+            self._commit(rows.withColumn("deleted", F.lit(False)), 0, 0, self._n_buckets(n_rows))
 
     def upsert(self, rows: DataFrame, step: int) -> DataFrame:
         """Store one row per changed key, once per step, and return the stored rows.
@@ -95,7 +96,7 @@ class KeyedTable(Table):
         rows = self._combine(parts)
         if is_whole_table:
             rows = rows.where(~F.col("deleted").eqNullSafe(True))
-        n_buckets = _n_buckets(sum(self._scan(part).count() for part in parts))
+        n_buckets = self._n_buckets(sum(self._scan(part).count() for part in parts))
         self._commit(rows.hint("rebalance"), parts[0].first, parts[-1].last, n_buckets)
 
     def _write(self, rows: DataFrame, path: str, n_buckets: int) -> None:
@@ -106,10 +107,9 @@ class KeyedTable(Table):
         bucketed = rows.withColumn("bucket", hash_slot(n_buckets, self.key[0]))
         bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
 
-
-def _n_buckets(n_rows: int) -> int:
-    """A power of two, so that a key's bucket in any part follows from its finest bucket."""
-    return min(MAX_BUCKETS, 1 << (max(n_rows - 1, 0) // ROWS_PER_BUCKET).bit_length())
+    def _n_buckets(self, n_rows: int) -> int:
+        """A power of two, so that a key's bucket in any part follows from its finest bucket."""
+        return min(MAX_BUCKETS, 1 << (max(n_rows - 1, 0) // self.rows_per_bucket).bit_length())
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:

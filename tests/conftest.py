@@ -14,13 +14,15 @@ from tests.made_up import OddSite, write_site
 # Sizes at which work is split, lowered so far that a tiny site takes the paths of a huge one.
 SMALL_LIMITS = {
     "functions.least_squares.BATCH_NUMBERS": 2_000,
-    "functions.products.PRODUCTS_IN_MEMORY": 100,
     "functions.products.SLAB_ITEMS": 9,
+    "functions.products.SLAB_SCORES": 60,
+    "operators.content.SLICE_MOVIES": 5,
     "operators.lists.PAGE_SIZE": 23,
     "operators.live.STRETCH_EVENTS": 25,
     "operators.matching.BLOCK_ROWS": 23,
     "operators.ranking.MAX_SHORT_LIST": 20,
     "operators.retrieval.COMMON_DF": 8,
+    "operators.retrieval.FEW_PAIRS": 0,
     "operators.retrieval.SLICE_POSTINGS": 10,
     "operators.sparse.TERM_BLOCK_ROWS": 3,
     "sources.keyed.ROWS_PER_BUCKET": 150,
@@ -64,3 +66,18 @@ def small_limits(monkeypatch):
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def session_settings(spark):
+    """A function that changes Spark settings until the end of the test."""
+    originals = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            originals.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)

@@ -128,7 +128,8 @@ class OddSite:
                 self._score(),
                 self._mostly(self._argument(endpoint), [None, ""]),
             ))
-        return rows
+        without_parameters = enumerate(dict.fromkeys(endpoints), start=5_000)
+        return rows + [(number, SWAP_TIME, endpoint, "ann") for number, endpoint in without_parameters]
 
     def import_lines(self) -> list[tuple]:
         lines = [("posters", "1,2"), ("ratings", "uid,mid,score,ts"), ("tags", ""), ("movies", "3" + "^" * 9)]
@@ -154,7 +155,7 @@ class OddSite:
             others = [mid for mid in MOVIE_IDS + MISSING_MOVIE_IDS if mid != owner]
             chosen = self.random.sample(others, self._any([0, 2, 30, 60]))
             scores = [0.61, 0.7, 0.7 + 1e-12, 0.8, 0.8, 0.95]
-            return [{"mid": mid, "score": self._any(scores) if mid % 2 == owner % 2 else 0.7} for mid in chosen]
+            return [{"mid": mid, "score": 0.7 if (mid + owner) % 2 else self._any(scores)} for mid in chosen]
 
         return [(mid, entries(mid)) for mid in MOVIE_IDS[3:] + MISSING_MOVIE_IDS[:1]]
 
@@ -225,7 +226,7 @@ class OddSite:
 
     def _line(self, separator: str, fields: list[str]) -> str:
         line = separator.join(fields)
-        odd = [line + "\r", f" {line}\t", line + separator + "extra", separator.join(fields[:-1]), f'"{line}"']
+        odd = [line + "\r", f" {line}\t", f"{line}{separator}more", separator.join(fields[:-1]), f'"{line}"']
         return self._mostly(line, odd, 0.2)
 
     def _rating_line(self, separator: str) -> str:
