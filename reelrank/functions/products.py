@@ -41,35 +41,36 @@ class MatchRule(NamedTuple):
 class Shortlists:
     """The best matches so far of a range of queries, and the score that a new one must beat."""
 
-    def __init__(self, n_queries: int, rule: MatchRule):
+    def __init__(self, n_queries: int, item_ids: np.ndarray, rule: MatchRule):
         self.k = rule.k
+        self.item_ids = item_ids
         self.floors = np.full(n_queries, rule.above + 0.5 / SCORE_SCALE)
         self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self._n_found = 0
 
-    def offer(self, queries: np.ndarray, item_ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in a matrix of scores, one row for each of ``queries``."""
+    def offer(self, queries: np.ndarray, first_item: int, scores: np.ndarray) -> None:
+        """Take in a matrix of scores: a row for each of ``queries``, a column for each next item."""
         is_match = scores > self.floors[queries, None]
         if self.k and np.count_nonzero(is_match) > 2 * self.k * len(queries):
             self._raise_floors(queries, np.partition(scores, -self.k, axis=1)[:, -self.k])
             is_match = scores > self.floors[queries, None]
         rows, columns = np.divmod(np.flatnonzero(is_match), scores.shape[1])
-        self._found.append((queries[rows], item_ids[columns], scores[rows, columns]))
+        self._found.append((queries[rows], first_item + columns, scores[rows, columns]))
         self._n_found += len(rows)
         if self.k and self._n_found > 3 * self.k * len(self.floors):
             self._found = [self.ranked()]
             self._n_found = len(self._found[0][0])
 
     def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Queries, item ids and scores: by query, then best first, ties by lowest id."""
-        queries, item_ids, scores = map(np.concatenate, zip(*self._found))
-        order = np.lexsort((item_ids, -np.rint(scores * SCORE_SCALE), queries))
+        """Queries, items and scores: by query, then best first, ties by lowest id."""
+        queries, items, scores = map(np.concatenate, zip(*self._found))
+        order = np.lexsort((self.item_ids[items], -np.rint(scores * SCORE_SCALE), queries))
         if self.k:
             starts, lengths = runs(queries[order])
             last_kept = order[starts[lengths >= self.k] + self.k - 1]
             self._raise_floors(queries[last_kept], scores[last_kept])
             order = order[np.arange(len(order)) - np.repeat(starts, lengths) < self.k]
-        return queries[order], item_ids[order], scores[order]
+        return queries[order], items[order], scores[order]
 
     def _raise_floors(self, queries: np.ndarray, kth_best: np.ndarray) -> None:
         still_a_tie = np.nextafter(kth_best - TIE_MARGIN, -np.inf)
@@ -121,7 +122,7 @@ def _match(
     vectors = _vectors(query_rows, rule.cosine)
     reach = np.linalg.norm(vectors, axis=1) * (1 + 1e-12)
     barred_queries, barred_items = barred
-    shortlists = Shortlists(len(vectors), rule)
+    shortlists = Shortlists(len(vectors), items.ids, rule)
     visitors, cells = _visits(query_rows)
     order = np.argsort(cells, kind="stable")
     for first, count in zip(*runs(cells[order])):
@@ -138,8 +139,22 @@ def _match(
             if in_slab.start < in_slab.stop:
                 rows, is_active = locate(queries, barred_queries[in_slab])
                 scores[rows[is_active], barred_items[in_slab][is_active] - start] = -np.inf
-            shortlists.offer(queries, items.ids[start:stop], scores)
-    return shortlists.ranked()
+            shortlists.offer(queries, start, scores)
+    queries, matched, _ = shortlists.ranked()
+    return queries, items.ids[matched], _pair_products(vectors, queries, items.vectors, matched)
+
+
+def _pair_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Score the matches again one by one.
+
+    The last bit of a matrix product depends on where a vector stands in it. These scores are the
+    same for equal vectors, in both directions and in every run.
+    """
+    products = np.empty(len(rows))
+    for start in range(0, len(rows), SLAB_ITEMS):
+        part = slice(start, start + SLAB_ITEMS)
+        products[part] = np.einsum("ij,ij->i", left[rows[part]], right[columns[part]])
+    return products
 
 
 def _vectors(rows: pa.Table, cosine: bool) -> np.ndarray:

@@ -17,7 +17,7 @@ from reelrank.operators.factors import SIMILARITY_THRESHOLD
 from reelrank.operators.joins import attach
 from reelrank.operators.ranking import top_k
 from reelrank.operators.sparse import similar_pairs
-from reelrank.session import shuffle_tasks
+from reelrank.session import spread
 from reelrank.sources.scratch import materialize
 
 # The pipe between genres, and ASCII white space: "Science Fiction" is two terms.
@@ -102,8 +102,7 @@ def _hand_down(rows: DataFrame, by: str, members: DataFrame) -> DataFrame:
         F.col("profile").alias(by), hash_slot(F.col("n_slices"), "mid").alias("slice"), "mid"
     )
     groups = slices.groupBy(by, "slice").agg(F.collect_list("mid").alias("mids"))
-    joined = attach(rows, groups, by).repartition(shuffle_tasks(rows.sparkSession))
-    return joined.select(*rows.columns, F.explode("mids").alias("mid"))
+    return spread(attach(rows, groups, by)).select(*rows.columns, F.explode("mids").alias("mid"))
 
 
 def _without_owner(shared: DataFrame) -> DataFrame:

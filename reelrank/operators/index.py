@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import words
 from reelrank.operators.catalog import distinct_tags
 from reelrank.operators.joins import attach, drop_keys, keep_keys
-from reelrank.session import shuffle_tasks
+from reelrank.session import spread
 
 TEXT_FIELDS = ("title", "descri", "genres", "actors", "directors")
 TAG_FIELD = "tags"
@@ -64,8 +64,7 @@ def text_postings(movies: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> Dat
     """The postings of some of the catalog's text columns."""
     texts = movies.unpivot("mid", list(fields), "field", "text")
     # Shuffling the texts by movie is cheaper than shuffling their words, which then stay in place.
-    by_movie = texts.repartition(shuffle_tasks(movies.sparkSession), "mid")
-    tokens = by_movie.select("field", "mid", words("text").alias("words"))
+    tokens = spread(texts, "mid").select("field", "mid", words("text").alias("words"))
     each = tokens.withColumn("dl", F.size("words").cast("bigint")).select(
         "field", F.explode("words").alias("term"), "mid", "dl"
     )

@@ -16,7 +16,7 @@ from reelrank.operators import lists
 from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.ranking import number_rows, top_k
 from reelrank.operators.ratings import PAIR
-from reelrank.session import shuffle_tasks
+from reelrank.session import spread
 
 EVENT_FIELDS = ("event_id", "mid", "score")
 HISTORY_SCHEMA = "uid bigint, recent array<struct<event_id: bigint, mid: bigint, score: double>>"
@@ -96,19 +96,18 @@ def candidate_movies(
     """``(event_id, uid, src_mid, mid, score, rank)``: each trigger's nearest unseen neighbors.
 
     A user who has seen ``s`` movies finds them among the first ``n_candidates + s`` entries of the
-    list, so the rest of a long list is never exploded.
+    list, so the rest of a long list is never exploded. ``seen`` may repeat a pair.
     """
-    n_tasks = shuffle_tasks(triggers.sparkSession)
-    asking = triggers.select("event_id", "uid", "src_mid").repartition(n_tasks, "event_id")
+    asking = triggers.select("event_id", "uid", "src_mid")
+    was_seen = F.coalesce(F.col("since") <= F.col("event_id"), F.lit(False))
     if settings.rewatch:
         entries = lists.unpack(attach(asking, neighbors, "src_mid"))
+        pool = attach(entries, seen, PAIR).where(was_seen).drop("rank", "since").distinct()
     else:
         depths = seen.groupBy("uid").agg((F.count("since") + settings.n_candidates).alias("depth"))
         entries = lists.fetch(neighbors, attach(asking, depths, "uid"), "src_mid", F.col("depth"))
-    was_seen = F.coalesce(F.col("since") <= F.col("event_id"), F.lit(False))
-    pool = attach(entries, seen, PAIR, "left").where(was_seen == settings.rewatch)
-    pool = pool.select("event_id", "uid", "src_mid", "mid", "score")
-    return top_k(pool, ["event_id"], settings.n_candidates, [F.desc("score"), "mid"])
+        pool = attach(entries, seen, PAIR, "left").where(~was_seen).drop("rank", "since", "depth")
+    return top_k(spread(pool, "event_id"), ["event_id"], settings.n_candidates, [F.desc("score"), "mid"])
 
 
 def strong_links(neighbors: DataFrame, settings: LiveSettings) -> DataFrame:
@@ -149,12 +148,15 @@ def recommend(
     return score_candidates(candidates, triggers, strong_links(neighbors, settings), settings)
 
 
+def stored_lists(triggers: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Stored lists by ``uid``, one for each user's trigger, even if it is empty."""
+    packed = triggers.select("event_id", "uid").join(lists.pack(ranked, "event_id"), "event_id", "left")
+    return packed.select("uid", F.lit(1).alias("first_rank"), F.coalesce("recs", F.array()).alias("recs"))
+
+
 def current_lists(
-    events: DataFrame,
-    ratings: DataFrame,
-    neighbors: DataFrame,
-    settings: LiveSettings = LiveSettings(),
+    events: DataFrame, ratings: DataFrame, neighbors: DataFrame, settings: LiveSettings = LiveSettings()
 ) -> DataFrame:
-    """In one batch, the stored lists by ``uid`` that the stream holds after the scored events."""
+    """In one batch, the stored lists that the stream holds after the scored events."""
     triggers = latest_triggers(recent_histories(events, settings.used_events), settings)
-    return lists.pack(recommend(triggers, neighbors, seen_movies(ratings, events), settings), "uid")
+    return stored_lists(triggers, recommend(triggers, neighbors, seen_movies(ratings, events), settings))

@@ -33,9 +33,14 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """Tasks for a shuffle whose small input turns into much work, and so must not be coalesced."""
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows over all cores, by the keys or evenly, before a step that multiplies them.
+
+    Adaptive execution sizes tasks by the bytes going in, and would merge these into very few.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(cores(spark), configured), *keys)
 
 
 def by_block(rows: DataFrame, n_blocks: int, column: str = "block") -> GroupedData:

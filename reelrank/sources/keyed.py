@@ -1,4 +1,4 @@
-"""An upsert sink for streams, on plain Parquet files.
+"""Upsert sinks for streams, on plain Parquet files.
 
 A batch writes only the keys it changed, and readers let the newest row of a key win, so the cost
 of a batch follows the batch and not the table. Large parts are partitioned by a hash of the first
@@ -7,15 +7,16 @@ key column, which lets a lookup skip the buckets it has no keys for.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import hash_slot
-from reelrank.operators.joins import attach
+from reelrank.operators.joins import attach, keep_keys
 from reelrank.sources.files import Location
+from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Part, Table
 
 ROWS_PER_BUCKET = 4_000_000
@@ -26,12 +27,15 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 class KeyedTable(Table):
-    """A table in which a written row replaces all earlier rows with the same key."""
+    """A table in which a written row replaces all earlier rows with the same key.
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], rows_per_bucket: int | None = None):
+    ``row_weight`` says how many narrow rows one of its rows is worth when buckets are sized.
+    """
+
+    def __init__(self, folder: Location, schema: str, key: Sequence[str], row_weight: int = 1):
         super().__init__(folder, f"{schema}, deleted boolean")
         self.key = list(key)
-        self.rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+        self.row_weight = row_weight
 
     def seed(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Start the table from the given rows, which may repeat keys, unless it already exists.
@@ -49,55 +53,53 @@ class KeyedTable(Table):
         """
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        return _without_deleted(self.append(rows, step))
+        return _alive(self.append(rows, step)).drop("deleted")
 
     def read(self, before: int | None = None) -> DataFrame:
-        return _without_deleted(super().read(before))
+        return _alive(super().read(before)).drop("deleted")
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match ``keys``, which holds the leading key columns."""
-        parts, keys = self._parts(before), keys.distinct()
-        buckets: list[int] = []
-        if any(part.n_buckets > 1 for part in parts):
-            counts = dict(keys.groupBy(hash_slot(MAX_BUCKETS, self.key[0])).count().collect())
-            buckets = list(counts)
-            if sum(counts.values()) <= MAX_BROADCAST_KEYS:
-                keys = F.broadcast(keys)
+        return keep_keys(self.covering(keys, before), keys, keys.columns)
+
+    def covering(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """A small table with at least the rows that match ``keys``: this one, unless it is large."""
+        parts = self._parts(before)
+        if all(part.n_buckets == 1 for part in parts):
+            return self.read(before)
+
+        keys = materialize(keys.distinct())
+        counts = dict(keys.groupBy(hash_slot(MAX_BUCKETS, self.key[0])).count().collect())
+        if sum(counts.values()) <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
 
         def matching(part: Part) -> DataFrame:
-            rows = self._scan(part)
-            if part.n_buckets > 1:
-                wanted = ", ".join(sorted({str(bucket % part.n_buckets) for bucket in buckets}))
+            rows = self._load(part)
+            if "bucket" in rows.columns:
+                wanted = ", ".join(sorted({str(bucket % part.n_buckets) for bucket in counts}))
                 rows = rows.where(f"bucket IN ({wanted or 'NULL'})")
-            return attach(rows, keys, keys.columns, "left_semi")
+            return attach(rows, keys, keys.columns, "left_semi").select(*self.schema.names)
 
-        return _without_deleted(self._combine(parts, matching))
+        return materialize(_alive(self._combine([matching(part) for part in parts])).drop("deleted"))
 
-    def _combine(
-        self, parts: list[Part], scan: Callable[[Part], DataFrame] | None = None
-    ) -> DataFrame:
+    def _combine(self, parts: list[DataFrame]) -> DataFrame:
         """Resolve the changes among themselves, then against the large oldest part."""
-        if not parts:
+        if len(parts) < 2:
             return super()._combine(parts)
         columns = self.schema.names
-        oldest, *changes = ((scan or self._scan)(part).select(*columns) for part in parts)
-        if not changes:
-            return oldest
-        numbered = (rows.withColumn("part_no", F.lit(i)) for i, rows in enumerate(changes))
-        newest = (
-            reduce(DataFrame.union, numbered)
-            .groupBy(*self.key)
-            .agg(F.max_by(F.struct(*columns), "part_no").alias("row"))
-            .select("row.*")
-        )
+        oldest, newest = parts[0], parts[-1]
+        if len(parts) > 2:
+            numbered = (rows.withColumn("part_no", F.lit(i)) for i, rows in enumerate(parts[1:]))
+            by_key = reduce(DataFrame.union, numbered).groupBy(*self.key)
+            newest = by_key.agg(F.max_by(F.struct(*columns), "part_no").alias("row")).select("row.*")
         return attach(oldest, newest, self.key, "left_anti").select(*columns).union(newest)
 
     def _merge(self, parts: list[Part], is_whole_table: bool) -> None:
-        rows = self._combine(parts)
-        if is_whole_table:
-            rows = rows.where(~F.col("deleted").eqNullSafe(True))
-        n_buckets = self._n_buckets(sum(self._scan(part).count() for part in parts))
-        self._commit(rows.hint("rebalance"), parts[0].first, parts[-1].last, n_buckets)
+        scans = [self._scan(part) for part in parts]
+        rows = _alive(self._combine(scans)) if is_whole_table else self._combine(scans)
+        n_buckets = self._n_buckets(reduce(DataFrame.union, scans).count())
+        evenly = rows.hint("rebalance") if n_buckets == 1 else rows
+        self._commit(evenly, parts[0].first, parts[-1].last, n_buckets)
 
     def _write(self, rows: DataFrame, path: str, n_buckets: int) -> None:
         if n_buckets == 1:
@@ -109,8 +111,15 @@ class KeyedTable(Table):
 
     def _n_buckets(self, n_rows: int) -> int:
         """A power of two, so that a key's bucket in any part follows from its finest bucket."""
-        return min(MAX_BUCKETS, 1 << (max(n_rows - 1, 0) // self.rows_per_bucket).bit_length())
+        return min(MAX_BUCKETS, 1 << (n_rows * self.row_weight // ROWS_PER_BUCKET).bit_length())
+
+
+class KeySet(KeyedTable):
+    """A table of keys that only grows. Nothing needs resolving, so a read may repeat a key."""
+
+    def _combine(self, parts: list[DataFrame]) -> DataFrame:
+        return Table._combine(self, parts)
 
 
-def _without_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
+def _alive(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("deleted").eqNullSafe(True))

@@ -25,8 +25,8 @@ class Store:
     def table(self, name: str, schema: StructType | str, file_format: str = "parquet") -> Table:
         return Table(self.folder / name, schema, file_format)
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.folder / name, schema, key)
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], row_weight: int = 1) -> KeyedTable:
+        return KeyedTable(self.folder / name, schema, key, row_weight)
 
     def read(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         """The current rows of a published table, bound to the given columns."""

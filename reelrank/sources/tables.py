@@ -49,6 +49,7 @@ class Table:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self._loaded: dict[Part, DataFrame] = {}
         self._written: dict[str, OwnFolder] = {}
         self._hidden_since: dict[str, float] = {}
 
@@ -62,7 +63,7 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the step that is being written."""
-        return self._combine(self._parts(before))
+        return self._combine([self._scan(part) for part in self._parts(before)])
 
     def replace(self, rows: DataFrame, step: int | None = None) -> DataFrame:
         """Replace the table and return its stored rows. A step that is already there is skipped."""
@@ -101,14 +102,21 @@ class Table:
                 visible.insert(0, part)
         return visible
 
+    def _load(self, part: Part) -> DataFrame:
+        """A part never changes, so its files are listed once and not again for every batch."""
+        if part not in self._loaded:
+            reader = self.spark.read.schema(self.schema).format(self.file_format)
+            self._loaded[part] = reader.load(f"{self.folder.path}/{part.name}")
+        return self._loaded[part]
+
     def _scan(self, part: Part) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
-        return reader.load(f"{self.folder.path}/{part.name}")
+        return self._load(part).select(*self.schema.names)
 
-    def _combine(self, parts: list[Part]) -> DataFrame:
+    def _combine(self, parts: list[DataFrame]) -> DataFrame:
+        """The table that the rows of its parts, oldest first, amount to."""
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return reduce(DataFrame.union, map(self._scan, parts))
+        return reduce(DataFrame.union, parts)
 
     def _merge_newest(self, parts: list[Part]) -> None:
         """Merge the newest parts of similar size, so a large part is rewritten only rarely."""
@@ -119,7 +127,8 @@ class Table:
         self._merge(parts[start:], is_whole_table=start == 0)
 
     def _merge(self, parts: list[Part], is_whole_table: bool) -> None:
-        self._commit(self._combine(parts).hint("rebalance"), parts[0].first, parts[-1].last)
+        rows = self._combine([self._scan(part) for part in parts])
+        self._commit(rows.hint("rebalance"), parts[0].first, parts[-1].last)
 
     def _commit(self, rows: DataFrame, first: int, last: int, n_buckets: int = 1) -> Part:
         folder = OwnFolder(self.folder, f"{first}-{last}-{n_buckets}")
@@ -136,8 +145,9 @@ class Table:
         """Remove long-hidden parts, but only those that this object wrote itself."""
         if not self._written:
             return
-        now = time.monotonic()
-        for name in self._written.keys() - {part.name for part in self._parts()}:
+        now, visible = time.monotonic(), self._parts()
+        self._loaded = {part: rows for part, rows in self._loaded.items() if part in visible}
+        for name in self._written.keys() - {part.name for part in visible}:
             # A part that was hidden just now always stays: a replay of this step may need it.
             if now - self._hidden_since.setdefault(name, now) > RETENTION_SECONDS:
                 self._written.pop(name).discard()

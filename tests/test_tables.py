@@ -23,9 +23,9 @@ def rows(spark, ids: range, value: int):
 def test_a_failed_write_leaves_the_old_table_in_place(spark, out_dir):
     store = Store(spark, out_dir)
     earlier_scan = store.publish("numbers", rows(spark, range(1), 1))
-    broken = spark.range(9).withColumn("value", F.when(F.col("id") == 8, F.raise_error("made-up")).otherwise(2))
+    fails_late = F.when(F.col("id") == 8, F.raise_error("made-up")).otherwise(2)
     with pytest.raises(Exception, match="made-up"):
-        store.publish("numbers", broken)
+        store.publish("numbers", spark.range(9).withColumn("value", fails_late))
     assert_same_rows(store.read("numbers", SCHEMA), [(0, 1)])
 
     store.publish("numbers", rows(spark, range(1), 3))

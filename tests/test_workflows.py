@@ -11,14 +11,13 @@ from reelrank import cli, schemas
 from reelrank.jobs import all_jobs
 from reelrank.operators import lists
 from reelrank.operators.live import HISTORY_SCHEMA
-from reelrank.plans import changes, charts, feeds, feeds_sql, loading, loading_sql, rebuild, scoring, search
+from reelrank.plans import changes, charts, feeds, feeds_sql, loading, loading_sql, rebuild
 from reelrank.plans.content_sql import GENRE_COSINES
 from reelrank.plans.shared_sql import MOVIE_TEXTS, genre_charts, known_calls
 from reelrank.sources.site import Site
 from reelrank.sources.store import Store
-from reelrank.streaming import live
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.made_up import write_site
+from tests.made_up import MARKER, write_site
 
 
 @pytest.fixture
@@ -31,7 +30,7 @@ def delivery_dir(odd_dir, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_text_files_load_the_same_in_any_splits_and_twice(spark, odd_dir, delivery_dir, out_dir, session_settings):
+def test_files_load_the_same_in_any_splits(spark, odd_dir, delivery_dir, out_dir, session_settings):
     first = loading.data_load_job(spark, delivery_dir, out_dir)
     session_settings({"spark.sql.files.maxPartitionBytes": "3000"})
     documents = loading.data_load_job(spark, delivery_dir, out_dir)
@@ -44,9 +43,10 @@ def test_text_files_load_the_same_in_any_splits_and_twice(spark, odd_dir, delive
         ("ratings", schemas.RATINGS, loading_sql.RATING_LINES, "uid, mid, score, ts"),
         ("tags", schemas.TAGS, loading_sql.TAG_LINES, "uid, mid, tag, ts"),
     ]:
-        assert_matches_sql(store.read(name, schema), f"SELECT {columns} FROM {lines} WHERE reason IS NULL", odd_dir)
-    rejects = f"SELECT raw_line, reason FROM ({loading_sql.REJECTED_LINES_SQL}) WHERE reason <> 'unknown_file'"
-    assert assert_matches_sql(store.read("rejected_lines", "raw_line string, reason string"), rejects, odd_dir)
+        good = f"SELECT {columns} FROM {lines} WHERE reason IS NULL"
+        assert assert_matches_sql(store.read(name, schema), good, odd_dir)
+    bad = f"SELECT raw_line, reason FROM ({loading_sql.REJECTED_LINES_SQL}) WHERE reason <> 'unknown_file'"
+    assert assert_matches_sql(store.read("rejected_lines", "raw_line string, reason string"), bad, odd_dir)
 
 
 def test_a_single_file_loads_with_its_own_quarantine(spark, tmp_path, out_dir):
@@ -73,11 +73,15 @@ def test_rating_intake_accounts_for_every_call_once(spark, odd_dir, out_dir):
 
     store = Store(spark, out_dir)
     accepted = f"(FROM {known_calls('rate')} WHERE mid IS NOT NULL AND isfinite(score))"
-    lines = f"SELECT 'MOVIE_RATING_PREFIX:' || concat_ws('|', uid, mid, score, ts) AS log_line FROM {accepted}"
+    lines = f"SELECT '{MARKER}' || concat_ws('|', uid, mid, score, ts) AS log_line FROM {accepted}"
     assert assert_matches_sql(store.read("rating_log", "log_line string", "text"), lines, odd_dir)
-    recent = f"SELECT uid, list(request_id ORDER BY request_id DESC)[:40] AS event_id FROM {accepted} GROUP BY 1"
-    assert_matches_sql(store.read("recent_ratings", HISTORY_SCHEMA).select("uid", "recent.event_id"), recent, odd_dir)
-    refused = f"SELECT request_id FROM api_requests ANTI JOIN {accepted} USING (request_id) WHERE endpoint = 'rate'"
+
+    recent = store.read("recent_ratings", HISTORY_SCHEMA).select("uid", "recent.event_id")
+    newest = f"SELECT uid, list_reverse_sort(list(request_id))[:40] AS event_id FROM {accepted} GROUP BY uid"
+    assert assert_matches_sql(recent, newest, odd_dir)
+
+    calls = "SELECT request_id FROM api_requests WHERE endpoint = 'rate'"
+    refused = f"{calls} EXCEPT SELECT request_id FROM {accepted}"
     assert assert_matches_sql(store.read("refused_ratings", "request_id bigint"), refused, odd_dir)
 
 
@@ -109,13 +113,18 @@ def test_accepted_tags_reach_the_tag_table_even_for_unknown_movies(spark, odd_di
 
 def test_removals_find_nothing_in_their_own_output(spark, odd_dir, out_dir):
     first = changes.apply_removals(spark, odd_dir, out_dir)
-    assert_same_rows(changes.apply_removals(spark, [out_dir, odd_dir]), first.withColumn("n_matched", F.lit(0)))
+    again = changes.apply_removals(spark, [out_dir, odd_dir])
+    assert_same_rows(again, first.withColumn("n_matched", F.lit(0)))
 
 
 def test_feeds_are_served_from_what_other_jobs_published(spark, odd_dir, out_dir, monkeypatch):
-    for job in (charts.statistics_job, scoring.factor_user_recs, search.search_index_build, live.live_recs_job):
-        job(spark, odd_dir, out_dir)
-    for computation in ("charts.genre_charts", "factors.user_lists", "index.text_postings", "live.current_lists"):
+    for name, computation in {
+        "statistics_job": "charts.genre_charts",
+        "factor_user_recs": "factors.user_lists",
+        "search_index_build": "index.text_postings",
+        "live_recs_job": "live.current_lists",
+    }.items():
+        all_jobs()[name](spark, odd_dir, out_dir)
         monkeypatch.delattr(f"reelrank.operators.{computation}")
     assert_matches_sql(feeds.home_page_feeds(spark, [out_dir, odd_dir]), feeds_sql.HOME_PAGES_SQL, odd_dir)
 
@@ -138,8 +147,8 @@ def test_a_stopped_rebuild_resumes_without_redoing_finished_stages(spark, odd_di
     assert {len(list(Path(out_dir, name).iterdir())) for name in [*sizes, "user_lists", "movie_lists"]} == {1}
 
     site = Site(spark, [out_dir, odd_dir])
-    tables = {name: rows_of(site.table(name)) for name in ("movies", "ratings", "chart_genres", "import_lines")}
-    loaded = write_site(tmp_path / "loaded", **tables)
+    names = "movies", "ratings", "chart_genres", "import_lines"
+    loaded = write_site(tmp_path / "loaded", **{name: rows_of(site.table(name)) for name in names})
     expected = {
         "movies": f"FROM {loading_sql.MOVIE_LINES} WHERE reason IS NULL",
         "ratings": f"FROM {loading_sql.RATING_LINES} WHERE reason IS NULL",
