@@ -69,8 +69,8 @@ def content_lists(
         raise ValueError(f"k must be between 1 and {lists.PAGE_SIZE - 1}")
     with_self = None if k is None else k + 1
     members = materialize(_profiles(weights))
-    profiles = members.where(F.col("mid") == F.col("profile")).select("profile", "vector")
-    pairs = similar_pairs(profiles.toDF("id", "vector"), threshold)
+    profiles = members.where(F.col("mid") == F.col("profile"))
+    pairs = similar_pairs(profiles.select(F.col("profile").alias("id"), F.inline("vector")), threshold)
     if k is None:
         entries = _hand_down(pairs, "other_id", members)
     else:

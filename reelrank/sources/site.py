@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank import schemas
 from reelrank.operators.lists import sort_neighbors
 from reelrank.sources.files import Location
 from reelrank.sources.store import Store
 
-DataDir = str | os.PathLike | Sequence[str | os.PathLike]
+Source = str | os.PathLike | Mapping[str, DataFrame]
+DataDir = Source | Sequence[Source]
 
 # The names under which jobs publish tables that other jobs take as input, where they differ.
 PUBLISHED_AS = {
@@ -35,16 +37,27 @@ class Site:
 
     A folder holds ``<table>.parquet`` files or folders, or is the output folder of an earlier job.
     Listing an output folder before the original data therefore chains one job to the next.
+
+    Tables from anywhere else, such as a database connector, are given as a mapping from their names
+    to DataFrames, and take precedence over all folders.
     """
 
     def __init__(self, spark: SparkSession, data_dir: DataDir):
-        folders = [data_dir] if isinstance(data_dir, (str, os.PathLike)) else data_dir
         self.spark = spark
-        self.stores = [Store(spark, os.fspath(folder)) for folder in folders]
+        self.stores: list[Store] = []
+        self._given: dict[str, DataFrame] = {}
+        for source in [data_dir] if isinstance(data_dir, (str, os.PathLike, Mapping)) else data_dir:
+            if isinstance(source, Mapping):
+                self._given = {**source, **self._given}
+            else:
+                self.stores.append(Store(spark, os.fspath(source)))
 
     def table(self, name: str) -> DataFrame:
         """Scan a table with its declared schema."""
         schema = schemas.INPUT_TABLES[name]
+        if name in self._given:
+            fields = StructType.fromDDL(schema)
+            return self._given[name].select(*(F.col(field.name).cast(field.dataType) for field in fields))
         for store in self.stores:
             files = store.folder / f"{name}.parquet"
             if files.exists():
@@ -69,6 +82,8 @@ class Site:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream, which picks up files as they are added to its folder."""
+        if name in self._given:
+            return self.table(name)
         reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

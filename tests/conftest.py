@@ -9,26 +9,9 @@ import pytest
 
 from reelrank.session import build_session
 from reelrank.sources.scratch import discard_scratch
+from tests.limits import lowered_limits
 from tests.made_up import OddSite, write_site
 
-# Sizes at which work is split, lowered so far that a tiny site takes the paths of a huge one.
-SMALL_LIMITS = {
-    "functions.least_squares.BATCH_NUMBERS": 2_000,
-    "functions.products.SLAB_ITEMS": 9,
-    "functions.products.SLAB_SCORES": 60,
-    "operators.content.SLICE_MOVIES": 5,
-    "operators.lists.PAGE_SIZE": 23,
-    "operators.live.STRETCH_EVENTS": 25,
-    "operators.matching.BLOCK_ROWS": 23,
-    "operators.ranking.MAX_SHORT_LIST": 20,
-    "operators.retrieval.COMMON_DF": 8,
-    "operators.retrieval.FEW_PAIRS": 0,
-    "operators.retrieval.SLICE_POSTINGS": 10,
-    "operators.sparse.TERM_BLOCK_ROWS": 3,
-    "sources.keyed.ROWS_PER_BUCKET": 150,
-    "sources.tables.MAX_PARTS": 3,
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -58,9 +41,9 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def small_limits(monkeypatch):
-    for name, value in SMALL_LIMITS.items():
-        monkeypatch.setattr(f"reelrank.{name}", value)
+def small_limits():
+    with lowered_limits():
+        yield
 
 
 @pytest.fixture

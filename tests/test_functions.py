@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 import random
 import struct
+import subprocess
+import sys
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from reelrank.functions import dates, scores, text
+from reelrank.functions import cells, dates, least_squares, products, scores, text
 
 
 @pytest.fixture
@@ -91,3 +94,9 @@ def test_release_dates_must_be_whole_and_real(check):
 def test_rounding_hides_summation_noise_and_keeps_huge_scores_apart(evaluate):
     noisy, clean, huge, larger = evaluate(scores.rounded, "double", [0.1 + 0.2, 0.3, 1e300, 2e300])
     assert noisy == clean and huge < larger < math.inf
+
+
+def test_task_routines_load_where_the_package_is_missing():
+    load = "import pickle, sys; sys.modules['reelrank'] = None; pickle.loads(sys.stdin.buffer.read())"
+    routines = [cells.best_cells, least_squares, products.match_tile, products.MatchRule(0)]
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(routines), check=True, timeout=60)

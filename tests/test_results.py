@@ -6,7 +6,10 @@ block, slice and bucket its work as it would on a large cluster.
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
+from pyspark.sql import DataFrame
 
 from reelrank.jobs import all_jobs
 from reelrank.plans import (
@@ -25,7 +28,9 @@ from reelrank.plans import (
     search_sql,
 )
 from tests.comparison import assert_matches_sql
+from tests.limits import lowered_limits
 from tests.made_up import write_site
+from tests.side_by_side import run_cases
 
 BATCH_SQL = {
     "load_rejects": loading_sql.REJECTED_LINES_SQL,
@@ -88,18 +93,41 @@ BATCH_SQL = {
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable_plan(rows: DataFrame) -> DataFrame:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in FORBIDDEN_STEPS if step in plan], plan
+    return rows
+
+
+def check(spark, data_dir: str, name: str) -> None:
+    result = assert_scalable_plan(all_jobs()[name](spark, data_dir))
+    assert assert_matches_sql(result, BATCH_SQL[name], data_dir) > 0
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample_dir):
+    """Also looks at the plan of every table that a job writes on the way."""
+    frame_type = type(spark.range(0))
+    writer = frame_type.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(lambda rows: writer(assert_scalable_plan(rows))))
+        return run_cases(request, partial(check, spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def odd_checks(request, spark, odd_dir):
+    with lowered_limits():
+        return run_cases(request, partial(check, spark, odd_dir))
+
+
 @pytest.mark.parametrize("name", BATCH_SQL)
-def test_on_sample_data(spark, sample_dir, capsys, name):
-    result = all_jobs()[name](spark, sample_dir)
-    assert assert_matches_sql(result, BATCH_SQL[name], sample_dir) > 0
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+def test_on_sample_data(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", BATCH_SQL)
-def test_on_odd_rows_in_small_pieces(spark, odd_dir, small_limits, name):
-    assert assert_matches_sql(all_jobs()[name](spark, odd_dir), BATCH_SQL[name], odd_dir) > 0
+def test_on_odd_rows_in_small_pieces(odd_checks, name):
+    odd_checks[name].result()
 
 
 @pytest.mark.parametrize("name", ["model_rmse", "recs_hit_rate", "rating_quality_audit", "wish_feed"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def test_upserts_behave_like_a_dictionary(spark, out_dir, small_limits):
     assert table.lookup(spark.range(0)).isEmpty()
 
 
-def test_small_batches_neither_rewrite_nor_scan_the_large_part(spark, out_dir, small_limits, capsys):
+def test_small_batches_neither_rewrite_nor_scan_the_large_part(spark, out_dir, small_limits):
     table = Store(spark, out_dir).keyed_table("state", SCHEMA, ["id"])
     table.seed(rows(spark, range(4_000), 0))
     (seeded,) = table.paths()
@@ -72,10 +73,13 @@ def test_small_batches_neither_rewrite_nor_scan_the_large_part(spark, out_dir, s
         table.upsert(rows(spark, range(step, step + 1), step), step)
     assert table.paths()[0] == seeded
 
-    found = table.lookup(spark.range(9, 10))
-    assert_same_rows(found, [(9, 0)])
-    found.explain("formatted")
-    assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
+    # Every file without the wanted key is overwritten with made-up bytes, so reading one would fail.
+    files = Path(seeded).glob("*/*.parquet")
+    others = [file for file in files if 9 not in pq.read_table(file)["id"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"not parquet")
+    assert others
+    assert_same_rows(table.lookup(spark.range(9, 10)), [(9, 0)])
 
 
 def test_a_writer_removes_only_hidden_parts_of_its_own(spark, out_dir, monkeypatch):
@@ -108,6 +112,15 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         scratch.scratch_folder(spark, "test")
 
 
+def test_a_dataframe_can_stand_in_for_a_table(spark, odd_dir):
+    columns = "_id string, score double, mid int, uid int, ts int"
+    documents = spark.createDataFrame([("x", 4.5, 2, 1, 9)], columns)
+    site = Site(spark, [odd_dir, {"ratings": documents}])
+    assert site.table("ratings").dtypes == Site(spark, odd_dir).table("ratings").dtypes
+    assert_same_rows(site.table("ratings"), [(1, 2, 4.5, 9)])
+    assert not site.table("movies").isEmpty()
+
+
 def test_missing_tables_are_named(spark, out_dir):
     with pytest.raises(FileNotFoundError, match="ratings"):
         Site(spark, out_dir).table("ratings")
