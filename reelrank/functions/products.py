@@ -93,8 +93,8 @@ class Items:
         return np.searchsorted(self.cells, cells), np.searchsorted(self.cells, cells, side="right")
 
 
-def match_tile(tile: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
-    """Yield ``(id, recs)``: each query's best-first matches among the items in its ``cells``."""
+def match_tile(tile: pa.Table, rule: MatchRule, page_size: int) -> Iterator[pa.RecordBatch]:
+    """Yield ``(id, first_rank, recs)``: pages of each query's matches among the items in its ``cells``."""
     item_rows, query_rows, excluded = (
         tile.filter(pc.equal(tile["role"], role)) for role in (ITEM, QUERY, EXCLUDED)
     )
@@ -109,11 +109,18 @@ def match_tile(tile: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
         in_range = (barred_queries >= start) & (barred_queries < start + length)
         barred = barred_queries[in_range] - start, barred_items[in_range]
         queries, item_ids, scores = _match(query_rows.slice(start, length), items, barred, rule)
-        starts, lengths = runs(queries)
-        entries = pa.StructArray.from_arrays([item_ids, scores], ["mid", "score"])
-        yield pa.record_batch(
-            {"id": query_ids[start + queries[starts]], "recs": to_lists(entries, lengths)}
-        )
+        yield _pages(query_ids[start + queries], item_ids, scores, page_size)
+
+
+def _pages(owners: np.ndarray, item_ids: np.ndarray, scores: np.ndarray, page_size: int) -> pa.RecordBatch:
+    places = np.arange(len(owners)) - np.repeat(*runs(owners))
+    starts = np.flatnonzero(places % page_size == 0)
+    entries = pa.StructArray.from_arrays([item_ids, scores], ["mid", "score"])
+    return pa.record_batch({
+        "id": owners[starts],
+        "first_rank": (places[starts] + 1).astype(np.int32),
+        "recs": to_lists(entries, np.diff(starts, append=len(owners))),
+    })
 
 
 def _match(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.operators.joins import attach
 
-PAGE_SIZE = 65_536
+PAGE_SIZE = 8_192
 
 
 def pack(ranked: DataFrame, key: str) -> DataFrame:

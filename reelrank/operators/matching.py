@@ -25,9 +25,8 @@ from reelrank.operators import lists
 from reelrank.operators.ranking import top_k
 from reelrank.session import by_block, cores
 
-# A tile of this size holds 63 MB of 60-factor vectors and some 20 seconds of arithmetic. A list
-# from a single block also fits on one page.
-BLOCK_ROWS = lists.PAGE_SIZE
+# A tile of this size holds 63 MB of 60-factor vectors and some 20 seconds of arithmetic.
+BLOCK_ROWS = 65_536
 
 # Fewer queries than this are not worth a task of their own.
 MIN_TILE_QUERIES = 256
@@ -116,12 +115,13 @@ def _match(
         barred = placed.select(tile, F.lit(EXCLUDED).alias("role"), "id", "item_id")
         rows = rows.unionByName(barred, allowMissingColumns=True)
 
+    page_size = lists.PAGE_SIZE
+
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from match_tile(pa.Table.from_batches(list(batches)), rule)
+        yield from match_tile(pa.Table.from_batches(list(batches)), rule, page_size)
 
     tiles = by_block(rows.withColumn("tile", F.col("tile").cast("int")), grid.n_tiles, "tile")
-    matches = tiles.applyInArrow(multiply, f"id bigint, recs {schemas.RECS}")
-    per_block = matches.select("id", F.lit(1).alias("first_rank"), "recs")
+    per_block = tiles.applyInArrow(multiply, f"id bigint, first_rank int, recs {schemas.RECS}")
     if grid.n_blocks == 1:
         return per_block
     return lists.pack(top_k(lists.unpack(per_block).drop("rank"), ["id"], rule.k), "id")

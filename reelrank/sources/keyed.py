@@ -103,11 +103,11 @@ class KeyedTable(Table):
 
     def _write(self, rows: DataFrame, path: str, n_buckets: int) -> None:
         if n_buckets == 1:
-            rows.write.parquet(path)
+            self._writer(rows).save(path)
             return
         # Unlike a repartition, a rebalance splits the bucket of a hot key over several tasks.
         bucketed = rows.withColumn("bucket", hash_slot(n_buckets, self.key[0]))
-        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        self._writer(bucketed.hint("rebalance", "bucket")).partitionBy("bucket").save(path)
 
     def _n_buckets(self, n_rows: int) -> int:
         """A power of two, so that a key's bucket in any part follows from its finest bucket."""

@@ -11,7 +11,7 @@ import time
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,10 @@ MAX_PARTS = 12
 # How long a hidden part stays on disk for readers that had already started on it.
 RETENTION_SECONDS = 600
 
+# Similar-movie lists are uncapped, and those of like movies compress to almost nothing. Written the
+# usual way, thousands of full pages would be decoded at once, and a huge table could look broadcastable.
+LONG_LIST_OPTIONS = {"parquet.block.row.count.limit": "256", "parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class Part:
@@ -139,7 +143,11 @@ class Table:
         return Part.named(folder.name)
 
     def _write(self, rows: DataFrame, path: str, n_buckets: int) -> None:
-        rows.write.format(self.file_format).save(path)
+        self._writer(rows).save(path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        has_long_lists = {"src_mid", "recs"} <= set(rows.columns)
+        return rows.write.format(self.file_format).options(**(LONG_LIST_OPTIONS if has_long_lists else {}))
 
     def _discard_expired(self) -> None:
         """Remove long-hidden parts, but only those that this object wrote itself."""

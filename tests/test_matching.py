@@ -50,7 +50,7 @@ def test_a_tile_equals_brute_force_despite_ties_and_exclusions(monkeypatch, seed
     for q, row in enumerate(np.round(queries @ items.T, 9)):
         allowed = [i for i in np.flatnonzero(row > 0) if cells[i] in visited[q] and (q, i) not in barred]
         expected[q] = [i for _, i in sorted(zip(-row[allowed], allowed))][:k]
-    found = pa.Table.from_batches(products.match_tile(tile, MatchRule(0.0, k))).to_pylist()
+    found = pa.Table.from_batches(products.match_tile(tile, MatchRule(0.0, k), len(items))).to_pylist()
     assert {row["id"]: [rec["mid"] for rec in row["recs"]] for row in found} == {
         q: mids for q, mids in expected.items() if mids
     }

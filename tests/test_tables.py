@@ -40,6 +40,12 @@ def test_tables_read_back_in_each_format(spark, out_dir, file_format):
     assert_same_rows(Store(spark, out_dir).read("numbers", SCHEMA, file_format), [(0, 5), (1, 5)])
 
 
+def test_similar_movie_lists_are_written_in_small_row_groups(spark, out_dir):
+    lists = rows(spark, range(1_000), 0).select(F.col("id").alias("src_mid"), F.array("id").alias("recs"))
+    (file,) = Store(spark, out_dir).publish("lists", lists).inputFiles()
+    assert pq.read_metadata(file).num_row_groups == 4
+
+
 def test_appending_is_once_per_step_and_merges_its_parts(spark, out_dir, small_limits):
     table = Store(spark, out_dir).table("log", SCHEMA)
     for step in (1, 2, 2, 3, 4, 4, 5, 6):
