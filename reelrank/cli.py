@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.jobs import Job, all_jobs
 from reelrank.session import build_session
 from reelrank.sources.lines import read_log_files, read_log_topic
-from reelrank.sources.scratch import scratch_scope
+from reelrank.sources.scratch import discard_scratch
 from reelrank.sources.store import Store
 from reelrank.streaming.runner import StreamSettings
 
@@ -24,13 +24,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, show the start of its result and remove its scratch tables."""
     args = build_parser().parse_args(argv)
     spark = build_session(args.master, dict(args.conf))
-    with scratch_scope(spark, "job") as scratch:
-        try:
-            result = run_job(spark, args)
-            if args.show:
-                result.show(args.show, truncate=40)
-        finally:
-            scratch.discard()
+    try:
+        result = run_job(spark, args)
+        if args.show:
+            result.show(args.show, truncate=40)
+    finally:
+        discard_scratch(spark)
 
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

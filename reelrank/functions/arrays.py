@@ -50,3 +50,8 @@ def runs(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_start[1:] = sorted_values[1:] != sorted_values[:-1]
     starts = np.flatnonzero(is_start)
     return starts, np.diff(starts, append=len(sorted_values))
+
+
+def places_in_runs(sorted_values: np.ndarray) -> np.ndarray:
+    """The place of each value, from 0, within its run of equal values."""
+    return np.arange(len(sorted_values)) - np.repeat(*runs(sorted_values))

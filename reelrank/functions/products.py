@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.functions.arrays import locate, runs, to_lists, to_matrix, unit_rows
+from reelrank.functions.arrays import locate, places_in_runs, runs, to_lists, to_matrix, unit_rows
 from reelrank.functions.scores import SCORE_SCALE, TIE_MARGIN
 
 # The roles of the rows of a tile.
@@ -39,12 +39,14 @@ class MatchRule(NamedTuple):
 
 
 class Shortlists:
-    """The best matches so far of a range of queries, and the score that a new one must beat."""
+    """The best matches so far of a range of queries, and what a new one has to beat."""
 
     def __init__(self, n_queries: int, item_ids: np.ndarray, rule: MatchRule):
         self.k = rule.k
         self.item_ids = item_ids
         self.floors = np.full(n_queries, rule.above + 0.5 / SCORE_SCALE)
+        self._last_keys = np.full(n_queries, -np.inf)
+        self._last_ids = np.zeros(n_queries, np.int64)
         self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self._n_found = 0
 
@@ -55,23 +57,30 @@ class Shortlists:
             self._raise_floors(queries, np.partition(scores, -self.k, axis=1)[:, -self.k])
             is_match = scores > self.floors[queries, None]
         rows, columns = np.divmod(np.flatnonzero(is_match), scores.shape[1])
-        self._found.append((queries[rows], first_item + columns, scores[rows, columns]))
-        self._n_found += len(rows)
-        if self.k and self._n_found > 3 * self.k * len(self.floors):
-            self._found = [self.ranked()]
-            self._n_found = len(self._found[0][0])
+        self._add(queries[rows], first_item + columns, scores[rows, columns])
 
     def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Queries, items and scores: by query, then best first, ties by lowest id."""
         queries, items, scores = map(np.concatenate, zip(*self._found))
-        order = np.lexsort((self.item_ids[items], -np.rint(scores * SCORE_SCALE), queries))
+        keys, ids = np.rint(scores * SCORE_SCALE), self.item_ids[items]
+        order = np.lexsort((ids, -keys, queries))
         if self.k:
-            starts, lengths = runs(queries[order])
-            last_kept = order[starts[lengths >= self.k] + self.k - 1]
-            self._raise_floors(queries[last_kept], scores[last_kept])
-            order = order[np.arange(len(order)) - np.repeat(starts, lengths) < self.k]
+            places = places_in_runs(queries[order])
+            order, last = order[places < self.k], order[places == self.k - 1]
+            self._last_keys[queries[last]], self._last_ids[queries[last]] = keys[last], ids[last]
+            self._raise_floors(queries[last], scores[last])
         return queries[order], items[order], scores[order]
 
+    def _add(self, queries: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:
+        """Matches that lose a tie for the last place go at once: there may be countless equal items."""
+        is_better = np.rint(scores * SCORE_SCALE) > self._last_keys[queries]
+        stays = is_better | (self.item_ids[items] < self._last_ids[queries])
+        self._found.append((queries[stays], items[stays], scores[stays]))
+        self._n_found += np.count_nonzero(stays)
+        if self.k and self._n_found > 3 * self.k * len(self.floors):
+            self._found = [self.ranked()]
+            self._n_found = len(self._found[0][0])
+
     def _raise_floors(self, queries: np.ndarray, kth_best: np.ndarray) -> None:
         still_a_tie = np.nextafter(kth_best - TIE_MARGIN, -np.inf)
         self.floors[queries] = np.maximum(self.floors[queries], still_a_tie)
@@ -113,7 +122,7 @@ def match_tile(tile: pa.Table, rule: MatchRule, page_size: int) -> Iterator[pa.R
 
 
 def _pages(owners: np.ndarray, item_ids: np.ndarray, scores: np.ndarray, page_size: int) -> pa.RecordBatch:
-    places = np.arange(len(owners)) - np.repeat(*runs(owners))
+    places = places_in_runs(owners)
     starts = np.flatnonzero(places % page_size == 0)
     entries = pa.StructArray.from_arrays([item_ids, scores], ["mid", "score"])
     return pa.record_batch({

@@ -10,11 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import content, feeds, lists
+from reelrank.operators import feeds, lists
 from reelrank.operators.feeds import SHELF_LENGTH
 from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.requests import with_profile
 from reelrank.plans.serving import Serving
+from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 from reelrank.sources.site import DataDir, Site
 from reelrank.sources.store import Store
@@ -46,7 +47,7 @@ def new_movies_feed(spark: SparkSession, data_dir: DataDir, n: int = CHART_LENGT
 def chart_requests_feed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Answer every ``hot``, ``most_rated`` and ``new`` request to the length that it asks for."""
     site = Site(spark, data_dir)
-    serving = Serving(site)
+    serving = Serving(site, with_hot_chart=True)
     requests = site.requests(*CHARTS).where(F.col("num") > 0).select("request_id", "endpoint", "num")
     depths = dict(requests.groupBy("endpoint").max("num").collect())
     places = _stack({name: serving.chart(name, depths.get(name, 0)) for name in CHARTS}, "endpoint")
@@ -85,9 +86,10 @@ def hybrid_blend(spark: SparkSession, data_dir: DataDir, n: int = SHELF_LENGTH)
     """Fill every rater's slots from similar-movie, genre-profile and live lists, naming the source."""
     site = Site(spark, data_dir)
     serving = Serving(site)
-    by_genres = content.content_lists(content.tfidf(site.table("movies")), k=n)
-    sources = feeds.BlendSources(site.neighbor_lists(), by_genres, serving.live_lists())
-    slots = feeds.blend(materialize(serving.anchors()), "uid", sources, n)
+    anchors, by_genres, live_lists = concurrently(
+        spark, lambda: materialize(serving.anchors()), lambda: serving.content_lists(n), serving.live_lists
+    )
+    slots = feeds.blend(anchors, "uid", feeds.BlendSources(site.neighbor_lists(), by_genres, live_lists), n)
     return slots.select("uid", "rank", F.col("src_mid").alias("anchor_mid"), "mid", "source", "score")
 
 
@@ -107,27 +109,18 @@ def home_page_feeds(
     Publishes ``home_pages``, one document per user, and returns one row per shelf entry.
     """
     site = Site(spark, data_dir)
-    serving = Serving(site)
+    serving = Serving(site, with_hot_chart=True)
     active = keep_keys(site.table("user_profiles"), site.table("api_requests"), "username")
     requests = materialize(
         active.select("username", "uid", feeds.fallback_genre().alias("genre"), F.lit(n).alias("num"))
     )
     own = {"guess": serving.guess(requests, "username"), "wish": serving.wish(requests, "username")}
-    shared = {name: serving.chart(name, n) for name in CHARTS}
-
-    def shelves(ranked: dict[str, DataFrame], *keys: str) -> DataFrame:
-        entry = F.struct("rank", "mid", *_DETAILS)
-        columns = (
-            F.sort_array(F.collect_list(F.when(F.col("shelf") == name, entry))).alias(name)
-            for name in ranked
-        )
-        return serving.with_details(_stack(ranked, "shelf", *keys)).groupBy(*keys).agg(*columns)
-
-    for_everyone = shelves(shared).select(F.struct(*CHARTS)).scalar()
-    pages = requests.join(shelves(own, "username"), "username", "left").select(
+    shared = _shelves(serving, {name: serving.chart(name, n) for name in CHARTS})
+    for_everyone = shared.select(F.struct(*CHARTS)).scalar()
+    pages = requests.join(_shelves(serving, own, "username"), "username", "left").select(
         "username",
         *(F.coalesce(name, F.array()).alias(name) for name in own),
-        *(for_everyone[name].alias(name) for name in shared),
+        *(for_everyone[name].alias(name) for name in CHARTS),
     )
     stored = Store(spark, out_dir).publish("home_pages", pages)
     entries = stored.unpivot("username", list(SHELVES), "shelf", "entries")
@@ -136,7 +129,7 @@ def home_page_feeds(
 
 
 def _chart_feed(site: Site, name: str, n: int, *columns: str) -> DataFrame:
-    serving = Serving(site)
+    serving = Serving(site, with_hot_chart=name == "hot")
     return serving.with_details(serving.chart(name, n)).select("mid", "rank", *columns)
 
 
@@ -151,6 +144,13 @@ def _answers(serving: Serving, ranked: DataFrame) -> DataFrame:
     return rows.select("request_id", "mid", "rank", "rec_score", *_DETAILS)
 
 
+def _shelves(serving: Serving, ranked: dict[str, DataFrame], *keys: str) -> DataFrame:
+    """One row per key, with a column of ordered entries for each of the short ranked lists."""
+    entry, shelf = F.struct("rank", "mid", *_DETAILS), F.col("shelf")
+    columns = (F.sort_array(F.collect_list(F.when(shelf == name, entry))).alias(name) for name in ranked)
+    return serving.with_details(_stack(ranked, "shelf", *keys)).groupBy(*keys).agg(*columns)
+
+
 def _stack(ranked: dict[str, DataFrame], label: str, *keys: str) -> DataFrame:
     named = (rows.select(*keys, F.lit(name).alias(label), "mid", "rank") for name, rows in ranked.items())
     return reduce(DataFrame.union, named)

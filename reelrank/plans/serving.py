@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.operators import catalog, charts, factors, feeds, lists, live, search
+from reelrank.operators import catalog, charts, content, factors, feeds, lists, live, search
 from reelrank.operators.factors import FactorModel
 from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.ratings import scored
@@ -17,58 +18,74 @@ from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 from reelrank.sources.site import Site
 
+# The published tables that feeds are served from, if they are there.
+SERVED_TABLES = {
+    "counts": "mid bigint, n_ratings bigint",
+    "monthly_counts": "yearmonth int, mid bigint, n_ratings bigint",
+    "averages": "mid bigint, avg_score double, n_scored bigint",
+    "genre_lists": schemas.GENRE_LISTS,
+    "user_lists": schemas.USER_LISTS,
+    "live_lists": schemas.USER_LISTS,
+    "content_lists": schemas.MOVIE_LISTS,
+}
+
 
 class Serving:
     """Answers feed requests from the tables that other jobs published.
 
-    Whatever has not been published in the site's folders is computed from the base tables, and
-    only for the users who ask.
+    Whatever has not been published in the site's folders is computed from the base tables, and only
+    for the users who ask. All charts share one scan of the ratings, which keeps the months apart
+    only if ``with_hot_chart`` is set.
     """
 
-    def __init__(self, site: Site):
+    def __init__(self, site: Site, with_hot_chart: bool = False):
         self.site = site
+        self.with_hot_chart = with_hot_chart
 
-    @cached_property
     def averages(self) -> DataFrame:
-        stored = self.site.published("averages", "mid bigint, avg_score double, n_scored bigint")
-        if stored is not None:
-            return stored
-        return materialize(charts.average_scores(charts.tally(self.site.table("ratings"))))
+        return self._published_or("averages", lambda: charts.average_scores(self._totals()))
+
+    def chart(self, name: str, n: int) -> DataFrame:
+        """The first ``n`` places of ``hot``, ``most_rated`` or ``new``."""
+        if name == "new":
+            return charts.new_movies(self.site.table("movies"), n)
+        if name == "hot":
+            counts = self._published_or("monthly_counts", lambda: charts.monthly_rating_counts(self._tallies))
+            return charts.hot_movies(counts, n)
+        counts = self._published_or("counts", lambda: charts.rating_counts(self._totals()))
+        return charts.most_rated(counts, n)
 
     def genre_lists(self) -> DataFrame:
-        """The genre charts. One short list for each of a checked number of genres can be broadcast."""
-        stored = self.site.published("genre_lists", schemas.GENRE_LISTS)
-        if stored is not None:
-            return stored
-        ranked = charts.genre_charts(self.site.table("movies"), self.averages, self.site.chart_genres())
-        return F.broadcast(lists.pack(ranked, "genre"))
+        def compute() -> DataFrame:
+            ranked = charts.genre_charts(self.site.table("movies"), self.averages(), self.site.chart_genres())
+            # One short list for each of a checked number of genres.
+            return F.broadcast(lists.pack(ranked, "genre"))
+
+        return self._published_or("genre_lists", compute)
 
     def user_lists(self, users: DataFrame) -> DataFrame:
-        stored = self.site.published("user_lists", schemas.USER_LISTS)
-        if stored is not None:
-            return stored
-        vectors = self._rows_of("user_factors", users)
-        return factors.user_lists(FactorModel(vectors, self.site.table("movie_factors")))
+        def compute() -> DataFrame:
+            vectors = self._rows_of("user_factors", users)
+            return factors.user_lists(FactorModel(vectors, self.site.table("movie_factors")))
+
+        return self._published_or("user_lists", compute)
 
     def live_lists(self, users: DataFrame | None = None) -> DataFrame:
-        stored = self.site.published("live_lists", schemas.USER_LISTS)
-        if stored is not None:
-            return stored
-        events = scored(self._rows_of("rating_events", users))
-        return live.current_lists(events, self.site.table("ratings"), self.site.neighbor_lists())
+        def compute() -> DataFrame:
+            events, ratings = scored(self._rows_of("rating_events", users)), self.site.table("ratings")
+            return materialize(live.current_lists(events, ratings, self.site.neighbor_lists()))
+
+        return self._published_or("live_lists", compute)
+
+    def content_lists(self, k: int) -> DataFrame:
+        def compute() -> DataFrame:
+            return content.content_lists(content.tfidf(self.site.table("movies")), k=k)
+
+        return self._published_or("content_lists", compute)
 
     def anchors(self, users: DataFrame | None = None) -> DataFrame:
         return feeds.anchor_movies(self._rows_of("ratings", users), self._rows_of("rating_events", users))
 
-    def chart(self, name: str, n: int) -> DataFrame:
-        """The first ``n`` places of ``hot``, ``most_rated`` or ``new``."""
-        if name == "new":
-            return charts.new_movies(self.site.table("movies"), n)
-        ratings = self.site.table("ratings")
-        if name == "hot":
-            return charts.hot_movies(charts.monthly_rating_counts(charts.monthly_tally(ratings)), n)
-        return charts.most_rated(charts.rating_counts(charts.tally(ratings)), n)
-
     def wish(self, requests: DataFrame, key: str) -> DataFrame:
         """``(key, mid, score, rank)``: the model's list for ``(key, uid, genre, num)`` requests."""
         personal = lists.fetch(self.user_lists(requests), requests, "uid", F.col("num"))
@@ -80,7 +97,7 @@ class Serving:
             self.site.spark,
             lambda: materialize(attach(requests, self.anchors(requests), "uid", "left")),
             lambda: index_weights(self.site),
-            lambda: materialize(self.live_lists(requests)),
+            lambda: self.live_lists(requests),
             self.genre_lists,
         )
         text_lists = search.alike_lists(weights, anchored.select("src_mid", "num"))
@@ -88,7 +105,19 @@ class Serving:
         return feeds.blended_feed(anchored, key, sources, genre_lists, F.col("num"))
 
     def with_details(self, rows: DataFrame) -> DataFrame:
-        return catalog.with_details(rows, self.site.table("movies"), self.averages)
+        return catalog.with_details(rows, self.site.table("movies"), self.averages())
+
+    @cached_property
+    def _tallies(self) -> DataFrame:
+        count = charts.monthly_tally if self.with_hot_chart else charts.tally
+        return materialize(count(self.site.table("ratings")))
+
+    def _totals(self) -> DataFrame:
+        return charts.add_up(self._tallies) if self.with_hot_chart else self._tallies
+
+    def _published_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        stored = self.site.published(name, SERVED_TABLES[name])
+        return compute() if stored is None else stored
 
     def _rows_of(self, table: str, users: DataFrame | None) -> DataFrame:
         rows = self.site.table(table)

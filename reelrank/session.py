@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Keep streaming state on disk instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site for every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -39,9 +39,9 @@ class Location:
         modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
         return hashlib.sha256(f"{self.uri()} {self.size()} {modified}".encode()).hexdigest()[:16]
 
-    def subfolders_with(self, file_name: str) -> list[str]:
-        """Names of the direct subfolders that hold a file of the given name."""
-        found = self._file_system.globStatus((self / f"*/{file_name}")._hadoop_path)
+    def folders_matching(self, pattern: str) -> list[str]:
+        """For each file below this folder that matches a pattern like ``*/name``, its folder's name."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path)
         return [status.getPath().getParent().getName() for status in found or []]
 
     def touch(self) -> None:

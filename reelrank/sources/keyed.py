@@ -19,6 +19,9 @@ from reelrank.sources.files import Location
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Part, Table
 
+# The file by which readers tell that a table is keyed, and by which columns.
+KEY_MARKER = "_key/{}/_DECLARED"
+
 ROWS_PER_BUCKET = 4_000_000
 MAX_BUCKETS = 2**14
 
@@ -102,6 +105,7 @@ class KeyedTable(Table):
         self._commit(evenly, parts[0].first, parts[-1].last, n_buckets)
 
     def _write(self, rows: DataFrame, path: str, n_buckets: int) -> None:
+        (self.folder / KEY_MARKER.format(",".join(self.key))).touch()
         if n_buckets == 1:
             self._writer(rows).save(path)
             return
@@ -121,5 +125,12 @@ class KeySet(KeyedTable):
         return Table._combine(self, parts)
 
 
+def open_table(folder: Location, schema: str, file_format: str = "parquet") -> Table:
+    """The table in a folder, whichever way it is written."""
+    for key in folder.folders_matching(KEY_MARKER.format("*")):
+        return KeyedTable(folder, schema, key.split(","))
+    return Table(folder, schema, file_format)
+
+
 def _alive(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("deleted").eqNullSafe(True))

@@ -25,9 +25,6 @@ PUBLISHED_AS = {
     "movie_factors": ("movie_vectors",),
 }
 
-# Input tables that a streaming job may keep current, with their keys.
-UPSERT_KEYS = {"ratings": ("uid", "mid"), "user_profiles": ("username",), "live_lists": ("uid",)}
-
 # The charted genres are configuration, and travel inside query plans.
 MAX_CHART_GENRES = 1_000
 
@@ -63,15 +60,13 @@ class Site:
             if files.exists():
                 return self.spark.read.schema(schema).parquet(files.path)
             for alias in PUBLISHED_AS.get(name, (name,)):
-                published = _published(store, alias, schema)
-                if published is not None:
-                    return published
+                if store.has(alias):
+                    return store.read(alias, schema)
         raise self._missing(name)
 
     def published(self, name: str, schema: str) -> DataFrame | None:
         """A table that an earlier job published in one of the folders, if there is one."""
-        found = (_published(store, name, schema) for store in self.stores)
-        return next((rows for rows in found if rows is not None), None)
+        return next((store.read(name, schema) for store in self.stores if store.has(name)), None)
 
     def find(self, name: str) -> Location:
         """The file or folder of this name."""
@@ -121,9 +116,3 @@ class Site:
     def _missing(self, name: str) -> FileNotFoundError:
         folders = ", ".join(store.folder.path for store in self.stores)
         return FileNotFoundError(f"{name} was not found in {folders}")
-
-
-def _published(store: Store, name: str, schema: str) -> DataFrame | None:
-    key = UPSERT_KEYS.get(name)
-    table = store.keyed_table(name, schema, key) if key else store.table(name, schema)
-    return None if table.last_step() is None else table.read()

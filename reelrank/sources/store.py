@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from reelrank.session import concurrently
 from reelrank.sources.files import Location
-from reelrank.sources.keyed import KeyedTable
+from reelrank.sources.keyed import KeyedTable, open_table
 from reelrank.sources.scratch import scratch_folder
-from reelrank.sources.tables import Table
+from reelrank.sources.tables import COMMIT_MARKER, Table
 
 
 class Store:
@@ -28,12 +28,15 @@ class Store:
     def keyed_table(self, name: str, schema: str, key: Sequence[str], row_weight: int = 1) -> KeyedTable:
         return KeyedTable(self.folder / name, schema, key, row_weight)
 
-    def read(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    def has(self, name: str = "*") -> bool:
+        """Whether the table has been published, or without a name, whether any has."""
+        return bool(self.folder.folders_matching(f"{name}/*/{COMMIT_MARKER}"))
+
+    def read(self, name: str, schema: str, file_format: str = "parquet") -> DataFrame:
         """The current rows of a published table, bound to the given columns."""
-        table = self.table(name, schema, file_format)
-        if table.last_step() is None:
+        if not self.has(name):
             raise FileNotFoundError(f"no table {name} has been published in {self.folder.path}")
-        return table.read()
+        return open_table(self.folder / name, schema, file_format).read()
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table in one step and return a scan of what was written."""

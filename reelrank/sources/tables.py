@@ -98,7 +98,7 @@ class Table:
 
     def _parts(self, before: int | None = None) -> list[Part]:
         """The parts that no other part hides, oldest first."""
-        committed = map(Part.named, self.folder.subfolders_with(COMMIT_MARKER))
+        committed = map(Part.named, self.folder.folders_matching(f"*/{COMMIT_MARKER}"))
         visible: list[Part] = []
         for part in sorted(committed, key=lambda part: (-part.last, part.first, part.name)):
             limit = visible[0].first if visible else before

@@ -11,8 +11,7 @@ from reelrank.operators import charts
 from reelrank.operators.ranking import first_n, top_k
 from reelrank.sources.scratch import materialize
 from reelrank.sources.site import DataDir, Site
-from reelrank.sources.store import Store
-from reelrank.streaming.runner import StreamSettings, run_batches
+from reelrank.streaming.runner import StreamSettings, run_batches, stream_store
 
 MONTHLY_CHART_SCHEMA = "yearmonth int, chart array<struct<rank: int, mid: bigint, n_ratings: bigint>>"
 
@@ -29,7 +28,7 @@ def monthly_hot_stream(
     Spark's state holds the counts, without a watermark. Counts only grow, so a month's new chart
     is the best of its old chart and the counts that the batch changed.
     """
-    store = Store(spark, out_dir)
+    store = stream_store(spark, out_dir, "monthly_hot_stream")
     events = Site(spark, data_dir).stream("rating_events", settings.files_per_batch)
     table = store.keyed_table("monthly_charts", MONTHLY_CHART_SCHEMA, ["yearmonth"])
 
@@ -60,7 +59,7 @@ def approx_most_rated_stream(
     without losing their guarantee (Agarwal et al., 2012): a count is never too high, and too low by
     at most ``error`` times the number of events, wherever the batches begin and end.
     """
-    store = Store(spark, out_dir)
+    store = stream_store(spark, out_dir, "approx_most_rated_stream")
     events = Site(spark, data_dir).stream("rating_events", settings.files_per_batch)
     counters = store.table("movie_counters", "mid bigint, approx_count bigint")
     totals = store.table("event_totals", "n_events bigint")

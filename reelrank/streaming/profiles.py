@@ -9,8 +9,7 @@ from reelrank import schemas
 from reelrank.operators import users
 from reelrank.sources.scratch import materialize
 from reelrank.sources.site import DataDir, Site
-from reelrank.sources.store import Store
-from reelrank.streaming.runner import StreamSettings, run_batches
+from reelrank.streaming.runner import StreamSettings, run_batches, stream_store
 
 
 def profile_changes_stream(
@@ -20,7 +19,7 @@ def profile_changes_stream(
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Apply sign-ups, preference changes and removals to ``user_profiles`` in the order they came."""
-    site, store = Site(spark, data_dir), Store(spark, out_dir)
+    site, store = Site(spark, data_dir), stream_store(spark, out_dir, "profile_changes_stream")
     profiles = store.keyed_table("user_profiles", schemas.PROFILES, ["username"])
     profiles.seed(site.table("user_profiles"))
 

@@ -12,7 +12,7 @@ from reelrank.sources.site import DataDir, Site
 from reelrank.sources.store import Store
 from reelrank.streaming.live import LiveRecommender, Similarities
 from reelrank.streaming.ratings import scored_events
-from reelrank.streaming.runner import StreamSettings, run_batches, start_batches, wait_for
+from reelrank.streaming.runner import StreamSettings, run_batches, start_batches, stream_store, wait_for
 
 # 15 February 2024, 00:00 UTC.
 DEFAULT_SWAP_TIME = 1_707_955_200
@@ -79,7 +79,8 @@ def live_recs_model_swap(
     Recent ratings and seen movies carry over. Returns the current ``live_lists``, each with the
     ``model`` that made it: users who do not rate again keep their ``old`` list.
     """
-    swap = ModelSwap(Site(spark, data_dir), Store(spark, out_dir), settings, scoring)
+    site, store = Site(spark, data_dir), stream_store(spark, out_dir, "live_recs_model_swap")
+    swap = ModelSwap(site, store, settings, scoring)
     if not swap.is_reached():
         swap.run_old(swap_time)
     if swap.is_reached():

@@ -118,15 +118,17 @@ def test_removals_find_nothing_in_their_own_output(spark, odd_dir, out_dir):
 
 
 def test_feeds_are_served_from_what_other_jobs_published(spark, odd_dir, out_dir, monkeypatch):
+    folders = [odd_dir]
     for name, computation in {
-        "statistics_job": "charts.genre_charts",
+        "statistics_job": "charts.tally",
         "factor_user_recs": "factors.user_lists",
         "search_index_build": "index.text_postings",
         "live_recs_job": "live.current_lists",
     }.items():
-        all_jobs()[name](spark, odd_dir, out_dir)
+        folders.insert(0, f"{out_dir}/{name}")
+        all_jobs()[name](spark, odd_dir, folders[0])
         monkeypatch.delattr(f"reelrank.operators.{computation}")
-    assert_matches_sql(feeds.home_page_feeds(spark, [out_dir, odd_dir]), feeds_sql.HOME_PAGES_SQL, odd_dir)
+    assert_matches_sql(feeds.home_page_feeds(spark, folders), feeds_sql.HOME_PAGES_SQL, odd_dir)
 
 
 def test_stored_genre_lists_hold_the_returned_charts(spark, odd_dir, out_dir):
