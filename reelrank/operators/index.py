@@ -45,6 +45,11 @@ class SearchIndex:
         lengths = postings.select("field", "mid", "dl").distinct()
         return cls(postings, terms, _field_totals(lengths.select("field", F.lit(1), "dl")))
 
+    def restricted_to(self, terms: DataFrame) -> SearchIndex:
+        """The part of the index for some of its terms, given with their ``df``."""
+        statistics = terms.select(*TERM, "df").distinct()
+        return SearchIndex(keep_keys(self.postings, terms, TERM), statistics, self.fields)
+
     def entries(self) -> DataFrame:
         """Each posting with the statistics of its term and field."""
         # There is one row of totals per indexed field, whatever the size of the catalog.

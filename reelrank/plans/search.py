@@ -15,7 +15,11 @@ from reelrank.sources.scratch import materialize
 from reelrank.sources.site import DataDir, Site
 from reelrank.sources.store import Store
 
-POSTINGS_SCHEMA = "field string, term string, mid bigint, tf bigint, dl bigint"
+INDEX_TABLES = {
+    "postings": "term string, field string, mid bigint, tf bigint, dl bigint",
+    "term_stats": "term string, field string, df bigint",
+    "field_stats": "field string, n_docs bigint, n_tokens bigint, avgdl double",
+}
 
 
 def search_index_build(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +56,7 @@ def search_index_update(spark: SparkSession, data_dir: DataDir, out_dir: str | N
 def search_movies(spark: SparkSession, data_dir: DataDir, n: int = search.SEARCH_RESULTS) -> DataFrame:
     """Answer every distinct ``search`` request with the best matches in titles and synopses."""
     site = Site(spark, data_dir)
-    return search.search(index_weights(site, search.SEARCH_FIELDS), _queries(site, "search"), n)
+    return search.search(load_index(site, search.SEARCH_FIELDS), _queries(site, "search"), n)
 
 
 def fuzzy_genre_search(
@@ -60,7 +64,7 @@ def fuzzy_genre_search(
 ) -> DataFrame:
     """Answer every distinct ``genres`` request, allowing up to two typos in longer words."""
     site = Site(spark, data_dir)
-    return search.fuzzy_search(index_weights(site, ["genres"]), _queries(site, "genres"), n)
+    return search.fuzzy_search(load_index(site, ["genres"]), _queries(site, "genres"), n)
 
 
 def more_like_this(spark: SparkSession, data_dir: DataDir, n: int = SHELF_LENGTH) -> DataFrame:
@@ -70,16 +74,21 @@ def more_like_this(spark: SparkSession, data_dir: DataDir, n: int = SHELF_LENGTH
     return search.more_like_this(index_weights(site), seeds, n)
 
 
-def index_weights(site: Site, fields: Sequence[str] = (*TEXT_FIELDS, TAG_FIELD)) -> DataFrame:
-    """Stored BM25 weights of some fields, from the published index or else from the catalog."""
-    postings = site.published("postings", POSTINGS_SCHEMA)
-    if postings is None:
-        movies = site.table("movies")
-        postings = index.text_postings(movies, [name for name in fields if name != TAG_FIELD])
-        if TAG_FIELD in fields:
-            postings = postings.union(index.tag_postings(site.table("movie_tags"), movies))
-        postings = materialize(postings)
-    return materialize(SearchIndex.over(postings.where(F.col("field").isin(*fields))).weights())
+def load_index(site: Site, fields: Sequence[str]) -> SearchIndex:
+    """The index of some fields: the published one, or else one built from the catalog."""
+    published = [site.published(name, schema) for name, schema in INDEX_TABLES.items()]
+    if all(table is not None for table in published):
+        return SearchIndex(*(table.where(F.col("field").isin(*fields)) for table in published))
+    movies = site.table("movies")
+    postings = index.text_postings(movies, [name for name in fields if name != TAG_FIELD])
+    if TAG_FIELD in fields:
+        postings = postings.union(index.tag_postings(site.table("movie_tags"), movies))
+    return SearchIndex.over(materialize(postings))
+
+
+def index_weights(site: Site) -> DataFrame:
+    """The BM25 weights of all searchable fields, as a stored table."""
+    return materialize(load_index(site, [*TEXT_FIELDS, TAG_FIELD]).weights())
 
 
 def _publish_index(postings: DataFrame, store: Store, prefix: str) -> SearchIndex:
