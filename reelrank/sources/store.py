@@ -21,6 +21,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = Location(spark, folder) if folder else scratch_folder(spark, "store")
+        self._published: dict[tuple[str, ...], Table] = {}
 
     def table(self, name: str, schema: StructType | str, file_format: str = "parquet") -> Table:
         return Table(self.folder / name, schema, file_format)
@@ -40,7 +41,9 @@ class Store:
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table in one step and return a scan of what was written."""
-        return self.table(name, rows.schema, file_format).replace(rows)
+        # Reusing the table object lets a long-running job remove the versions it has outdated.
+        identity = name, rows.schema.simpleString(), file_format
+        return self._published.setdefault(identity, self.table(name, rows.schema, file_format)).replace(rows)
 
     def publish_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Publish independent tables side by side and return their scans in the same order."""
