@@ -7,10 +7,11 @@ cluster and only its vocabulary is gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import charts, lists
+from reelrank.operators.gathering import concat_by_request, concat_in_order
 from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.ranking import top_k
 
@@ -36,15 +37,14 @@ def distinct_tags(tags: DataFrame) -> DataFrame:
 
 def tag_lists(tags: DataFrame) -> DataFrame:
     """``(mid, tags)`` with each tagged movie's distinct tags as a sorted array."""
-    return distinct_tags(tags).groupBy("mid").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+    singles = distinct_tags(tags).withColumn("tags", F.array("tag"))
+    return concat_in_order(singles, "mid", "tags", order="tag", order_range=F.ascii("tag"))
 
 
 def movies_with_tags(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """Search documents: each movie with its joined ``tags``, null without any, and ``n_tags``."""
-    return movies.join(tag_lists(tags), "mid", "left").withColumns({
-        "tags": F.array_join("tags", TAG_SEPARATOR),
-        "n_tags": F.coalesce(F.array_size("tags"), F.lit(0)).cast("bigint"),
-    })
+    summary = {"tags": F.array_join("tags", TAG_SEPARATOR), "n_tags": _length("tags")}
+    return movies.join(tag_lists(tags), "mid", "left").withColumns(summary)
 
 
 def append_document_tags(documents: DataFrame, new_tags: DataFrame) -> DataFrame:
@@ -52,15 +52,10 @@ def append_document_tags(documents: DataFrame, new_tags: DataFrame) -> DataFrame
 
     ``n_added`` counts the appended tags.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("request_id", "tag")))["tag"]
-    added = new_tags.groupBy("mid").agg(in_order.alias("added"), F.count("*").alias("n_added"))
+    added = concat_by_request(new_tags.withColumn("added", F.array("tag")), "mid", "added")
     extended = F.when(F.col("added").isNotNull(), F.concat_ws(TAG_SEPARATOR, "tags", "added"))
-    return (
-        documents.join(added, "mid", "left")
-        .withColumn("tags", F.coalesce(extended, "tags"))
-        .fillna({"n_added": 0})
-        .drop("added")
-    )
+    changes = {"tags": F.coalesce(extended, "tags"), "n_added": _length("added")}
+    return documents.join(added, "mid", "left").withColumns(changes).drop("added")
 
 
 def with_average(rows: DataFrame, averages: DataFrame) -> DataFrame:
@@ -87,3 +82,7 @@ def movie_pages(
         .join(similar.withColumnRenamed("src_mid", "mid"), "mid", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("tags", "similar_mids")})
     )
+
+
+def _length(array: str) -> Column:
+    return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import name_hash, split_pieces
+from reelrank.operators.gathering import concat_by_request
 from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.parsing import Checked
 
@@ -51,9 +52,8 @@ def register_users(profiles: DataFrame, signups: DataFrame) -> Checked:
 
 def update_preferences(profiles: DataFrame, calls: DataFrame) -> DataFrame:
     """Append the comma-separated genres in each call's ``arg`` and end the user's first visit."""
-    choice = F.struct("request_id", split_pieces("arg", ",").alias("genres"))
-    in_order = F.flatten(F.sort_array(F.collect_list(choice))["genres"])
-    chosen = calls.dropna(subset="arg").groupBy("username").agg(in_order.alias("chosen"))
+    choices = calls.dropna(subset="arg").withColumn("chosen", split_pieces("arg", ","))
+    chosen = concat_by_request(choices, "username", "chosen")
     extended = F.concat(F.coalesce("pref_genres", F.array()), "chosen")
     updated = profiles.join(chosen, "username", "left").withColumns({
         "is_first": F.col("is_first") & F.col("chosen").isNull(),

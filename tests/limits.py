@@ -13,6 +13,7 @@ SMALL_LIMITS = {
     "functions.products.SLAB_ITEMS": 9,
     "functions.products.SLAB_SCORES": 60,
     "operators.content.SLICE_MOVIES": 5,
+    "operators.gathering.REQUESTS_PER_RANGE": 300,
     "operators.lists.PAGE_SIZE": 23,
     "operators.live.STRETCH_EVENTS": 25,
     "operators.matching.BLOCK_ROWS": 23,

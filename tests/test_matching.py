@@ -114,7 +114,9 @@ def test_users_who_like_almost_nothing_still_get_their_movies(spark):
     assert {uid for uid, _ in found} == set(np.flatnonzero(scores.max(axis=1) > 0))
 
 
-def test_too_small_a_sample_falls_back_to_all_cells():
-    found_at = np.array([0, 90, 6, 3, 1])
-    assert approximate.probes_needed(found_at, 1_000, recall=0.9, sampled_share=0.01) == 2
-    assert approximate.probes_needed(found_at, 10, recall=0.9, sampled_share=0.01) == approximate.MAX_CELLS
+def test_calibration_needs_enough_queries_and_is_not_fooled_by_copies():
+    found_at = np.tile([90, 6, 3, 1], (1_000, 1))
+    assert approximate.probes_needed(found_at, recall=0.9, sampled_share=0.01) == 2
+    assert approximate.probes_needed(found_at[:10], recall=0.9, sampled_share=0.01) is None
+    found_at[:100, 0] = 10**6
+    assert approximate.probes_needed(found_at, recall=0.9, sampled_share=0.01) == 2

@@ -49,6 +49,12 @@ def test_files_load_the_same_in_any_splits(spark, odd_dir, delivery_dir, out_dir
     assert assert_matches_sql(store.read("rejected_lines", "raw_line string, reason string"), bad, odd_dir)
 
 
+def test_a_strict_load_replaces_nothing(spark, delivery_dir, out_dir):
+    with pytest.raises(ValueError, match="bad lines"):
+        loading.data_load_job(spark, delivery_dir, out_dir, max_bad_lines=0)
+    assert [folder.name for folder in Path(out_dir).iterdir()] == ["rejected_lines"]
+
+
 def test_a_single_file_loads_with_its_own_quarantine(spark, tmp_path, out_dir):
     # The broken lines are made up for the test.
     (tmp_path / "tags.csv").write_bytes(b'7,1, "slow" ,5\r\n7,1,,6,more\n7,1,a,b,5\n\n')
