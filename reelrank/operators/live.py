@@ -99,14 +99,15 @@ def candidate_movies(
     list, so the rest of a long list is never exploded. ``seen`` may repeat a pair.
     """
     asking = triggers.select("event_id", "uid", "src_mid")
-    was_seen = F.coalesce(F.col("since") <= F.col("event_id"), F.lit(False))
     if settings.rewatch:
-        entries = lists.unpack(attach(asking, neighbors, "src_mid"))
-        pool = attach(entries, seen, PAIR).where(was_seen).drop("rank", "since").distinct()
+        heads = attach(asking, neighbors, "src_mid")
     else:
         depths = seen.groupBy("uid").agg((F.count("since") + settings.n_candidates).alias("depth"))
-        entries = lists.fetch(neighbors, attach(asking, depths, "uid"), "src_mid", F.col("depth"))
-        pool = attach(entries, seen, PAIR, "left").where(~was_seen).drop("rank", "since", "depth")
+        heads = lists.truncate(attach(attach(asking, depths, "uid"), neighbors, "src_mid"), F.col("depth"))
+    entries = attach(lists.unpack(spread(heads, "event_id")), seen, PAIR, "left")
+    was_seen = F.coalesce(F.col("since") <= F.col("event_id"), F.lit(False))
+    pool = entries.where(was_seen == settings.rewatch).select(*asking.columns, "mid", "score")
+    pool = pool.distinct() if settings.rewatch else pool
     return top_k(spread(pool, "event_id"), ["event_id"], settings.n_candidates, [F.desc("score"), "mid"])
 
 

@@ -111,9 +111,10 @@ def _match(
     rows = item_rows.union(query_rows).withColumn("item_id", F.lit(None).cast("bigint"))
     if excluded is not None:
         placed = excluded.withColumn("block", grid.block_of_item("item_id", F.lit(0)))
-        tile = grid.tile_of_query("id", block).alias("tile")
-        barred = placed.select(tile, F.lit(EXCLUDED).alias("role"), "id", "item_id")
-        rows = rows.unionByName(barred, allowMissingColumns=True)
+        # Empty arrays and not nulls: long runs of null arrays are very slow to convert to Arrow.
+        barred = {"role": F.lit(EXCLUDED), "features": F.array(), "cells": F.array()}
+        placed = placed.withColumns({"tile": grid.tile_of_query("id", block), **barred})
+        rows = rows.union(placed.select(*rows.columns))
 
     page_size = lists.PAGE_SIZE
 

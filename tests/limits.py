@@ -20,7 +20,7 @@ SMALL_LIMITS = {
     "operators.ranking.MAX_SHORT_LIST": 20,
     "operators.retrieval.COMMON_DF": 8,
     "operators.retrieval.FEW_PAIRS": 0,
-    "operators.retrieval.SLICE_POSTINGS": 10,
+    "operators.retrieval.SLICE_POSTINGS": 2,
     "operators.sparse.TERM_BLOCK_ROWS": 3,
     "sources.keyed.ROWS_PER_BUCKET": 150,
     "sources.tables.MAX_PARTS": 3,
