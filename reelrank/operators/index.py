@@ -45,6 +45,11 @@ class SearchIndex:
         lengths = postings.select("field", "mid", "dl").distinct()
         return cls(postings, terms, _field_totals(lengths.select("field", F.lit(1), "dl")))
 
+    def of_fields(self, fields: Sequence[str]) -> SearchIndex:
+        """The part of the index for some of its fields."""
+        is_wanted = F.col("field").isin(*fields)
+        return SearchIndex(*(table.where(is_wanted) for table in (self.postings, self.terms, self.fields)))
+
     def restricted_to(self, terms: DataFrame) -> SearchIndex:
         """The part of the index for some of its terms, given with their ``df``."""
         statistics = terms.select(*TERM, "df").distinct()

@@ -22,7 +22,8 @@ def pack(ranked: DataFrame, key: str) -> DataFrame:
     pages = ranked.groupBy(key, first_rank.alias("first_rank")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "mid", "score"))).alias("entries")
     )
-    return pages.select(key, "first_rank", _as_recs("entries"))
+    recs = F.arrays_zip("entries.mid", "entries.score").cast(schemas.RECS)
+    return pages.select(key, "first_rank", recs.alias("recs"))
 
 
 def unpack(lists: DataFrame) -> DataFrame:
@@ -37,14 +38,8 @@ def unpack(lists: DataFrame) -> DataFrame:
 
 def sort_neighbors(neighbors: DataFrame) -> DataFrame:
     """Rank ``(mid, recs)`` similarity lists that were stored in no particular order."""
-    keyed = F.transform(
-        "recs",
-        lambda rec: F.struct(
-            (-rec["score"]).alias("key"), rec["mid"].alias("mid"), rec["score"].alias("score")
-        ),
-    )
-    entries = neighbors.select(F.col("mid").alias("src_mid"), F.sort_array(keyed).alias("entries"))
-    return entries.select("src_mid", F.lit(1).alias("first_rank"), _as_recs("entries"))
+    by_score_then_mid = F.sort_array(F.arrays_zip(F.transform("recs.score", F.negative), "recs"))
+    return neighbors.select("mid", F.lit(1), by_score_then_mid["recs"]).toDF("src_mid", "first_rank", "recs")
 
 
 def truncate(lists: DataFrame, length: Column | int) -> DataFrame:
@@ -64,7 +59,3 @@ def fetch(lists: DataFrame, requests: DataFrame, key: str, length: Column | int)
     if isinstance(length, int):
         return unpack(attach(requests, truncate(lists, length), key))
     return unpack(truncate(attach(requests, lists, key), length))
-
-
-def _as_recs(entries: str) -> Column:
-    return F.arrays_zip(f"{entries}.mid", f"{entries}.score").cast(schemas.RECS).alias("recs")

@@ -29,25 +29,27 @@ def search_index_build(spark: SparkSession, data_dir: DataDir, out_dir: str | No
     """
     site = Site(spark, data_dir)
     postings = index.catalog_postings(site.table("movies"), site.table("movie_tags"))
-    return _publish_index(postings, Store(spark, out_dir), prefix="").entries()
+    return _publish_index(postings, Store(spark, out_dir)).entries()
 
 
 def search_index_update(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Index the stored tags, then merge the ``newtag`` calls into that index without rebuilding it.
+    """Merge the ``newtag`` calls into the stored index, so that it equals a full rebuild.
 
-    Publishes both states of ``tag_postings``, ``tag_term_stats`` and ``tag_field_stats``. Returns
-    the final index, where ``tf_added`` counts the occurrences that the calls brought.
+    Without a published index it first builds and publishes one of the stored tags alone, whose table
+    names start with ``tag_``. Returns the tag entries; ``tf_added`` counts what the calls brought.
     """
     site = Site(spark, data_dir)
     movies, store = site.table("movies"), site.separate_store(out_dir)
-    before = _publish_index(index.tag_postings(site.table("movie_tags"), movies), store, prefix="tag_")
+    prefix = "" if _published_index(site) else "tag_"
+    before = _published_index(site, prefix)
+    if before is None:
+        before = _publish_index(index.tag_postings(site.table("movie_tags"), movies), store, prefix)
     calls = with_profile(site.requests("newtag"), site.table("user_profiles"))
     added = materialize(index.tag_counts(calls.withColumnRenamed("arg", "tag"), movies))
     merged = index.add_to_index(before, added)
-    after = store.publish_all(
-        tag_postings=merged.postings, tag_term_stats=merged.terms, tag_field_stats=merged.fields
-    )
-    entries = SearchIndex(*after).entries()
+    tables = zip(INDEX_TABLES, (merged.postings, merged.terms, merged.fields))
+    after = SearchIndex(*store.publish_all(**{prefix + name: rows for name, rows in tables}))
+    entries = after.entries().where(F.col("field") == TAG_FIELD)
     marked = entries.join(added.withColumnRenamed("tf", "tf_added"), [*TERM, "mid"], "left")
     columns = "term", "mid", "tf", "tf_added", "dl", "df", "n_docs", "avgdl"
     return marked.fillna({"tf_added": 0}).select(*columns)
@@ -76,9 +78,8 @@ def more_like_this(spark: SparkSession, data_dir: DataDir, n: int = SHELF_LENGTH
 
 def load_index(site: Site, fields: Sequence[str]) -> SearchIndex:
     """The index of some fields: the published one, or else one built from the catalog."""
-    published = [site.published(name, schema) for name, schema in INDEX_TABLES.items()]
-    if all(table is not None for table in published):
-        return SearchIndex(*(table.where(F.col("field").isin(*fields)) for table in published))
+    if published := _published_index(site):
+        return published.of_fields(fields)
     movies = site.table("movies")
     postings = index.text_postings(movies, [name for name in fields if name != TAG_FIELD])
     if TAG_FIELD in fields:
@@ -91,7 +92,12 @@ def index_weights(site: Site) -> DataFrame:
     return materialize(load_index(site, [*TEXT_FIELDS, TAG_FIELD]).weights())
 
 
-def _publish_index(postings: DataFrame, store: Store, prefix: str) -> SearchIndex:
+def _published_index(site: Site, prefix: str = "") -> SearchIndex | None:
+    tables = [site.published(prefix + name, schema) for name, schema in INDEX_TABLES.items()]
+    return None if any(table is None for table in tables) else SearchIndex(*tables)
+
+
+def _publish_index(postings: DataFrame, store: Store, prefix: str = "") -> SearchIndex:
     built = SearchIndex.over(store.publish(f"{prefix}postings", postings))
     statistics = {f"{prefix}term_stats": built.terms, f"{prefix}field_stats": built.fields}
     return SearchIndex(built.postings, *store.publish_all(**statistics))

@@ -11,8 +11,9 @@ from reelrank import cli, schemas
 from reelrank.jobs import all_jobs
 from reelrank.operators import lists
 from reelrank.operators.live import HISTORY_SCHEMA
-from reelrank.plans import changes, charts, feeds, feeds_sql, loading, loading_sql, rebuild
+from reelrank.plans import changes, charts, feeds, feeds_sql, loading, loading_sql, rebuild, search
 from reelrank.plans.content_sql import GENRE_COSINES
+from reelrank.plans.search_sql import UPDATED_TAG_INDEX_SQL
 from reelrank.plans.shared_sql import MOVIE_TEXTS, genre_charts, known_calls
 from reelrank.sources.site import Site
 from reelrank.sources.store import Store
@@ -137,6 +138,14 @@ def test_feeds_are_served_from_what_other_jobs_published(spark, odd_dir, out_dir
     assert_matches_sql(feeds.home_page_feeds(spark, folders), feeds_sql.HOME_PAGES_SQL, odd_dir)
 
 
+def test_new_tags_are_merged_into_a_published_index(spark, odd_dir, out_dir):
+    built = search.search_index_build(spark, odd_dir, f"{out_dir}/built")
+    tags = search.search_index_update(spark, [f"{out_dir}/built", odd_dir], f"{out_dir}/updated")
+    assert_matches_sql(tags, UPDATED_TAG_INDEX_SQL, odd_dir)
+    titles = search.load_index(Site(spark, f"{out_dir}/updated"), ["title"])
+    assert_same_rows(titles.entries(), built.where(F.col("field") == "title"))
+
+
 def test_stored_genre_lists_hold_the_returned_charts(spark, odd_dir, out_dir):
     returned = charts.genre_top_movies(spark, odd_dir, out_dir)
     stored = Store(spark, out_dir).read("genre_lists", schemas.GENRE_LISTS)
