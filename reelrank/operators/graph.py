@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,31 +45,35 @@ def compare_lists(old: DataFrame, new: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(mid, island_id, island_size)`` for distinct ``mid`` nodes and undirected ``(a, b)`` links.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes
-    the name of the lowest-hashing node around it, and links inside a name vanish. A fixed share of
-    the nodes goes each time, so even a long chain takes few passes, and each is cheaper than the last.
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node points
+    at the lowest-hashing node around it and takes the name that three such steps lead to, and links
+    inside a name vanish. A fixed share of the nodes goes each time, so even a long chain takes few
+    passes, and each is cheaper than the last.
     """
     renamings: list[DataFrame] = []
     links = materialize(_simple(links))
     while not links.isEmpty():
-        names = materialize(_lowest_hashing_neighbor(links, seed=len(renamings)))
+        nearest = _lowest_hashing_neighbor(links, seed=len(renamings))
+        names = materialize(_follow(_follow(nearest, nearest), nearest))
         renamed = attach(attach(links, names.toDF("a", "new_a"), "a"), names.toDF("b", "new_b"), "b")
         links = materialize(_simple(renamed.select("new_a", "new_b").toDF("a", "b")))
         renamings.append(names)
 
     # Following the renamings backwards joins the small late tables before the large early ones.
-    renamings.insert(0, nodes.select("mid", "mid").toDF("node", "name"))
-    labels = renamings.pop()
-    for names in reversed(renamings):
-        followed = attach(names, labels.toDF("name", "last_name"), "name", "left")
-        labels = followed.select("node", F.coalesce("last_name", "name").alias("name"))
-    labels = materialize(labels)
+    own_names = nodes.select("mid", "mid").toDF("node", "name")
+    labels = materialize(reduce(lambda later, names: _follow(names, later), [*renamings[::-1], own_names]))
     islands = labels.groupBy("name").agg(
         F.min("node").alias("island_id"), F.count("*").alias("island_size")
     )
     return attach(labels, islands, "name").select(F.col("node").alias("mid"), "island_id", "island_size")
 
 
+def _follow(names: DataFrame, further: DataFrame) -> DataFrame:
+    """Compose two ``(node, name)`` tables. A name that the second does not know stays as it is."""
+    followed = attach(names, further.toDF("name", "next_name"), "name", "left")
+    return followed.select("node", F.coalesce("next_name", "name").alias("name"))
+
+
 def _simple(links: DataFrame) -> DataFrame:
     """Each link once, and none from a node to itself."""
     proper = links.where(F.col("a") != F.col("b"))

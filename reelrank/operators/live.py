@@ -25,7 +25,7 @@ HISTORY_SCHEMA = "uid bigint, recent array<struct<event_id: bigint, mid: bigint,
 BEFORE_ALL_EVENTS = -(2**63)
 
 # The backfill slides its window over stretches of this many events, however many one user has.
-STRETCH_EVENTS = 10_000
+STRETCH_EVENTS = 1_000
 
 
 @dataclass(frozen=True)
