@@ -33,6 +33,10 @@ PRIOR_GOOD_SHARE = 0.8
 PRIOR_ACCURACY_ON_GOOD = 0.97
 PRIOR_ACCURACY_ON_BAD = 0.4
 
+# Every rule notices some junk and none notices all. Without these limits, the commonest kind of junk
+# would define the bad class, and the rarer kinds would pass as good.
+ACCURACY_ON_BAD_LIMITS = (0.2, 0.9)
+
 
 class Rule(NamedTuple):
     """Votes on the ratio of two counts: good as far as ``good``, bad beyond ``bad``, else not at all."""
@@ -101,19 +105,23 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> Label
 
 
 def expectation_maximization(rules: Sequence[Rule], votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """The most probable model for patterns of votes, one per row, that occur ``counts`` times."""
+    """The most probable model for patterns of votes, one per row, that occur ``counts`` times.
+
+    The search starts from the guess that a document is bad if two rules object to it.
+    """
 
     def estimate(hits: np.ndarray, trials: np.ndarray, belief: float) -> np.ndarray:
         return (hits + PRIOR_DOCUMENTS * belief) / (trials + PRIOR_DOCUMENTS)
 
     says_good, says_bad, speaks = votes == GOOD, votes == BAD, votes != ABSTAIN
-    good = bad = np.zeros(len(counts))
+    bad = counts * (says_bad.sum(axis=1) > 1)
+    good = counts - bad
     for _ in range(EM_STEPS):
         model = LabelModel(
             rules,
             estimate(good.sum(), good.sum() + bad.sum(), PRIOR_GOOD_SHARE),
             estimate(good @ says_good, good @ speaks, PRIOR_ACCURACY_ON_GOOD),
-            estimate(bad @ says_bad, bad @ speaks, PRIOR_ACCURACY_ON_BAD),
+            estimate(bad @ says_bad, bad @ speaks, PRIOR_ACCURACY_ON_BAD).clip(*ACCURACY_ON_BAD_LIMITS),
         )
         prior, for_good, for_bad = model.log_odds()
         good = counts / (1 + np.exp(-(prior + says_good @ for_good + says_bad @ for_bad)))
