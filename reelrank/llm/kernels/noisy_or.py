@@ -19,17 +19,24 @@ from reelrank.functions.arrays import runs
 from reelrank.llm.kernels.texts import bounds_of, by_bytes, code_points, map_characters, marked_runs, ranges
 
 # Besides itself, a word has its beginnings as features, which carry over to unseen inflections.
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 5, 7)
 
 # A feature enters the model if this many toxic documents have it, at this many times the clean rate.
 MIN_DOCUMENTS = 2
 MIN_LIFT = 4.0
 
-STEPS = 400
+STEPS = 300
 STEP_SIZE = 0.1
-L1_PENALTY = 0.05
+L2_PENALTY = 0.03
+START_WEIGHT = 2.0
 START_BIAS = -7.0
 
+# Each step hides this share of the sentences of toxic documents. Otherwise a few insults would explain
+# all labels, and those that only ever occur beside them would learn nothing. The leak is the hazard
+# that stands in for what is hidden.
+DROPOUT = 0.5
+LEAK = 0.05
+
 # Marks that end a sentence before white space, and those that end one anywhere.
 _STOPS, _HARD_STOPS = ".!?…", "\n。！？"
 _OTHER, _SPACE, _STOP, _HARD_STOP = range(4)
@@ -87,7 +94,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> NoisyOrModel:
-    """Maximize the likelihood of the weighted document labels, less an L1 penalty, by projected Adam."""
+    """Maximize the likelihood of the weighted document labels, less an L2 penalty, by projected Adam."""
     if not toxic.any():
         return NoisyOrModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
     lexicon, evidence = _candidate_features(texts, toxic)
@@ -96,19 +103,20 @@ def fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> NoisyOrMo
     marked, rows = np.unique(rows, return_inverse=True)
     n_plain = np.bincount(np.delete(documents, marked), minlength=len(texts))
     documents = documents[marked]
-    # A feature with weak evidence of its own pays more, so that chance companions of insults drop out.
-    penalties = L1_PENALTY * evidence.max(initial=0) / evidence
+    # A feature with weak evidence of its own pays more, which holds down chance companions of insults.
+    support, random = evidence / evidence.max(initial=0), np.random.default_rng(0)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(rows, weights[entries], len(documents)))
+        is_shown = ~toxic[documents] | (random.random(len(documents)) >= DROPOUT)
+        hazards = is_shown * np.logaddexp(0, bias + np.bincount(rows, weights[entries], len(documents)))
         plain = np.logaddexp(0, bias)
-        totals = np.clip(np.bincount(documents, hazards, len(texts)) + n_plain * plain, 1e-12, 50)
+        totals = np.minimum(np.bincount(documents, hazards, len(texts)) + n_plain * plain + LEAK, 50)
         by_total = importance * np.where(toxic, -1 / np.expm1(totals), 1)
         by_logit = by_total[documents] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + by_total @ n_plain * -np.expm1(-plain)
-        return np.append(np.bincount(entries, by_logit[rows], len(lexicon)) + penalties, by_bias)
+        by_weight = np.bincount(entries, by_logit[rows], len(lexicon)) + L2_PENALTY * weights / support
+        return np.append(by_weight, by_logit.sum() + by_total @ n_plain * -np.expm1(-plain))
 
-    values = np.append(-START_BIAS / 2 * L1_PENALTY / penalties, START_BIAS)
+    values = np.append(START_WEIGHT * support, START_BIAS)
     mean, square = np.zeros((2, len(values)))
     for step in range(1, STEPS + 1):
         slope = gradient(values[:-1], values[-1])
