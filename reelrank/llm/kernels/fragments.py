@@ -96,7 +96,12 @@ def repeated_spans(fragments: Fragments, window: int) -> Iterator[pa.RecordBatch
     shared = np.flatnonzero(first_docs != last_docs)
     parts = np.asarray(keys)[shared] % (fragments.places["size"][shared].sum() // SORT_BYTES + 1)
     for part in np.unique(parts):
-        yield _scan_suffix_array(fragments.take(shared[parts == part]), window)
+        own = fragments.take(shared[parts == part])
+        if len(own.data) > 2 * SORT_BYTES:
+            yield from _scan_each_text_once(own, window)
+        else:
+            rows, starts, ends = _scan_suffix_array(own, window)
+            yield _spans(own.places[rows], starts, ends)
 
 
 def to_parcels(fragments: Fragments, shards: np.ndarray) -> pa.RecordBatch:
@@ -120,8 +125,24 @@ def from_parcels(parcels: pa.RecordBatch) -> Fragments:
     return Fragments(np.frombuffer(places, PLACE), np.frombuffer(data, np.uint8))
 
 
-def _scan_suffix_array(fragments: Fragments, window: int) -> pa.RecordBatch:
-    """Equal windows are neighbors in the suffix array. In each such run, only the first id keeps them."""
+def _scan_each_text_once(fragments: Fragments, window: int) -> Iterator[pa.RecordBatch]:
+    """The spans of a part that copies have swollen, such as those of one endlessly repeated word."""
+    is_copy = later_copies(fragments)
+    yield whole_spans(fragments.places[is_copy])
+    # Fragments that are still equal have the same id, and so the same spans.
+    firsts = fragments.take(np.flatnonzero(~is_copy))
+    classes = np.asarray(firsts.texts().dictionary_encode().indices)
+    rows, starts, ends = _scan_suffix_array(firsts.take(np.unique(classes, return_index=True)[1]), window)
+    lows, highs = np.searchsorted(rows, classes), np.searchsorted(rows, classes, "right")
+    picks = ranges(lows, highs - lows)
+    yield _spans(np.repeat(firsts.places, highs - lows), starts[picks], ends[picks])
+
+
+def _scan_suffix_array(fragments: Fragments, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fragment, and the range of bytes in it, of each run of repeated windows.
+
+    Equal windows are neighbors in the suffix array. Of such neighbors, only the first id keeps its own.
+    """
     places = fragments.places
     counts = places["size"] - window + 1
     starts = ranges(bounds_of(places["size"])[:-1], counts)
@@ -137,7 +158,7 @@ def _scan_suffix_array(fragments: Fragments, window: int) -> pa.RecordBatch:
     bounds = bounds_of(counts)
     firsts, ends = marked_runs(repeated, bounds)
     rows = np.searchsorted(bounds, firsts, "right") - 1
-    return _spans(places[rows], firsts - bounds[rows], ends - bounds[rows] + window - 1)
+    return rows, firsts - bounds[rows], ends - bounds[rows] + window - 1
 
 
 def _window_keys(data: np.ndarray, window: int, crowded: np.ndarray) -> np.ndarray:

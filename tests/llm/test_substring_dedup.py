@@ -67,11 +67,15 @@ def test_a_window_is_exactly_fifty_bytes_and_is_judged_on_the_input(spark):
         (4, f"[{passage[30:80]}]"),
         (5, f"{passage[70:]} {passage[70:]}"),
     ]
-    found = {doc_id: spans for doc_id, spans, _ in removals(substring_dedup.remove_repeats(documents(spark, rows)))}
+    found = {
+        doc_id: spans for doc_id, spans, _ in removals(substring_dedup.remove_repeats(documents(spark, rows)))
+    }
     assert found == {1: [], 2: [], 3: [(1, 51)], 4: [(1, 51)], 5: []}
 
 
-@pytest.mark.parametrize(("window", "layout"), [(50, Layout()), (50, Layout(3_000, 3)), (11, Layout(9_000, 1))])
+@pytest.mark.parametrize(
+    ("window", "layout"), [(50, Layout()), (50, Layout(3_000, 3)), (11, Layout(9_000, 1))]
+)
 def test_odd_rows_in_any_layout(spark, monkeypatch, window, layout):
     monkeypatch.setattr(fragments, "CUT_BYTES", 5_000)
     monkeypatch.setattr(fragments, "SORT_BYTES", 20_000)
@@ -99,6 +103,18 @@ def test_a_phrase_in_every_document_does_not_crowd_one_key(spark):
     assert largest_key(substring_dedup._crowded_keys(docs, 50, shard_bytes=5_000).value) < 50
 
 
+def test_an_endlessly_repeated_word_is_sorted_only_once(monkeypatch):
+    sizes, sorter = [], fragments.SuffixSorter
+    monkeypatch.setattr(fragments, "SuffixSorter", lambda text: sizes.append(len(text)) or sorter(text))
+    texts = ["spam " * 11, "spam " * 400_000, "spam " * 300_000]
+    batch = pa.record_batch({"doc_id": [1, 2, 3], "checksum": [0] * 3, "text": texts})
+    pieces = fragments.join([pieces for pieces, _ in fragments.cut(batch, 50, np.empty(0, np.int64))])
+    removed = np.zeros((4, len(texts[1])), bool)
+    for span in pa.Table.from_batches(fragments.repeated_spans(pieces, 50)).to_pylist():
+        removed[span["doc_id"], span["start"] : span["end"]] = True
+    assert removed.sum(axis=1).tolist() == [0, 0, *map(len, texts[1:])] and sum(sizes) < 1_000
+
+
 def test_stripped_texts_stay_valid_and_keep_their_columns(spark):
     passage = prose(20, seed=6)
     docs = documents(spark, [(1, f"{passage}é"), (2, f"new {passage}è end"), (3, None)], ["doc", "removed"])
@@ -114,5 +130,7 @@ def test_the_report_on_sample_data(spark, sample_dir):
     expected = []
     for doc_id, spans, kept in brute_force(sample_rows(sample_dir, "documents", "doc_id", "text")):
         n_removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, n_removed + len(kept), n_removed, len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, n_removed + len(kept), n_removed, len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
