@@ -16,6 +16,9 @@ PARTITION_BYTES = 32 << 20
 # A higher rate is drawn as a sum of several Poisson counts, so that exp(-rate) never underflows.
 MAX_RATE_PER_DRAW = 32
 
+# A document with a higher rate is dealt out in lots, so that no one task makes all of its copies.
+MAX_RATE_PER_LOT = 1_024
+
 
 def source_rates(
     docs: DataFrame,
@@ -45,15 +48,15 @@ def source_rates(
 def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, annotated: bool = True) -> DataFrame:
     """Repeat each row a Poisson number of times with its source's rate as mean, in shuffled order.
 
-    ``rates`` comes from ``source_rates``. If ``annotated``, this adds, or replaces, ``copy`` (from 0)
+    ``rates`` comes from ``source_rates``. If ``annotated``, this adds, or replaces, a ``copy`` number
     and ``shuffle_key`` (from 0 to 1), by which the partitions and their rows are ordered.
 
     Counts and order depend only on the seed and ``doc_id``, so a retried task and another
     partitioning give the same result. Repeated rows draw the same count each, and a row without an
     id is seeded by its text.
     """
-    expected_bytes = rates.agg(F.sum(F.col("n_bytes") * F.col("rate"))).first()[0] or 0
-    n_partitions = max(math.ceil(expected_bytes / PARTITION_BYTES), cores(docs.sparkSession))
+    expected_bytes, top_rate = rates.agg(F.sum(F.col("n_bytes") * F.col("rate")), F.max("rate")).first()
+    n_partitions = max(math.ceil((expected_bytes or 0) / PARTITION_BYTES), cores(docs.sparkSession))
 
     identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     seeded = docs.select(
@@ -63,8 +66,13 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, annotated: bool = True
     )
     # Spark knows the size of the written rates, and broadcasts them only if they are small.
     rated = seeded.join(rates, F.col("origin").eqNullSafe(F.col("source")))
-    count = poisson(F.col("rate"), F.col("seed"))
-    copies = rated.select("doc", "seed", F.posexplode(F.array_repeat(F.lit(True), count)).alias("copy", "_"))
+    n_lots = F.greatest(F.ceil(F.col("rate") / MAX_RATE_PER_LOT), F.lit(1))
+    lots = rated.withColumn("lot", F.explode(F.sequence(F.lit(0), n_lots - 1)))
+    if (top_rate or 0) > MAX_RATE_PER_LOT:
+        lots = lots.where(n_lots == 1).union(lots.where(n_lots > 1).repartition(n_partitions, "seed", "lot"))
+    count = poisson(F.col("rate") / n_lots, F.xxhash64("seed", "lot"))
+    repeated = lots.select("*", F.posexplode(F.array_repeat("lot", count)).alias("turn", "first_copy"))
+    copies = repeated.select("doc", "seed", (F.col("first_copy") + F.col("turn") * n_lots).alias("copy"))
     keyed = copies.withColumn("shuffle_key", _uniform(F.col("seed"), F.lit("order"), F.col("copy")))
     # The keys are uniform, so equal ranges of them are balanced without the sampling pass of a sort.
     shuffled = keyed.repartitionById(n_partitions, (F.col("shuffle_key") * n_partitions).cast("int"))

@@ -46,7 +46,9 @@ def test_a_temperature_flattens_the_shares(docs):
 
 def test_the_order_is_shuffled_and_depends_only_on_the_seed(docs, monkeypatch):
     def drawn(rows, seed: int = 0) -> list[tuple]:
-        return list(zip(*mixing.mix(rows, rates, seed).select("doc_id", "copy").toArrow().to_pydict().values()))
+        return list(
+            zip(*mixing.mix(rows, rates, seed).select("doc_id", "copy").toArrow().to_pydict().values())
+        )
 
     rates = mixing.source_rates(docs)
     first = drawn(docs)
@@ -57,6 +59,13 @@ def test_the_order_is_shuffled_and_depends_only_on_the_seed(docs, monkeypatch):
     assert set(first) == {(doc_id, copy) for doc_id, count in Counter(ids).items() for copy in range(count)}
 
 
+def test_one_document_can_fill_a_third_of_the_mix(docs):
+    docs = docs.withColumn("source", F.when(F.col("doc_id") == 0, "rare"))
+    mixed = mixing.mix(docs, mixing.source_rates(docs, {"rare": 1, None: 2}))
+    copies = mixed.where("doc_id = 0").toArrow()["copy"].to_pylist()
+    assert len(set(copies)) == len(copies) == pytest.approx(8_000, rel=0.04)
+
+
 def test_odd_rows_keep_their_columns(spark):
     rows = odd_rows([prose(20, seed=1), prose(20_000, seed=2)])
     docs = documents(spark, rows, ["source", "rate", "seed", "doc", "origin", "copy", "n_bytes"])
@@ -80,4 +89,6 @@ def test_the_report_runs_no_python_and_shuffles_once(spark, sample_dir):
     mixed = queries.mixed_sources(spark, sample_dir)
     plan = mixed._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and plan.count(" Exchange ") == 1
-    assert mixed.count() == pytest.approx(queries.read_table(spark, sample_dir, "documents").count(), rel=0.15)
+    assert mixed.count() == pytest.approx(
+        queries.read_table(spark, sample_dir, "documents").count(), rel=0.15
+    )
