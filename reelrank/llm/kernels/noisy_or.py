@@ -30,6 +30,7 @@ STEP_SIZE = 0.1
 L2_PENALTY = 0.03
 START_WEIGHT = 2.0
 START_BIAS = -7.0
+MIN_WEIGHT = 0.05
 
 # Each step hides this share of the sentences of toxic documents. Otherwise a few insults would explain
 # all labels, and those that only ever occur beside them would learn nothing. The leak is the hazard
@@ -37,6 +38,10 @@ START_BIAS = -7.0
 DROPOUT = 0.5
 LEAK = 0.05
 
+# Sentences below this hazard are background. Together they stay under the leak, or else any harmless
+# text would turn toxic by its length alone.
+BACKGROUND_HAZARD = 0.02
+
 # Marks that end a sentence before white space, and those that end one anywhere.
 _STOPS, _HARD_STOPS = ".!?…", "\n。！？"
 _OTHER, _SPACE, _STOP, _HARD_STOP = range(4)
@@ -72,6 +77,14 @@ class NoisyOrModel(NamedTuple):
         return np.logaddexp(0, self.bias + np.bincount(rows, self.weights[entries], len(sentences.texts)))
 
 
+def combine(hazards: np.ndarray, texts: np.ndarray, n_texts: int) -> np.ndarray:
+    """For each text, the probability that at least one of its sentences offends."""
+    is_background = hazards < BACKGROUND_HAZARD
+    background = np.bincount(texts, hazards * is_background, n_texts)
+    distinct = np.bincount(texts, hazards * ~is_background, n_texts)
+    return 1 - np.exp(-distinct - LEAK * background / (LEAK + background))
+
+
 def split_sentences(texts: pa.Array) -> Sentences:
     """Words are runs of letters and digits, lower-cased. A sentence reaches from its first to its last."""
     points, bounds = code_points(texts)
@@ -117,14 +130,16 @@ def fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> NoisyOrMo
         return np.append(by_weight, by_logit.sum() + by_total @ n_plain * -np.expm1(-plain))
 
     values = np.append(START_WEIGHT * support, START_BIAS)
-    mean, square = np.zeros((2, len(values)))
+    mean, square, settled = np.zeros((3, len(values)))
     for step in range(1, STEPS + 1):
         slope = gradient(values[:-1], values[-1])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         values -= STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values[:-1] = np.maximum(values[:-1], 0)
-    used = values[:-1] > 0
-    return NoisyOrModel(lexicon[used], values[:-1][used], float(values[-1]))
+        # Dropout keeps the values moving, so the model is their average over the last steps.
+        settled += (values - settled) / min(step, STEPS / 6)
+    used = settled[:-1] > MIN_WEIGHT
+    return NoisyOrModel(lexicon[used], settled[:-1][used], float(settled[-1]))
 
 
 def _candidate_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

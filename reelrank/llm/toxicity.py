@@ -17,7 +17,9 @@ THRESHOLD = 0.3
 SCORES = "score double, predicted int, offending array<struct<start: long, end: long, score: double>>"
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = TRAINING_BOUND) -> noisy_or.NoisyOrModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = TRAINING_BOUND
+) -> noisy_or.NoisyOrModel:
     """Learn from the texts of ``docs`` that ``labels (doc_id, toxic)`` marks with 0 or 1.
 
     At most ``bound`` of them are used, half of each kind and weighted back to their true shares.
@@ -43,7 +45,7 @@ def score_toxicity(docs: DataFrame, model: noisy_or.NoisyOrModel, threshold: flo
     def describe(texts: pa.Array) -> dict:
         sentences = noisy_or.split_sentences(texts)
         hazards = model.hazards(sentences)
-        scores = 1 - np.exp(-np.bincount(sentences.texts, hazards, len(texts)))
+        scores = noisy_or.combine(hazards, sentences.texts, len(texts))
         own_scores = 1 - np.exp(-hazards)
         guilty = np.flatnonzero(own_scores >= threshold)
         fields = [sentences.starts[guilty], sentences.ends[guilty], own_scores[guilty]]

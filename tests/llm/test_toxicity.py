@@ -24,14 +24,20 @@ def with_insults(text: str, seed: int) -> str:
 
 def corpus(ids: range) -> list[tuple[int, str]]:
     """Every fifth document is toxic."""
-    return [(i, with_insults(prose(20 + i % 150, i), i) if i % 5 == 0 else prose(20 + i % 150, i)) for i in ids]
+    return [
+        (i, with_insults(prose(20 + i % 150, i), i) if i % 5 == 0 else prose(20 + i % 150, i)) for i in ids
+    ]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    verdicts = [(i, int(i % 5 == 0)) for i in range(300)] + [(0, 1), (5, 0), (1, None), (None, 1), (300, 1), (999, 1)]
+    verdicts = [(i, int(i % 5 == 0)) for i in range(300)] + [
+        (0, 1), (5, 0), (1, None), (None, 1), (300, 1), (999, 1)
+    ]
     labels = spark.createDataFrame(verdicts, "doc_id long, toxic int").withColumn("label", F.lit("given"))
-    docs = documents(spark, [*corpus(range(300)), *corpus(range(9)), (300, None)], ["toxic", "label", "n_bytes"])
+    docs = documents(
+        spark, [*corpus(range(300)), *corpus(range(9)), (300, None)], ["toxic", "label", "n_bytes"]
+    )
     return toxicity.fit_toxicity(docs, labels)
 
 
@@ -43,7 +49,8 @@ def test_unseen_documents_are_told_apart(spark, model):
 def test_one_sentence_is_found_at_the_end_of_a_long_text_even_with_a_new_inflection(spark, model):
     long = "É 🙂 " + prose(20_000, seed=1)
     texts = [f"{long} Kalo QUORXLISH, wyxbag mi! Tusha vek.", long]
-    toxic, clean = toxicity.score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), model)
+    toxic, clean = scored.orderBy("doc_id").collect()
     assert [toxic.text[span.start : span.end] for span in toxic.offending] == ["Kalo QUORXLISH, wyxbag mi"]
     assert (toxic.predicted, clean.predicted, clean.offending) == (1, 0, [])
 
@@ -56,7 +63,9 @@ def test_every_insult_is_learned_although_they_come_in_pairs(spark, model):
 def test_odd_rows_are_harmless(spark, model):
     rows = odd_rows([prose(50, seed=1), prose(50, seed=2)])
     scored = toxicity.score_toxicity(documents(spark, rows, ["score", "fields"]), model)
-    assert_same_rows(scored.select("doc_id", "fields", "predicted"), [(doc_id, "given", 0) for doc_id, _ in rows])
+    assert_same_rows(
+        scored.select("doc_id", "fields", "predicted"), [(doc_id, "given", 0) for doc_id, _ in rows]
+    )
     assert all(0 <= row.score < 0.3 and (row.text or row.score == 0) for row in scored.collect())
 
 
