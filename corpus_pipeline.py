@@ -33,7 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document has, and recount ``n_chars``. Every row stays."""
     stripped = substring_dedup.strip_repeats(docs)
-    return stripped.withColumns({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
+    if "n_chars" not in docs.columns:
+        return stripped
+    return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,12 +74,14 @@ class CentroidModel(NamedTuple):
         cosines = vectors.cosines(self.centroids)
         best, doublings = cosines.argmax(axis=0), np.log2(np.maximum(np.diff(vectors.bounds), 1))
         ceilings = np.array([np.interp(doublings, np.arange(len(row)), row) for row in self.ceilings])
-        return best, cosines.max(axis=0).clip(0, 1), cosines.max(axis=0) / ceilings[best, np.arange(len(best))]
+        highest = cosines.max(axis=0).clip(0, 1)
+        return best, highest, highest / ceilings[best, np.arange(len(best))]
 
 
 def count_ngrams(texts: pa.Array) -> Vectors:
     """Counts of the n-grams of lower-cased words and the gaps between them. No letter, no entry."""
-    parts = [part for low in range(0, len(texts), _MAX_TEXTS) for part in _count(texts[low : low + _MAX_TEXTS])]
+    groups = (texts[low : low + _MAX_TEXTS] for low in range(0, len(texts), _MAX_TEXTS))
+    parts = [part for group in groups for part in _count(group)]
     sizes, features, counts = map(np.concatenate, zip(*parts))
     return Vectors(bounds_of(sizes), features, counts)
 
@@ -87,7 +89,8 @@ def count_ngrams(texts: pa.Array) -> Vectors:
 def fit(counts: Vectors, labels: np.ndarray, idf: np.ndarray, per_language: int) -> CentroidModel:
     """Cluster each language's vectors, none of them empty, and set its floor of closeness."""
     vectors, names = counts.weighted(idf), np.unique(labels)
-    clusters = [_spherical_k_means(vectors.take(np.flatnonzero(labels == name)), per_language) for name in names]
+    by_language = (vectors.take(np.flatnonzero(labels == name)) for name in names)
+    clusters = [_spherical_k_means(own, per_language) for own in by_language]
     centroids, sizes = np.concatenate(clusters), [len(cluster) for cluster in clusters]
     strongest_first = -np.sort(-(centroids**2), axis=1)
     ceilings = np.sqrt(np.cumsum(strongest_first, axis=1)[:, 2 ** np.arange(FEATURE_BITS + 1) - 1])

@@ -72,7 +72,8 @@ def _word_counts(words: Words) -> dict[str, np.ndarray]:
     np.maximum.at(top, in_order[firsts] // base, counts)
 
     starts = np.flatnonzero(rows[:-2] == rows[2:])
-    triples = _numbered(_numbered(singles[starts] * base + words.ids[starts + 1]) * base + words.ids[starts + 2])
+    pairs = _numbered(singles[starts] * base + words.ids[starts + 1])
+    triples = _numbered(pairs * base + words.ids[starts + 2])
     repeated = np.zeros(len(rows), bool)
     repeated[starts[np.bincount(triples)[triples] > 1, None] + np.arange(3)] = True
     return {

@@ -115,7 +115,8 @@ class Archive:
 
         head, _, rest = bytes(content).partition(_BLANK_LINE)
         lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
-        fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+        pairs = (line.partition(":") for line in lines)
+        fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
         if not all(name in fields for name in REQUIRED_FIELDS) or not fields["content-length"].isdecimal():
             return None
         length = int(fields["content-length"])

@@ -68,7 +68,8 @@ def _inverse_frequencies(examples: DataFrame) -> np.ndarray:
         for batch in batches:
             totals[-1] += len(batch)
             for part in by_bytes(batch["text"]):
-                totals += np.bincount(centroids.count_ngrams(batch["text"][part]).features, minlength=len(totals))
+                features = centroids.count_ngrams(batch["text"][part]).features
+                totals += np.bincount(features, minlength=len(totals))
         yield pa.record_batch({"feature": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     partial = on_all_cores(examples.select("text")).mapInArrow(count, "feature long, n long")

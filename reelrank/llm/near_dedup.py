@@ -61,10 +61,9 @@ def near_duplicates(
     confirmed = _confirmed_links(texts, candidates.join(families, "doc_id"), min_percent, shingle_words)
     classes = linking.components(confirmed.union(copies.select("doc_id", "original")))
 
-    component = F.coalesce("component_id", "doc_id")
-    return signed.join(classes, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    labelled = signed.select("doc_id", "n_shingles").join(classes, "doc_id", "left")
+    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return labelled.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 def drop_near_duplicates(
@@ -119,19 +118,21 @@ def _plausible_links(candidates: DataFrame, min_percent: int) -> DataFrame:
     return linking.spanning_links(entries.withColumns(loads).drop("size"), partial(_sketch_test, min_percent))
 
 
-def _confirmed_links(texts: DataFrame, relatives: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
+def _confirmed_links(
+    texts: DataFrame, relatives: DataFrame, min_percent: int, shingle_words: int
+) -> DataFrame:
     # Loads are multiples of a power of two, so that their sums do not depend on the order of the rows.
     slots = F.ceil(F.least(F.col("n_shingles") / SHINGLES_PER_TILE, F.lit(0.25)) * TEXTS_PER_TILE)
-    members = relatives.select(
-        "doc_id", "sketch", "centrality", F.col("component_id").alias("group"), (slots / TEXTS_PER_TILE).alias("load")
-    )
+    loaded = relatives.withColumns({"group": F.col("component_id"), "load": slots / TEXTS_PER_TILE})
+    members = loaded.select("doc_id", "sketch", "centrality", "group", "load")
     loads = members.groupBy("group").agg(F.sum("load").alias("group_load"))
     members = settle(texts.join(attach(members, loads, "group"), "doc_id"))
     return linking.spanning_links(members, partial(_set_test, min_percent, shingle_words))
 
 
 def _sketch_test(min_percent: int, rows: pa.Table) -> PairTest:
-    bitmaps, lowest = from_bytes(rows["sketch"], np.uint64), sketches.lowest_plausible_estimate(min_percent / 100)
+    bitmaps = from_bytes(rows["sketch"], np.uint64)
+    lowest = sketches.lowest_plausible_estimate(min_percent / 100)
     return lambda left, right: sketches.estimated_similarity(bitmaps[left], bitmaps[right]) >= lowest
 
 

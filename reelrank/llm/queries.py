@@ -80,9 +80,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's nearest language and whether it is too far to trust. A fifth is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     model = language_id.fit_languages(docs.where(~held_out))
-    return language_id.identify_language(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), F.col("nearest_language").alias("lang_pred"), "score", "rejected"
-    )
+    guessed = language_id.identify_language(docs.select("doc_id", "text"), model)
+    language = F.col("nearest_language").alias("lang_pred")
+    return guessed.select("doc_id", held_out.alias("held_out"), language, "score", "rejected")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def search(
 
     query_tiles = by_block(_in_tiles(queries, n_blocks, n_shards, n_shards, 1), n_blocks * n_shards)
     vector_tiles = by_block(_in_tiles(vectors, n_shards, 1, n_blocks, n_shards), n_blocks * n_shards)
-    hits = query_tiles.cogroup(vector_tiles).applyInArrow(best_in_shard, "query_id long, vec_id long, score long")
+    tiles = query_tiles.cogroup(vector_tiles)
+    hits = tiles.applyInArrow(best_in_shard, "query_id long, vec_id long, score long")
     ranked = top_k(hits, ["query_id"], k, [F.desc("score"), "vec_id"])
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -70,7 +71,7 @@ def _usable(rows: DataFrame, id_column: str) -> tuple[DataFrame, int, int]:
 
 
 def _in_tiles(rows: DataFrame, n_own: int, own_stride: int, n_other: int, other_stride: int) -> DataFrame:
-    """Hash the rows into ``n_own`` parts, and send each part to its tile with every part of the other side."""
+    """Hash the rows into ``n_own`` parts, each of which meets every part of the other side in a tile."""
     first = F.pmod(F.xxhash64("id"), n_own).cast("int") * own_stride
     tiles = F.sequence(first, first + (n_other - 1) * other_stride, F.lit(other_stride))
     return rows.withColumn("block", F.explode(tiles))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
@@ -34,6 +35,7 @@ BUFFER_BYTES = 1 << 20
 OUTPUT_BATCH_BYTES = 8 << 20
 GZIP_LEVEL = 3
 DAMAGED = "damaged"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 RECORDS = """
     path string, offset long, length long, record_type string, record_id string, refers_to string,
@@ -119,12 +121,12 @@ def payload_index(records: DataFrame) -> DataFrame:
     digest = F.when(F.col("digest_ok"), F.col("payload_digest")).alias("payload_digest")
     size = F.octet_length("payload").cast("long").alias("payload_bytes")
     index = settle(records.select("page_id", size, digest, "record_type", "refers_to", "record_id"))
-    responses = index.where(F.col("record_type") == "response")
+    responses = index.where(F.col("record_type") == "response").drop("refers_to")
     revisits = index.where(F.col("record_type") == "revisit")
-    targets = responses.select("record_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
+    targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
     pointers = revisits.select("page_id", "record_type", F.col("refers_to").alias("record_id"))
     resolved = attach(pointers, targets.dropDuplicates(["record_id"]), "record_id", "left")
-    return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved).drop("record_id")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -145,7 +147,7 @@ def _page_record(page: dict, run: uuid.UUID, date: str) -> bytes:
         return f"<{uuid.uuid5(run, str(page_id) + page['digest'].hex()).urn}>"
 
     payload, is_revisit = page["payload"], page["original"] is not None
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    head = HTTP_HEAD.format(len(payload))
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(page["page_id"]),
@@ -190,4 +192,4 @@ def _record_row(path: str, record: warc_records.Record) -> dict:
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and the name there, for a full path in Hadoop's unescaped form."""
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))

@@ -60,4 +60,6 @@ def documents(spark: SparkSession, rows: Iterable[tuple], clashing: Iterable[str
 
 def sample_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)).to_pydict().values())
+    )

@@ -30,7 +30,9 @@ def corpus(seeds: range, n_words: int) -> list[tuple[int, str, str]]:
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(1, None, "xx"), (2, "123", "yy"), (3, prose(50, seed=1), None)]
-    examples = spark.createDataFrame([*corpus(range(80), 120), *unusable], "doc_id long, text string, lang string")
+    examples = spark.createDataFrame(
+        [*corpus(range(80), 120), *unusable], "doc_id long, text string, lang string"
+    )
     return language_id.fit_languages(examples.withColumn("label", F.lit("given")))
 
 
@@ -79,4 +81,5 @@ def test_without_examples_everything_is_undetermined(spark):
 def test_held_out_accuracy_on_sample_data(spark, sample_dir):
     truth = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     held_out = queries.document_languages(spark, sample_dir).where("held_out").collect()
-    assert sum(row.lang_pred == truth[row.doc_id] and not row.rejected for row in held_out) > 0.98 * len(held_out)
+    right = [row for row in held_out if row.lang_pred == truth[row.doc_id] and not row.rejected]
+    assert len(right) > 0.98 * len(held_out)

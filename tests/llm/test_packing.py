@@ -92,5 +92,7 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_report_on_sample_data(spark, sample_dir):
     packed = queries.packed_pieces(spark, sample_dir)
     pieces = expected_pieces(sample_rows(sample_dir, "documents", "doc_id", "text"), 2048)
-    assert_same_rows(packed.drop("sequence_id", "offset"), [(*head, zlib.crc32(ids)) for *head, ids in pieces])
+    assert_same_rows(
+        packed.drop("sequence_id", "offset"), [(*head, zlib.crc32(ids)) for *head, ids in pieces]
+    )
     assert_tightly_packed(packed, 2048)

@@ -37,7 +37,8 @@ def test_each_stage_does_its_work_and_the_run_chains_them(spark, tmp_path):
     assert_same_rows(distinct.select("doc_id", "text"), clean.items())
 
     texts = dict(rows_of(stripped.select("doc_id", "text")))
-    assert [i for i in clean if texts[i] != clean[i]] == [11, 12] and passage[:50] not in texts[11] + texts[12]
+    assert [i for i in clean if texts[i] != clean[i]] == [11, 12]
+    assert passage[:50] not in texts[11] + texts[12]
     assert stripped.where(F.col("n_chars") != F.length("text")).isEmpty()
 
     drawn = rows_of(mixed.select("doc_id", "text"))

@@ -47,7 +47,9 @@ def junk(seed: int) -> str:
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from([*'aB \n\r\v#!."é\xa0。»🙂', "a b ", "a\n"])).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from([*'aB \n\r\v#!."é\xa0。»🙂', "a b ", "a\n"])).map("".join), min_size=1)
+)
 def test_counts_equal_plain_python(texts):
     counts = signals.count_signals(pa.array(texts))
     assert list(zip(*(counts[name] for name in signals.COUNTS))) == list(map(plain_counts, texts))
@@ -72,7 +74,7 @@ def test_junk_goes_and_a_single_objection_is_outvoted(spark, n_junk):
     texts = [*clean, *unpunctuated, *map(junk, range(n_junk))]
     judged = quality.judge(quality.measure(documents(spark, enumerate(texts)))).orderBy("doc_id").collect()
     assert [row.kept for row in judged] == [True] * 110 + [False] * n_junk
-    assert judged[100].votes.count(quality.BAD) == 1 and not any(row.base_failed for row in judged)
+    assert judged[100].votes.count(quality.BAD) == 1 and all(row.quality < 0.5 for row in judged[110:])
 
 
 def test_odd_rows(spark):
@@ -94,5 +96,7 @@ def test_the_report_on_sample_data(spark, sample_dir):
         counts = plain_counts(text)[:5]
         assert verdicts[doc_id][1:7] == (*counts, counts[0] < 50 or 100 * counts[4] > 50 * counts[0])
     labels = sample_rows(sample_dir, "labels", "doc_id", "quality")
-    right = [verdicts[doc_id].kept == (label and not verdicts[doc_id].base_failed) for doc_id, label in labels]
+    right = [
+        verdicts[doc_id].kept == (label and not verdicts[doc_id].base_failed) for doc_id, label in labels
+    ]
     assert np.mean(right) > 0.99

@@ -51,7 +51,9 @@ def test_odd_rows_in_any_number_of_tiles(spark, block_weights):
     unusable = [(60, None), (61, [1.0, None]), (62, [math.nan]), (63, [1.0, -math.inf]), (None, [9.0])]
     table = spark.createDataFrame([*good.items(), (0, good[0]), *unusable], "vec_id long, v array<double>")
     vectors = table.withColumns({"weights": vector_search.quantized("v"), "id": table.v, "block": table.v})
-    found = vector_search.search(vectors.withColumnRenamed("vec_id", "query_id"), vectors, 3, True, block_weights)
+    found = vector_search.search(
+        vectors.withColumnRenamed("vec_id", "query_id"), vectors, 3, True, block_weights
+    )
 
     weights = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in good.items()}
     expected = [

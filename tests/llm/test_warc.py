@@ -19,12 +19,16 @@ from tests.llm.corpora import ODD_TEXTS, prose, sample_rows
 
 def expected_index(pages: list[tuple], min_bytes: int = 0) -> list[tuple]:
     payloads = [(page_id, (html or "").encode()) for page_id, html in pages]
-    first = {data: page_id for page_id, data in sorted((p for p in payloads if p[0] is not None), reverse=True)}
+    first = {
+        data: page_id for page_id, data in sorted((p for p in payloads if p[0] is not None), reverse=True)
+    }
     rows = []
     for page_id, data in payloads:
         is_copy = page_id is not None and len(data) >= min_bytes and first[data] < page_id
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
-        rows.append((page_id, len(data), digest, *(("revisit", first[data]) if is_copy else ("response", None))))
+        rows.append(
+            (page_id, len(data), digest, *(("revisit", first[data]) if is_copy else ("response", None)))
+        )
     return rows
 
 
@@ -34,7 +38,9 @@ def member(name: object, block: bytes, level: int = 6) -> bytes:
 
 def names_in(data: bytes, split_bytes: int) -> list[str | None]:
     archive = warc_records.Archive(io.BytesIO(data), len(data))
-    splits = (archive.records(low, min(low + split_bytes, len(data))) for low in range(0, len(data), split_bytes))
+    splits = (
+        archive.records(low, min(low + split_bytes, len(data))) for low in range(0, len(data), split_bytes)
+    )
     return [record.fields.get("warc-record-id") for records in splits for record in records]
 
 
@@ -50,7 +56,8 @@ def test_every_split_gives_each_record_once_despite_false_magic(split_bytes):
 def test_a_nested_archive_longer_than_a_stored_block_stays_hidden(split_bytes):
     generator = random.Random(1)
     nested = b"".join(member("inner", generator.randbytes(4_000)) for _ in range(50))
-    assert names_in(member(0, b"") + member(1, nested, level=0) + member(2, b""), split_bytes) == ["0", "1", "2"]
+    data = member(0, b"") + member(1, nested, level=0) + member(2, b"")
+    assert names_in(data, split_bytes) == ["0", "1", "2"]
 
 
 @pytest.mark.parametrize("split_bytes", [700, 20_000, 10**6])
@@ -78,7 +85,9 @@ def test_odd_pages_make_a_round_trip(spark, tmp_path, min_bytes):
     assert_same_rows(records.drop("path"), warc.read_archives(written).drop("path"))
     index = expected_index(pages, min_bytes)
     assert_same_rows(warc.payload_index(records), index)
-    stored = [(i, b"" if row[3] == "revisit" else (html or "").encode()) for (i, html), row in zip(pages, index)]
+    stored = [
+        (i, b"" if row[3] == "revisit" else (html or "").encode()) for (i, html), row in zip(pages, index)
+    ]
     assert_same_rows(records.select("page_id", "payload"), stored)
     assert_same_rows(records.select("url").distinct(), [(None,), ("http://example.com/é%0D%0AWARC-Type: x",)])
     whole = b"".join(gzip.decompress(file.read_bytes()) for file in folder.iterdir())
