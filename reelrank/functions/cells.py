@@ -1,51 +1,51 @@
-"""Batch-wise routines that relate vectors to a small set of cell centers."""
+"""Clusters of item vectors, and a rule by which each query decides how many of them to visit.
+
+The items of one task are clustered into *cells*: the inverted file of Sivic and Zisserman (2003).
+A cell's mean and scatter tell a query how many of its items are likely to beat the query's current
+list. The query visits the most promising cells until it expects to miss few in all the others.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil, pi, sqrt
 
 import numpy as np
-import pyarrow as pa
-
-from reelrank.functions.arrays import to_lists, to_matrix, unit_rows
-
-AFFINITIES_IN_MEMORY = 4_000_000
-
-
-def best_cells(features: pa.Array, centers: np.ndarray, n: int, widen: bool) -> pa.Array:
-    """For each vector, the ``n`` cells whose centers it has the highest product with, best first.
-
-    A zero vector gets none. With ``widen``, a vector that points away from every center gets all
-    cells, since the centers then say nothing about where its few matches are.
-    """
-    vectors = unit_rows(to_matrix(features))
-    chosen = []
-    for rows, affinities in _affinities(vectors, centers):
-        if n == 1 and not widen:
-            order = affinities.argmax(axis=1)[:, None]
-        else:
-            order = np.argsort(-affinities, axis=1)
-        lengths = np.where(widen & (affinities.max(axis=1) <= 0), len(centers), min(n, len(centers)))
-        lengths *= vectors[rows].any(axis=1)
-        is_chosen = np.arange(order.shape[1]) < lengths[:, None]
-        chosen.append(to_lists(order[is_chosen].astype(np.int32), lengths))
-    return pa.concat_arrays(chosen)
-
-
-def cell_sums(batch: pa.RecordBatch, directions: np.ndarray, cosine: bool) -> pa.RecordBatch:
-    """``(cell, n, total)``: the count and sum of the batch's vectors nearest to each direction."""
-    vectors = to_matrix(batch["features"])
-    units = unit_rows(vectors)
-    nearest = np.concatenate([scores.argmax(axis=1) for _, scores in _affinities(units, directions)])
-    cells, members, counts = np.unique(nearest, return_inverse=True, return_counts=True)
-    totals = np.zeros((len(cells), vectors.shape[1]))
-    np.add.at(totals, members, units if cosine else vectors)
-    lengths = np.full(len(cells), vectors.shape[1])
-    return pa.record_batch({"cell": cells, "n": counts, "total": to_lists(totals.ravel(), lengths)})
-
-
-def _affinities(vectors: np.ndarray, centers: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    step = max(1, AFFINITIES_IN_MEMORY // len(centers))
-    for start in range(0, len(vectors), step):
-        rows = slice(start, start + step)
-        yield rows, vectors[rows] @ centers.T
+
+CLUSTERING_PASSES = 4
+AFFINITIES_IN_MEMORY = 2_000_000
+
+
+class Cells:
+    """K-means cells of all the given vectors. ``of_item`` numbers the cell of each from 0."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.means = np.random.default_rng(0).permutation(vectors)[: ceil(2 * sqrt(len(vectors)))]
+        for _ in range(CLUSTERING_PASSES):
+            nearest = _nearest(vectors, self.means)
+            _, self.of_item, self.sizes = np.unique(nearest, return_inverse=True, return_counts=True)
+            self.means = np.stack([np.bincount(self.of_item, factor) / self.sizes for factor in vectors.T], 1)
+        residuals = vectors - self.means[self.of_item]
+        squares = np.square(residuals).sum(axis=1)
+        self._scatters = np.sqrt(np.bincount(self.of_item, squares) / self.sizes)
+        self._shape = residuals.T @ residuals / (squares.sum() or 1)
+
+    def forecast(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mean and the standard deviation of each query's scores in each cell."""
+        along_query = np.sqrt(np.abs(((queries @ self._shape) * queries).sum(axis=1)))
+        return queries @ self.means.T, np.maximum(np.outer(along_query, self._scatters), 1e-100)
+
+    def expected_above(self, floors: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+        """How many items of each cell are expected to score above each query's floor."""
+        return self.sizes * _normal_below((means - floors[:, None]) / deviations)
+
+
+def _normal_below(z: np.ndarray) -> np.ndarray:
+    """The standard normal distribution function, in the approximation of Page (1977)."""
+    z = z.clip(-9, 9)
+    return (1 + np.tanh(sqrt(2 / pi) * z * (1 + 0.044715 * z * z))) / 2
+
+
+def _nearest(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
+    parts = np.array_split(vectors, ceil(len(vectors) * len(means) / AFFINITIES_IN_MEMORY))
+    half_squares = np.square(means).sum(axis=1) / 2
+    return np.concatenate([(part @ means.T - half_squares).argmax(axis=1) for part in parts])

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.functions.arrays import locate, places_in_runs, runs, to_lists, to_matrix, unit_rows
+from reelrank.functions.cells import AFFINITIES_IN_MEMORY, Cells
 from reelrank.functions.scores import SCORE_SCALE, TIE_MARGIN
 
 # The roles of the rows of a tile.
@@ -26,27 +27,37 @@ SLAB_SCORES = 250_000
 # Uncapped lists are handed on before they can hold more entries than this.
 MATCHES_IN_MEMORY = 4_000_000
 
+# A product of two lengths is raised by this factor, so that rounding cannot take it below a score.
+LENGTH_MARGIN = 1 + 1e-12
+
 
 class MatchRule(NamedTuple):
     """Keep the scores ``above`` a bound, at most ``k`` per query.
 
-    Scores are dot products, or with ``cosine`` the cosines between different ids.
+    Scores are dot products, or with ``cosine`` the cosines between different ids. With a
+    ``recall``, a query stops once it expects to have found that share of its matches.
     """
 
     above: float
     k: int | None = None
     cosine: bool = False
+    recall: float | None = None
+
+    @property
+    def floor(self) -> float:
+        """What a score has to exceed to be above the bound at nine decimals."""
+        return self.above + 0.5 / SCORE_SCALE
 
 
 class Shortlists:
     """The best matches so far of a range of queries, and what a new one has to beat."""
 
-    def __init__(self, n_queries: int, item_ids: np.ndarray, rule: MatchRule):
-        self.k = rule.k
+    def __init__(self, floors: np.ndarray, item_ids: np.ndarray, k: int | None):
+        self.k = k
         self.item_ids = item_ids
-        self.floors = np.full(n_queries, rule.above + 0.5 / SCORE_SCALE)
-        self._last_keys = np.full(n_queries, -np.inf)
-        self._last_ids = np.zeros(n_queries, np.int64)
+        self.floors = floors.copy()
+        self._last_keys = np.full(len(floors), -np.inf)
+        self._last_ids = np.zeros(len(floors), np.int64)
         self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self._n_found = 0
 
@@ -87,37 +98,89 @@ class Shortlists:
 
 
 class Items:
-    """A tile's item vectors, grouped by cell and longest first within each."""
+    """A tile's item vectors, by cell and longest first within each. Exact matching has one cell."""
 
-    def __init__(self, rows: pa.Table, cosine: bool):
-        ids, cells = np.asarray(rows["id"]), np.asarray(pc.list_flatten(rows["cells"]))
-        vectors = _vectors(rows, cosine)
+    def __init__(self, rows: pa.Table, rule: MatchRule):
+        rows = rows.sort_by("id")
+        ids, vectors = np.asarray(rows["id"]), _vectors(rows, rule.cosine)
         norms = np.linalg.norm(vectors, axis=1)
-        order = np.lexsort((ids, -norms, cells))
-        self.ids, self.cells = ids[order], cells[order]
-        self.vectors, self.norms = vectors[order], norms[order]
-
-    def span(self, cells: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the items of each cell start and stop."""
-        return np.searchsorted(self.cells, cells), np.searchsorted(self.cells, cells, side="right")
+        self.cells = Cells(vectors) if rule.recall else None
+        numbers = self.cells.of_item if self.cells else np.zeros(len(ids), int)
+        order = np.lexsort((-norms, numbers))
+        self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
+        self.cell_bounds = np.append(0, np.cumsum(np.bincount(numbers)))
+
+
+class Search:
+    """Matches a range of queries, given the sorted positions of the pairs that are ``barred``."""
+
+    def __init__(self, query_rows: pa.Table, items: Items, barred: tuple[np.ndarray, ...], rule: MatchRule):
+        self.items, self.rule = items, rule
+        self.vectors = _vectors(query_rows, rule.cosine)
+        self.reach = np.linalg.norm(self.vectors, axis=1) * LENGTH_MARGIN
+        self.barred_queries, self.barred_items = barred
+        self.shortlists = Shortlists(np.asarray(query_rows["floor"]), items.ids, rule.k)
+
+    def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query positions, item ids and scores, in the order of the lists."""
+        if self.items.cells:
+            self._visit_promising(self.items.cells)
+        else:
+            self._visit(np.arange(len(self.vectors)), cell=0)
+        queries, matched, _ = self.shortlists.ranked()
+        scores = pair_products(self.vectors, queries, self.items.vectors, matched)
+        return queries, self.items.ids[matched], scores
+
+    def _visit_promising(self, cells: Cells) -> None:
+        """In turns of growing size, each query that still expects to miss too many visits more cells."""
+        means, deviations = cells.forecast(self.vectors)
+        queries, n_next = np.arange(len(self.vectors)), 2
+        while len(queries):
+            floors = self.shortlists.floors[queries]
+            expected = cells.expected_above(floors, means[queries], deviations[queries])
+            n_found = np.bincount(self.shortlists.ranked()[0], minlength=len(self.vectors))[queries]
+            goes_on = expected.sum(axis=1) > (1 - self.rule.recall) * np.maximum(n_found, 1)
+            queries, expected = queries[goes_on], expected[goes_on]
+            cutoffs = np.sort(expected, axis=1)[:, -n_next:][:, :1]
+            is_chosen = (expected >= cutoffs) & (expected > 0)
+            for cell in np.flatnonzero(is_chosen.any(axis=0)):
+                self._visit(queries[is_chosen[:, cell]], cell)
+                means[queries[is_chosen[:, cell]], cell] = -np.inf
+            n_next += n_next // 2
+
+    def _visit(self, queries: np.ndarray, cell: int) -> None:
+        cell_start, cell_stop = self.items.cell_bounds[cell : cell + 2]
+        for start in range(cell_start, cell_stop, SLAB_ITEMS):
+            # No product exceeds the product of the lengths, and the items only get shorter.
+            queries = queries[self.reach[queries] * self.items.norms[start] > self.shortlists.floors[queries]]
+            if not len(queries):
+                break
+            stop = min(start + SLAB_ITEMS, cell_stop)
+            scores = self.vectors[queries] @ self.items.vectors[start:stop].T
+            in_slab = slice(*np.searchsorted(self.barred_items, [start, stop]))
+            if in_slab.start < in_slab.stop:
+                rows, is_active = locate(queries, self.barred_queries[in_slab])
+                scores[rows[is_active], self.barred_items[in_slab][is_active] - start] = -np.inf
+            self.shortlists.offer(queries, start, scores)
 
 
 def match_tile(tile: pa.Table, rule: MatchRule, page_size: int) -> Iterator[pa.RecordBatch]:
-    """Yield ``(id, first_rank, recs)``: pages of each query's matches among the items in its ``cells``."""
+    """Yield ``(id, first_rank, recs)``: pages of each query's matches above its own ``floor``."""
     item_rows, query_rows, excluded = (
         tile.filter(pc.equal(tile["role"], role)) for role in (ITEM, QUERY, EXCLUDED)
     )
     if not item_rows.num_rows or not query_rows.num_rows:
         return
-    items = Items(item_rows, rule.cosine)
+    items = Items(item_rows, rule)
     query_rows = query_rows.sort_by("id").combine_chunks()
     query_ids = np.asarray(query_rows["id"])
     barred_queries, barred_items = _barred_pairs(query_ids, items.ids, excluded, rule.cosine)
 
-    for start, length in _query_ranges(query_rows, items, rule):
+    length = _queries_at_once(items, rule)
+    for start in range(0, len(query_ids), length):
         in_range = (barred_queries >= start) & (barred_queries < start + length)
         barred = barred_queries[in_range] - start, barred_items[in_range]
-        queries, item_ids, scores = _match(query_rows.slice(start, length), items, barred, rule)
+        queries, item_ids, scores = Search(query_rows.slice(start, length), items, barred, rule).matches()
         yield _pages(query_ids[start + queries], item_ids, scores, page_size)
 
 
@@ -132,35 +195,7 @@ def _pages(owners: np.ndarray, item_ids: np.ndarray, scores: np.ndarray, page_si
     })
 
 
-def _match(
-    query_rows: pa.Table, items: Items, barred: tuple[np.ndarray, np.ndarray], rule: MatchRule
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vectors = _vectors(query_rows, rule.cosine)
-    reach = np.linalg.norm(vectors, axis=1) * (1 + 1e-12)
-    barred_queries, barred_items = barred
-    shortlists = Shortlists(len(vectors), items.ids, rule)
-    visitors, cells = _visits(query_rows)
-    order = np.argsort(cells, kind="stable")
-    for first, count in zip(*runs(cells[order])):
-        queries = visitors[order[first : first + count]]
-        cell_start, cell_stop = items.span(cells[order[first]])
-        for start in range(cell_start, cell_stop, SLAB_ITEMS):
-            # No product exceeds the product of the lengths, and the items only get shorter.
-            queries = queries[reach[queries] * items.norms[start] > shortlists.floors[queries]]
-            if not len(queries):
-                break
-            stop = min(start + SLAB_ITEMS, cell_stop)
-            scores = vectors[queries] @ items.vectors[start:stop].T
-            in_slab = slice(*np.searchsorted(barred_items, [start, stop]))
-            if in_slab.start < in_slab.stop:
-                rows, is_active = locate(queries, barred_queries[in_slab])
-                scores[rows[is_active], barred_items[in_slab][is_active] - start] = -np.inf
-            shortlists.offer(queries, start, scores)
-    queries, matched, _ = shortlists.ranked()
-    return queries, items.ids[matched], _pair_products(vectors, queries, items.vectors, matched)
-
-
-def _pair_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def pair_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Score the matches again one by one.
 
     The last bit of a matrix product depends on where a vector stands in it. These scores are the
@@ -178,22 +213,12 @@ def _vectors(rows: pa.Table, cosine: bool) -> np.ndarray:
     return unit_rows(vectors) if cosine else vectors
 
 
-def _visits(query_rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """One ``(query position, cell)`` pair for each cell that a query asks for."""
-    n_cells = np.asarray(pc.list_value_length(query_rows["cells"]))
-    visitors = np.repeat(np.arange(len(n_cells)), n_cells)
-    return visitors, np.asarray(pc.list_flatten(query_rows["cells"]))
-
-
-def _query_ranges(query_rows: pa.Table, items: Items, rule: MatchRule) -> Iterator[tuple[int, int]]:
-    """Divide the queries into ranges whose slabs, and whose matches at worst, stay within bounds."""
-    visitors, cells = _visits(query_rows)
-    starts, stops = items.span(cells)
-    widest_slab = min((stops - starts).max(), SLAB_ITEMS)
-    shares = np.full(query_rows.num_rows, widest_slab / SLAB_SCORES)
-    n_compared = np.bincount(visitors, stops - starts, minlength=len(shares))
-    n_kept = n_compared if rule.k is None else np.minimum(n_compared, rule.k)
-    return zip(*runs(np.floor(np.cumsum(np.maximum(shares, n_kept / MATCHES_IN_MEMORY)))))
+def _queries_at_once(items: Items, rule: MatchRule) -> int:
+    """So many that their slabs, their forecasts and, at worst, their matches stay within bounds."""
+    sizes = np.diff(items.cell_bounds)
+    by_slab = SLAB_SCORES // min(sizes.max(), SLAB_ITEMS)
+    by_forecast = AFFINITIES_IN_MEMORY // len(sizes)
+    return max(1, min(by_slab, by_forecast, MATCHES_IN_MEMORY // (rule.k or sizes.sum())))
 
 
 def _barred_pairs(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.products import MatchRule
 from reelrank.functions.scores import dot
 from reelrank.operators.joins import attach
-from reelrank.operators.matching import match_vectors
+from reelrank.operators.matching import match_among, match_vectors
 
 USER_LIST_LENGTH = 20
 
@@ -28,7 +28,7 @@ class FactorModel:
 
 def as_vectors(table: DataFrame, id_column: str) -> DataFrame:
     """A vector table in the ``(id, features)`` form that matching works on."""
-    return table.select(F.col(id_column).alias("id"), "features")
+    return table.select(F.col(id_column).cast("bigint").alias("id"), "features")
 
 
 def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
@@ -55,6 +55,4 @@ def movie_lists(
     movie_vectors: DataFrame, threshold: float = SIMILARITY_THRESHOLD, k: int | None = None
 ) -> DataFrame:
     """Stored lists by ``src_mid`` of the other movies whose cosine is above the threshold."""
-    vectors = as_vectors(movie_vectors, "mid")
-    matches = match_vectors(vectors, vectors, MatchRule(threshold, k, cosine=True))
-    return matches.withColumnRenamed("id", "src_mid")
+    return match_among(as_vectors(movie_vectors, "mid"), threshold, k).withColumnRenamed("id", "src_mid")

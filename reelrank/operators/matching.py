@@ -1,11 +1,8 @@
-"""Matching two tables of vectors as a block matrix product.
+"""Matching tables of vectors as a block matrix product.
 
-Both tables are cut into blocks of bounded size, and each pair of blocks, a *tile*, is multiplied
-in one task. Spark shuffles vectors and never pairs: a pair becomes a row only if it is a match.
-
-Items may be divided into *cells*, with each query naming the cells it is to be compared with. A
-query then travels only to the blocks that hold those cells. Small cells share a block, and a hot
-cell is spread over several.
+The items are cut into blocks of bounded size, and a block with some of the queries that visit it,
+a *tile*, is multiplied in one task. Spark shuffles vectors and never pairs: a pair becomes a row
+only if it is a match. A query visits only the blocks that can change its result.
 """
 
 from __future__ import annotations
@@ -15,15 +12,18 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.functions.products import EXCLUDED, ITEM, QUERY, MatchRule, match_tile
-from reelrank.functions.scores import hash_slot, pick
+from reelrank.functions.arrays import to_matrix
+from reelrank.functions.products import EXCLUDED, ITEM, LENGTH_MARGIN, QUERY, MatchRule, match_tile
+from reelrank.functions.scores import TIE_MARGIN, dot, hash_slot, pick
 from reelrank.operators import lists
-from reelrank.operators.ranking import top_k
-from reelrank.session import by_block, cores
+from reelrank.operators.joins import attach
+from reelrank.operators.ranking import number_rows, top_k
+from reelrank.session import by_block, concurrently, cores
+from reelrank.sources.scratch import materialize
 
 # A tile of this size holds 63 MB of 60-factor vectors and some 20 seconds of arithmetic.
 BLOCK_ROWS = 65_536
@@ -32,116 +32,104 @@ BLOCK_ROWS = 65_536
 MIN_TILE_QUERIES = 256
 
 
-class TileGrid:
-    """Maps vectors to tiles, from the number of items and of visiting queries per cell."""
-
-    def __init__(self, n_items: np.ndarray, n_visits: np.ndarray, n_queries: int, n_cores: int):
-        total = int(n_items.sum())
-        self.n_blocks = max(1, ceil(total / BLOCK_ROWS))
-        self._block_rows = max(1, ceil(total / self.n_blocks))
-        self._cell_sizes = np.maximum(n_items, 1)
-        self._cell_starts = np.minimum(np.cumsum(n_items) - n_items, max(total - 1, 0))
-        self._first_blocks = self._cell_starts // self._block_rows
-        self._last_blocks = (self._cell_starts + self._cell_sizes - 1) // self._block_rows
-
-        changes = np.zeros(self.n_blocks + 1, dtype=np.int64)
-        np.add.at(changes, self._first_blocks, n_visits)
-        np.subtract.at(changes, self._last_blocks + 1, n_visits)
-        loads = np.minimum(np.cumsum(changes[:-1]), n_queries)
-        tile_queries = min(BLOCK_ROWS, max(MIN_TILE_QUERIES, ceil(loads.sum() / n_cores)))
-        self._tiles_per_block = np.maximum(1, -(-loads // tile_queries))
-        self.n_tiles = int(self._tiles_per_block.sum())
-
-    def block_of_item(self, item_id: str, cell: Column) -> Column:
-        place = pick(self._cell_starts, cell) + hash_slot(pick(self._cell_sizes, cell), item_id)
-        return F.floor(place / self._block_rows)
-
-    def blocks_of_cells(self, cells: str) -> Column:
-        def blocks(cell: Column) -> Column:
-            return F.sequence(pick(self._first_blocks, cell), pick(self._last_blocks, cell))
-
-        if self.n_blocks == 1:
-            return F.array_repeat(F.lit(0), F.least(F.size(cells), F.lit(1)))
-        return F.array_distinct(F.flatten(F.transform(cells, blocks)))
-
-    def tiles_of_block(self, block: Column) -> Column:
-        first = self._first_tile(block)
-        return F.sequence(first, first + pick(self._tiles_per_block, block) - 1)
-
-    def tile_of_query(self, query_id: str, block: Column) -> Column:
-        return self._first_tile(block) + hash_slot(pick(self._tiles_per_block, block), query_id)
-
-    def _first_tile(self, block: Column) -> Column:
-        return pick(np.cumsum(self._tiles_per_block) - self._tiles_per_block, block)
-
-
 def match_vectors(
     queries: DataFrame, items: DataFrame, rule: MatchRule, excluded: DataFrame | None = None
 ) -> DataFrame:
-    """Stored lists ``(id, first_rank, recs)`` of each query's matches among all items.
+    """Stored lists ``(id, first_rank, recs)`` of each query's highest dot products with the items.
 
     Both tables hold ``(id, features)``. The distinct ``(id, item_id)`` pairs in ``excluded`` are
     ruled out before the lists are cut; each travels to the one tile that computes its score.
+
+    Blocks go from the longest vectors to the shortest. All queries visit the first. No product
+    exceeds that of the lengths, so the ``k``-th score found there rules out the later blocks.
     """
-    one_cell = F.array(F.lit(0))
-    return _match(
-        queries.withColumn("cells", one_cell), items.withColumn("cells", one_cell), rule, excluded
-    )
+    n_queries, n_items = concurrently(items.sparkSession, queries.count, items.count)
+    everyone = queries.withColumn("block", F.lit(0))
+    if n_items <= BLOCK_ROWS:
+        barred = None if excluded is None else excluded.withColumn("block", F.lit(0))
+        return _multiply(everyone, items.withColumn("block", F.lit(0)), [n_queries], rule, barred)
 
+    measured = items.withColumn("length", F.sqrt(dot("features", "features")))
+    numbered = number_rows(measured, [F.desc("length"), "id"], "row_no")
+    blocks = numbered.withColumn("block", F.floor((F.col("row_no") - 1) / BLOCK_ROWS))
+    places = blocks.select(F.col("id").alias("item_id"), "block")
+    barred = None if excluded is None else materialize(attach(excluded, places, "item_id"))
 
-def match_within_cells(queries: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
-    """As ``match_vectors``, but only where the item's one entry in ``cells`` is among the query's."""
-    return _match(queries, items.where(F.size("cells") > 0), rule, None)
+    first = lists.unpack(materialize(_multiply(everyone, blocks, [n_queries], rule, barred)))
+    visits = _further_visits(queries, first, blocks, rule)
+    counts = dict(visits.groupBy("block").count().collect())
+    loads = [counts.get(block, 0) for block in range(max(counts, default=0) + 1)]
+    return _merged(first.union(lists.unpack(_multiply(visits, blocks, loads, rule, barred))), rule.k)
 
 
-def _match(
-    queries: DataFrame, items: DataFrame, rule: MatchRule, excluded: DataFrame | None
+def match_among(vectors: DataFrame, threshold: float, k: int | None = None) -> DataFrame:
+    """Stored lists of each vector's others with a cosine above the threshold.
+
+    Of two different blocks only one visits the other, and their matches are mirrored.
+    """
+    n_vectors = vectors.count()
+    n_blocks = max(1, ceil(n_vectors / BLOCK_ROWS))
+    blocks = vectors.withColumn("block", hash_slot(n_blocks, "id"))
+    if n_blocks == 1:
+        return _multiply(blocks, blocks, [n_vectors], MatchRule(threshold, k, cosine=True))
+
+    visits = blocks.withColumn("block", F.explode(F.sequence("block", F.lit(n_blocks - 1))))
+    loads = [ceil(n_vectors * (block + 1) / n_blocks) for block in range(n_blocks)]
+    found = lists.unpack(_multiply(visits, blocks, loads, MatchRule(threshold, cosine=True)))
+    both = F.array(F.struct("id", "mid"), F.struct(F.col("mid").alias("id"), F.col("id").alias("mid")))
+    n_directions = F.when(hash_slot(n_blocks, "id") == hash_slot(n_blocks, "mid"), 1).otherwise(2)
+    return _merged(found.select(F.inline(F.slice(both, 1, n_directions)), "score"), k)
+
+
+def _further_visits(queries: DataFrame, first: DataFrame, blocks: DataFrame, rule: MatchRule) -> DataFrame:
+    """``(id, features, floor, block)`` for the later blocks that could hold a score above the floor."""
+    longest = np.array([length for _, length in sorted(blocks.groupBy("block").max("length").collect())])
+
+    @F.arrow_udf("bigint")
+    def n_within_reach(features: pa.Array, floors: pa.Array) -> pa.Array:
+        reach = np.linalg.norm(to_matrix(features), axis=1) * LENGTH_MARGIN
+        needed = np.asarray(floors) / np.maximum(reach, 1e-200)
+        return pa.array(np.searchsorted(-longest, -needed))
+
+    still_a_tie = F.col("score") - F.abs("score") * (LENGTH_MARGIN - 1) - TIE_MARGIN
+    lasts = first.where(F.col("rank") == F.lit(rule.k)).select("id", still_a_tie.alias("floor"))
+    floors = queries.join(lasts, "id", "left").withColumn("floor", F.greatest("floor", F.lit(rule.floor)))
+    reaching = floors.withColumn("last_block", n_within_reach("features", "floor") - 1)
+    going_on = materialize(reaching.where(F.col("last_block") > 0))
+    return going_on.withColumn("block", F.explode(F.sequence(F.lit(1), "last_block")))
+
+
+def _multiply(
+    visits: DataFrame, items: DataFrame, loads: list[int], rule: MatchRule, barred: DataFrame | None = None
 ) -> DataFrame:
+    """A stored list per visit. All tables name a ``block``, and ``loads`` counts the visits to each."""
     if rule.k is not None and rule.k < 1:
         raise ValueError("k must be at least 1")
-    grid = _plan_grid(queries, items)
-    vector = ["id", F.col("features").cast("array<double>").alias("features"), "cells"]
-    block = F.col("block")
-    item_rows = items.withColumn("block", grid.block_of_item("id", F.col("cells")[0])).select(
-        F.explode(grid.tiles_of_block(block)).alias("tile"), F.lit(ITEM).alias("role"), *vector
-    )
-    query_rows = queries.withColumn("block", F.explode(grid.blocks_of_cells("cells"))).select(
-        grid.tile_of_query("id", block).alias("tile"), F.lit(QUERY).alias("role"), *vector
-    )
-    rows = item_rows.union(query_rows).withColumn("item_id", F.lit(None).cast("bigint"))
-    if excluded is not None:
-        placed = excluded.withColumn("block", grid.block_of_item("item_id", F.lit(0)))
-        # Empty arrays and not nulls: long runs of null arrays are very slow to convert to Arrow.
-        barred = {"role": F.lit(EXCLUDED), "features": F.array(), "cells": F.array()}
-        placed = placed.withColumns({"tile": grid.tile_of_query("id", block), **barred})
-        rows = rows.union(placed.select(*rows.columns))
+    tile_queries = min(BLOCK_ROWS, max(MIN_TILE_QUERIES, ceil(sum(loads) / cores(items.sparkSession))))
+    tiles_per_block = np.array([ceil(load / tile_queries) for load in loads])
+    first_tile = pick(np.cumsum(tiles_per_block) - tiles_per_block, F.col("block"))
+    n_tiles = pick(tiles_per_block, F.col("block"))
 
+    def in_tiles(rows: DataFrame, role: int) -> DataFrame:
+        own, every = first_tile + hash_slot(n_tiles, "id"), F.sequence(first_tile, first_tile + n_tiles - 1)
+        # Empty arrays and not nulls: long runs of null arrays are very slow to convert to Arrow.
+        defaults = {"features": F.array(), "floor": F.lit(rule.floor), "item_id": F.lit(0).cast("bigint")}
+        rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+        placed = rows.where(n_tiles > 0).withColumn("tile", F.explode(every) if role == ITEM else own)
+        tile, features = F.col("tile").cast("int"), F.col("features").cast("array<double>")
+        return placed.select(tile, F.lit(role).alias("role"), "id", features, "floor", "item_id")
+
+    rows = in_tiles(items, ITEM).union(in_tiles(visits, QUERY))
+    if barred is not None:
+        rows = rows.union(in_tiles(barred, EXCLUDED))
     page_size = lists.PAGE_SIZE
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from match_tile(pa.Table.from_batches(list(batches)), rule, page_size)
 
-    tiles = by_block(rows.withColumn("tile", F.col("tile").cast("int")), grid.n_tiles, "tile")
-    per_block = tiles.applyInArrow(multiply, f"id bigint, first_rank int, recs {schemas.RECS}")
-    if grid.n_blocks == 1:
-        return per_block
-    return lists.pack(top_k(lists.unpack(per_block).drop("rank"), ["id"], rule.k), "id")
-
-
-def _plan_grid(queries: DataFrame, items: DataFrame) -> TileGrid:
-    """Count both sides in one pass. What is collected is one row per cell."""
-    sides = items.select("cells", F.lit(True).alias("is_item")).union(
-        queries.select("cells", F.lit(False))
-    )
-    is_item = F.col("is_item")
-    per_cell = (
-        sides.select("is_item", F.posexplode("cells").alias("position", "cell"))
-        .groupBy("cell")
-        .agg(F.count_if(is_item), F.count_if(~is_item), F.count_if(~is_item & (F.col("position") == 0)))
-        .collect()
-    )
-    counts = np.zeros((max((row.cell for row in per_cell), default=0) + 1, 3), dtype=np.int64)
-    for cell, *cell_counts in per_cell:
-        counts[cell] = cell_counts
-    n_items, n_visits, n_first_visits = counts.T
-    return TileGrid(n_items, n_visits, int(n_first_visits.sum()), cores(items.sparkSession))
+    tiles = by_block(rows, max(int(tiles_per_block.sum()), 1), "tile")
+    return tiles.applyInArrow(multiply, f"id bigint, first_rank int, recs {schemas.RECS}")
+
+
+def _merged(matches: DataFrame, k: int | None) -> DataFrame:
+    return lists.pack(top_k(matches.select("id", "mid", "score"), ["id"], k), "id")

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.functions import products
+from reelrank.functions import hyperplanes, products
+from reelrank.functions.arrays import unit_rows
 from reelrank.functions.products import EXCLUDED, ITEM, QUERY, MatchRule
 from reelrank.operators import approximate, factors, lists, matching
 from reelrank.operators.factors import FactorModel
@@ -26,6 +27,31 @@ def share_found(found: dict, exact: dict, above: float = 0.0) -> float:
     return np.mean([pair in found for pair, score in exact.items() if score > above])
 
 
+def tile_of(queries: np.ndarray, items: np.ndarray, barred=()) -> pa.Table:
+    rows = [
+        *((ITEM, i, vector, 0) for i, vector in enumerate(items)),
+        *((QUERY, q, vector, 0) for q, vector in enumerate(queries)),
+        *((EXCLUDED, q, None, i) for q, i in barred),
+    ]
+    names = "role", "id", "features", "item_id"
+    return pa.Table.from_pylist([dict(zip(names, row), floor=MatchRule(0.0).floor) for row in rows])
+
+
+@pytest.fixture
+def block_loads(monkeypatch) -> list[list[int]]:
+    """The visits to each block of 50 items, for every multiplication that is planned."""
+    planned, multiply = [], matching._multiply
+
+    def recorded(visits, items, loads, *more):
+        planned.append(loads)
+        assert visits.count() == pytest.approx(sum(loads), rel=0.1)
+        return multiply(visits, items, loads, *more)
+
+    monkeypatch.setattr(matching, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(matching, "_multiply", recorded)
+    return planned
+
+
 @pytest.mark.parametrize("k", [1, 3, 20, None])
 @pytest.mark.parametrize("seed", range(8))
 def test_a_tile_equals_brute_force_despite_ties_and_exclusions(monkeypatch, seed, k):
@@ -34,21 +60,12 @@ def test_a_tile_equals_brute_force_despite_ties_and_exclusions(monkeypatch, seed
     generator = np.random.default_rng(seed)
     queries = generator.integers(-2, 3, (25, 3)) * 10.0 ** (seed * 2 - 4)
     items = generator.integers(-2, 3, (120, 3)) * generator.choice([1.0, 8.0], (120, 1))
-    cells = generator.integers(0, 3, len(items)).tolist()
-    visited = [generator.permutation(4)[:2].tolist() for _ in queries]
     barred = set(map(tuple, generator.integers(0, (30, 130), (400, 2)).tolist()))
-    tile = pa.Table.from_pylist([
-        dict(zip(["role", "id", "features", "cells", "item_id"], row))
-        for row in [
-            *((ITEM, i, vector, [cells[i]], None) for i, vector in enumerate(items)),
-            *((QUERY, q, vector, visited[q], None) for q, vector in enumerate(queries)),
-            *((EXCLUDED, q, None, None, i) for q, i in barred),
-        ]
-    ])
+    tile = tile_of(queries, items, barred)
 
     expected = {}
     for q, row in enumerate(np.round(queries @ items.T, 9)):
-        allowed = [i for i in np.flatnonzero(row > 0) if cells[i] in visited[q] and (q, i) not in barred]
+        allowed = [i for i in np.flatnonzero(row > 0) if (q, i) not in barred]
         expected[q] = [i for _, i in sorted(zip(-row[allowed], allowed))][:k]
     found = pa.Table.from_batches(products.match_tile(tile, MatchRule(0.0, k), len(items))).to_pylist()
     assert {row["id"]: [rec["mid"] for rec in row["recs"]] for row in found} == {
@@ -63,11 +80,27 @@ def test_cosine_ignores_length_and_its_threshold_is_strict(spark):
     assert_same_rows(edges, [(0, 1, half, 1), (1, 0, half, 1), (1, 2, half, 2), (2, 1, half, 1)])
 
 
-def test_a_hot_cell_is_spread_over_blocks_and_small_cells_share_one(monkeypatch):
-    monkeypatch.setattr(matching, "BLOCK_ROWS", 100)
-    sizes = np.array([300] + [10] * 60)
-    grid = matching.TileGrid(sizes, n_visits=sizes, n_queries=900, n_cores=8)
-    assert (grid.n_blocks, grid.n_tiles) == (9, 3 * 3 + 6)
+def test_users_skip_the_blocks_of_short_vectors(spark, block_loads):
+    generator = np.random.default_rng(3)
+    users, movies = generator.normal(size=(200, 4)), generator.normal(size=(1_000, 4))
+    movies *= generator.lognormal(0, 0.6, (1_000, 1))
+    scores = users @ movies.T
+    best = np.argsort(-scores, axis=1)[:, :5].tolist()
+    expected = [
+        (uid, mid, scores[uid, mid], i + 1) for uid, mids in enumerate(best) for i, mid in enumerate(mids)
+    ]
+
+    model = FactorModel(table_of(spark, "uid", users), table_of(spark, "mid", movies))
+    assert_same_rows(lists.unpack(factors.user_lists(model, k=5)), expected)
+    assert sum(map(sum, block_loads)) < 0.3 * 200 * 20
+
+
+def test_two_blocks_are_multiplied_once_for_both_directions(spark, block_loads):
+    units = unit_rows(np.random.default_rng(4).normal(size=(600, 12)))
+    cosines = units @ units.T
+    expected = [(a, b, cosines[a, b]) for a, b in np.argwhere(cosines > 0.6).tolist() if a != b]
+    assert_same_rows(lists.unpack(factors.movie_lists(table_of(spark, "mid", units))).drop("rank"), expected)
+    assert sum(map(sum, block_loads)) < 0.55 * 600 * 12
 
 
 def test_approximate_jobs_reach_their_recall_on_sample_data(spark, sample_dir):
@@ -84,7 +117,7 @@ def test_approximate_jobs_reach_their_recall_on_sample_data(spark, sample_dir):
 
 
 def test_similar_pairs_are_found_without_clusters_and_in_any_layout(spark, monkeypatch):
-    monkeypatch.setattr(matching, "BLOCK_ROWS", 900)
+    monkeypatch.setattr(approximate, "TASK_ROWS", 90)
     vectors = np.random.default_rng(1).normal(size=(2_500, 16))
     vectors[:150], vectors[150:153] = vectors[0], 0
     units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
@@ -98,7 +131,9 @@ def test_similar_pairs_are_found_without_clusters_and_in_any_layout(spark, monke
     assert scores_by_pair(approximate.approximate_similar_pairs(table.repartition(3))).keys() == found.keys()
 
 
-def test_users_who_like_almost_nothing_still_get_their_movies(spark):
+@pytest.mark.parametrize("block_rows", [250, matching.BLOCK_ROWS])
+def test_users_who_like_almost_nothing_still_get_their_movies(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(matching, "BLOCK_ROWS", block_rows)
     generator = np.random.default_rng(2)
     movies, users = generator.normal(size=(600, 8)), generator.normal(size=(1_500, 8))
     movies[:, 0] += 2.5
@@ -114,9 +149,36 @@ def test_users_who_like_almost_nothing_still_get_their_movies(spark):
     assert {uid for uid, _ in found} == set(np.flatnonzero(scores.max(axis=1) > 0))
 
 
-def test_calibration_needs_enough_queries_and_is_not_fooled_by_copies():
-    found_at = np.tile([90, 6, 3, 1], (1_000, 1))
-    assert approximate.probes_needed(found_at, recall=0.9, sampled_share=0.01) == 2
-    assert approximate.probes_needed(found_at[:10], recall=0.9, sampled_share=0.01) is None
-    found_at[:100, 0] = 10**6
-    assert approximate.probes_needed(found_at, recall=0.9, sampled_share=0.01) == 2
+def test_a_sparse_catalog_meets_the_recall_on_a_small_share_of_its_pairs():
+    generator, n = np.random.default_rng(5), 12_000
+    units = unit_rows(generator.normal(size=(n, 60)))
+    # Fifty movies get a partner that is barely similar enough. All others have none.
+    aside = units[50:100] - units[:50] * (units[:50] * units[50:100]).sum(axis=1, keepdims=True)
+    units[50:100] = 0.61 * units[:50] + (1 - 0.61**2) ** 0.5 * unit_rows(aside)
+    tables = hyperplanes.HashTables.sized(n, approximate.BUCKET_ROWS, 0.6, approximate.PAIR_RECALL, seed=2)
+    everyone = np.ones(n, bool)
+
+    found = hyperplanes.similar_rows(units, everyone, everyone, tables, 0.6)
+    assert sum(np.sum((right == left + 50) & (left < 50)) for left, right, _ in found) >= 45
+    met = hyperplanes.meetings(tables.codes(units), everyone, everyone)
+    assert sum(len(left) * len(right) for _, left, right in met) < 0.3 * n**2
+    huge = hyperplanes.HashTables.sized(10**8, approximate.BUCKET_ROWS, 0.6, approximate.PAIR_RECALL, seed=2)
+    assert huge.n_tables / 2**huge.n_bits < 0.005
+
+
+def test_each_user_stops_after_a_few_cells(monkeypatch):
+    generator, n_scored, offer = np.random.default_rng(6), [], products.Shortlists.offer
+    tastes = generator.normal(size=(40, 60))
+    users, movies = (tastes[np.arange(n) % 40] + 0.5 * generator.normal(size=(n, 60)) for n in (300, 4_001))
+
+    def counted(shortlists, queries, first_item, scores):
+        n_scored.append(scores.size)
+        offer(shortlists, queries, first_item, scores)
+
+    monkeypatch.setattr(products.Shortlists, "offer", counted)
+    pages = products.match_tile(
+        tile_of(users, movies), MatchRule(0.0, 20, recall=approximate.LIST_RECALL), 20
+    )
+    found = {(row["id"], rec["mid"]) for page in pages for row in page.to_pylist() for rec in row["recs"]}
+    exact = {(uid, mid) for uid, mids in enumerate(np.argsort(-users @ movies.T)[:, :20]) for mid in mids}
+    assert len(found & exact) >= 0.9 * len(exact) and sum(n_scored) < 0.1 * len(users) * len(movies)
