@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs import Job, all_jobs
 from reelrank.session import build_session
+from reelrank.sources.formats import DataFormat
 from reelrank.sources.lines import read_log_files, read_log_topic
 from reelrank.sources.scratch import discard_scratch
 from reelrank.sources.store import Store
@@ -19,6 +20,9 @@ from reelrank.streaming.runner import StreamSettings
 # Job parameters with these annotations become options of the same name.
 _OPTION_TYPES = {"int": int, "float": float, "str": str, "int | None": int}
 
+# Job parameters that take a stream of lines, and the option that reads it from files.
+_LINE_STREAMS = {"log": "--log-files", "messages": "--message-files"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, show the start of its result and remove its scratch tables."""
@@ -38,10 +42,13 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     keywords: dict[str, Any] = {name: getattr(args, name) for name in _options(args.job)}
     if "settings" in parameters:
         keywords["settings"] = StreamSettings(args.follow, args.trigger_seconds, args.files_per_batch)
-    if "log" in parameters and args.log_files:
-        keywords["log"] = read_log_files(spark, args.log_files, args.files_per_batch)
-    if "log" in parameters and args.kafka:
-        keywords["log"] = read_log_topic(spark, dict(args.kafka))
+    for name in _LINE_STREAMS.keys() & parameters.keys():
+        if args.line_files:
+            keywords[name] = read_log_files(spark, args.line_files, args.files_per_batch)
+        if args.kafka:
+            keywords[name] = read_log_topic(spark, dict(args.kafka))
+    if "data_format" in parameters:
+        keywords["data_format"] = DataFormat(args.format, dict(args.option))
     if "out_dir" in parameters:
         return args.job(spark, args.data, args.out, **keywords)
     result = args.job(spark, args.data, **keywords)
@@ -79,10 +86,13 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--follow", action="store_true", help="keep running and wait for new input")
         add("--trigger-seconds", type=float, default=pause, help=f"with --follow (default: {pause})")
         add("--files-per-batch", type=int, help="most input files in one micro-batch")
-    if "log" in parameters:
-        source = command.add_mutually_exclusive_group()
-        source.add_argument("--log-files", metavar="FOLDER", help="read the log from text files")
-        source.add_argument("--kafka", help="read the log from Kafka, with this option", **pairs)
+    for name in _LINE_STREAMS.keys() & parameters.keys():
+        either = command.add_mutually_exclusive_group().add_argument
+        either(_LINE_STREAMS[name], dest="line_files", metavar="FOLDER", help=f"read the {name} from files")
+        either("--kafka", help=f"read the {name} from Kafka, with this option", **pairs)
+    if "data_format" in parameters:
+        add("--format", default="parquet", help="file format or connector to write (default: parquet)")
+        add("--option", help="option of that format; {table} stands for a table's name", **pairs)
 
 
 def _options(job: Job) -> dict[str, type]:

@@ -1,8 +1,8 @@
 """Popularity and quality charts.
 
 Ratings are first reduced to *tallies* ``(n_ratings, n_scored, score_sum)``. Tallies add up, so a
-hot movie is combined before the shuffle, one scan serves several charts, and a stream can add and
-retract ratings.
+hot movie is combined before the shuffle and one scan serves several charts. A stream that also
+takes ratings back keeps counts per score instead, because a sum of doubles cannot be undone.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import is_epoch_seconds, release_date, yearmonth
-from reelrank.functions.scores import finite_or_null
+from reelrank.functions.scores import finite_or_null, is_finite
 from reelrank.operators.joins import attach
 from reelrank.operators.ranking import first_n, top_k
 
@@ -21,6 +21,7 @@ GENRE_CHART_LENGTH = 10
 
 TALLY_SCHEMA = "n_ratings bigint, n_scored bigint, score_sum double"
 TALLY_COLUMNS = ("n_ratings", "n_scored", "score_sum")
+SCORE_COUNTS_SCHEMA = "mid bigint, score double, n bigint"
 
 # Relative standard error of the audience estimate.
 AUDIENCE_ERROR = 0.02
@@ -45,9 +46,19 @@ def add_up(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("mid").agg(*(F.sum(name).alias(name) for name in TALLY_COLUMNS))
 
 
-def negate(tallies: DataFrame) -> DataFrame:
-    """Tallies that take their ratings back out when they are added."""
-    return tallies.withColumns({name: -F.col(name) for name in TALLY_COLUMNS})
+def score_counts(ratings: DataFrame, sign: int = 1) -> DataFrame:
+    """``(mid, score, n)``, with NaN for all scores that are not finite. A sign of -1 takes them back."""
+    score = F.coalesce(finite_or_null(), F.lit(float("nan"))).alias("score")
+    return ratings.groupBy("mid", score).agg((sign * F.count("*")).alias("n"))
+
+
+def tally_counts(counts: DataFrame) -> DataFrame:
+    """One tally per movie from its ``score_counts``."""
+    return counts.groupBy("mid").agg(
+        F.sum("n").alias("n_ratings"),
+        F.sum(F.when(is_finite(), F.col("n")).otherwise(0)).alias("n_scored"),
+        F.sum(F.when(is_finite(), F.col("n") * F.col("score")).otherwise(0.0)).alias("score_sum"),
+    )
 
 
 def rating_counts(tallies: DataFrame) -> DataFrame:

@@ -55,9 +55,14 @@ class Checked:
 
 
 def parse_lines(lines: DataFrame, column: str, line_format: LineFormat) -> Checked:
-    """Replace a text column by its trimmed, typed fields.
+    """Replace a text column by its trimmed, typed fields, and set the bad lines aside."""
+    return divide(check_lines(lines, column, line_format), column, line_format)
 
-    A line is refused as ``too_few_fields``, ``bad_integer`` or ``bad_score``, in that order.
+
+def check_lines(lines: DataFrame, column: str, line_format: LineFormat) -> DataFrame:
+    """Add the trimmed, typed fields of a text column. Only a bad line keeps its text, with a ``reason``.
+
+    That is ``too_few_fields``, ``bad_integer`` or ``bad_score``, whichever applies first.
     """
     types = line_format.types
     pieces = F.split(column, re.escape(line_format.separator), len(types) + 1)
@@ -68,10 +73,15 @@ def parse_lines(lines: DataFrame, column: str, line_format: LineFormat) -> Check
     values = [_PARSERS[kind](F.col(name)).alias(name) for name, kind in types.items()]
     # Filters stop at a generator. Otherwise each of their conditions would split the line again.
     typed = split.select(*lines.columns, F.inline(F.array(F.struct("n_fields", *values))))
-    checked = typed.withColumn("reason", _reason(types))
+    checked = typed.withColumn("reason", _reason(types)).drop("n_fields")
+    return checked.withColumn(column, F.when(F.col("reason").isNotNull(), F.col(column)))
+
+
+def divide(checked: DataFrame, column: str, line_format: LineFormat) -> Checked:
+    """The result of ``check_lines`` as good rows without the text and bad rows without the fields."""
     return Checked(
-        good=checked.where(F.col("reason").isNull()).drop(column, "n_fields", "reason"),
-        bad=checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason"),
+        good=checked.where(F.col("reason").isNull()).drop(column, "reason"),
+        bad=checked.where(F.col("reason").isNotNull()).drop(*line_format.types),
     )
 
 
@@ -84,20 +94,6 @@ def _reason(types: dict[str, str]) -> Column:
     return reason
 
 
-def parse_file(lines: DataFrame, file_kind: str) -> Checked:
-    """Parse those of the ``(line_id, file_kind, raw_line)`` rows that belong to one file."""
-    own = lines.where(F.col("file_kind") == file_kind)
-    parsed = parse_lines(own, "raw_line", FILE_FORMATS[file_kind])
-    return Checked(parsed.good.drop("file_kind"), parsed.bad)
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """All lines of a delivery that cannot be loaded, each with its ``reason``."""
-    unknown = lines.where(~F.col("file_kind").isin(*FILE_FORMATS))
-    rejects = [parse_file(lines, file_kind).bad for file_kind in FILE_FORMATS]
-    return reduce(DataFrame.union, rejects, unknown.withColumn("reason", F.lit("unknown_file")))
-
-
 def extract_rating_messages(log: DataFrame) -> DataFrame:
     """``(log_id, message)`` for each marked line: the text from the marker up to the next one."""
     message = strip_padding(F.split_part("raw_line", F.lit(RATING_MARKER), F.lit(2)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from reelrank import schemas
 from reelrank.functions.scores import hash_slot, is_finite
@@ -39,7 +40,7 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 def find_ratings(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each distinct pair, whether it is ``found``, with its latest ``score`` and ``ts``."""
     pairs = pairs.select(*PAIR).distinct()
-    stored = latest_ratings(keep_keys(ratings, pairs, PAIR)).withColumn("found", F.lit(True))
+    stored = latest_ratings(ratings.join(pairs, PAIR, "left_semi")).withColumn("found", F.lit(True))
     answers = pairs.join(stored, PAIR, "left").fillna({"found": False})
     return answers.select(*PAIR, "found", "score", "ts")
 
@@ -51,9 +52,9 @@ def compact(ratings: DataFrame) -> DataFrame:
     )
 
 
-def as_history(ratings: DataFrame) -> DataFrame:
+def as_history(ratings: DataFrame, event_id_type: DataType | str = "bigint") -> DataFrame:
     """Stored ratings in the tracked form, untouched by any event."""
-    no_event = F.lit(None).cast("bigint")
+    no_event = F.lit(None).cast(event_id_type)
     return ratings.withColumns(
         {"n_events": F.lit(0).cast("bigint"), "first_event": no_event, "last_event": no_event}
     )
@@ -85,7 +86,8 @@ def upsert_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """The rating table after the events. ``status`` is ``kept``, ``updated`` or ``inserted``."""
     events = scored(events)
     kept = drop_keys(ratings, events, PAIR).withColumn("status", F.lit("kept"))
-    changed = apply_events(as_history(keep_keys(ratings, events, PAIR)), events)
+    replaced = as_history(keep_keys(ratings, events, PAIR), events.schema["event_id"].dataType)
+    changed = apply_events(replaced, events)
     status = F.when(F.col("first_event").isNull(), "updated").otherwise("inserted")
     return kept.unionByName(changed.select(*ratings.columns, status.alias("status")))
 

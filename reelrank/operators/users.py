@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import name_hash, split_pieces
-from reelrank.operators.gathering import concat_by_request
+from reelrank.operators.gathering import concat_by_request, request_range
 from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.parsing import Checked
 
@@ -80,6 +80,36 @@ def apply_profile_changes(profiles: DataFrame, calls: DataFrame) -> DataFrame:
     return update_preferences(current, _calls_after(calls.where(endpoint == "pref"), births))
 
 
+def with_caller(calls: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``caller``: the ``uid`` of the profile that had the call's name just before it, or null.
+
+    That follows from the name's last removal and last sign-up so far. They are tracked within
+    ranges of requests and carried from range to range, so a shared account fills no single task.
+    """
+
+    def last(endpoint: str) -> Column:
+        return F.max(F.when(F.col("endpoint") == endpoint, F.col("request_id")))
+
+    marks = {"removed": last("remove_user"), "registered": last("register")}
+    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = preceding.partitionBy("username").orderBy("range")
+    earlier_calls = preceding.partitionBy("username", "range").orderBy("request_id")
+
+    # Calls without a name have no history, and are spread out instead of sharing one.
+    ranged = calls.withColumn("range", F.nvl2("username", request_range(), F.col("request_id")))
+    by_range = ranged.dropna(subset="username").groupBy("username", "range")
+    summaries = by_range.agg(*(mark.alias(name) for name, mark in marks.items()))
+    carried = summaries.withColumns({name: F.max(name).over(earlier_ranges) for name in marks})
+    latest = {name: F.greatest(name, mark.over(earlier_calls)) for name, mark in marks.items()}
+    known = ranged.join(carried, ["username", "range"], "left").withColumns(latest)
+
+    removed, registered = map(F.col, marks)
+    is_new = F.coalesce(registered > removed, registered.isNotNull())
+    caller = F.coalesce(F.when(removed.isNull(), F.col("stored_uid")), F.when(is_new, name_hash("username")))
+    stored = profiles.select("username", F.col("uid").alias("stored_uid"))
+    return attach(known, stored, "username", "left").select(*calls.columns, caller.alias("caller"))
+
+
 def _calls_after(calls: DataFrame, marks: DataFrame) -> DataFrame:
     """The calls later than the ``since`` of their name, and all calls of other names."""
     since = F.col("since")

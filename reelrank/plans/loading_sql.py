@@ -32,3 +32,26 @@ SELECT *, if(mid IN (SELECT mid FROM movies), 'replaced', 'inserted') AS status
 UNION ALL
 SELECT *, 'kept' FROM movies ANTI JOIN delivered USING (mid)
 """
+
+MERGED_DELIVERY_SQL = f"""
+WITH changes AS (
+    SELECT uid, mid, last(score ORDER BY line_id) AS score, first(ts ORDER BY line_id) AS ts
+    FROM {RATING_LINES} WHERE reason IS NULL AND isfinite(score) GROUP BY ALL
+), held AS (
+    SELECT uid, mid, min(ts) AS first_ts, true AS is_held FROM ratings GROUP BY uid, mid
+), rated AS (
+    SELECT mid, count(*) AS n_ratings, avg(score) FILTER (isfinite(score)) AS avg_score, max(ts) AS last_ts
+    FROM (
+        FROM ratings ANTI JOIN changes USING (uid, mid)
+        UNION ALL
+        SELECT uid, mid, score, if(is_held, first_ts, ts) FROM changes LEFT JOIN held USING (uid, mid)
+    ) GROUP BY mid
+), tagged AS (
+    SELECT mid, string_agg(DISTINCT tag, '|' ORDER BY tag) AS joined, count(*) AS n_tag_rows
+    FROM (SELECT mid, tag FROM movie_tags UNION ALL SELECT mid, tag FROM {TAG_LINES} WHERE reason IS NULL)
+    GROUP BY mid
+)
+SELECT mid, coalesce(c.status, 'unlisted') AS status, title, if(c.status IS NULL, NULL, joined) AS tags,
+       coalesce(n_tag_rows, 0) AS n_tag_rows, coalesce(n_ratings, 0) AS n_ratings, avg_score, last_ts
+FROM ({MERGED_CATALOG_SQL}) c FULL JOIN tagged USING (mid) FULL JOIN rated USING (mid)
+"""

@@ -9,6 +9,8 @@ RECS = "array<struct<mid: bigint, score: double>>"
 MOVIES = "mid bigint, " + ", ".join(f"{name} string" for name in MOVIE_TEXTS)
 RATINGS = "uid bigint, mid bigint, score double, ts bigint"
 TAGS = "uid bigint, mid bigint, tag string, ts bigint"
+MESSAGES = "log_id bigint, message string"
+REJECTED_MESSAGES = f"{MESSAGES}, reason string"
 PROFILES = "username string, uid bigint, is_first boolean, ts bigint, pref_genres array<string>"
 MOVIE_LISTS = f"src_mid bigint, first_rank int, recs {RECS}"
 USER_LISTS = f"uid bigint, first_rank int, recs {RECS}"

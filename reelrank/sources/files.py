@@ -44,6 +44,9 @@ class Location:
         found = self._file_system.globStatus((self / pattern)._hadoop_path)
         return [status.getPath().getParent().getName() for status in found or []]
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def touch(self) -> None:
         """Create an empty file. It appears in one step on every file system."""
         self._file_system.createNewFile(self._hadoop_path)
@@ -58,3 +61,8 @@ class OwnFolder(Location):
 
     def discard(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
+
+    def rename_to(self, target: Location) -> None:
+        """Give the finished folder its public name, which must be free."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")

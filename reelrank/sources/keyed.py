@@ -2,7 +2,8 @@
 
 A batch writes only the keys it changed, and readers let the newest row of a key win, so the cost
 of a batch follows the batch and not the table. Large parts are partitioned by a hash of the first
-key column, which lets a lookup skip the buckets it has no keys for.
+key column and sorted into small row groups. A lookup skips the buckets it has no keys for, and
+hands its keys to the Parquet reader, which skips the row groups that lack them.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import hash_slot
 from reelrank.operators.joins import attach, keep_keys
 from reelrank.sources.files import Location
+from reelrank.sources.formats import DataFormat
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Part, Table
 
@@ -28,6 +30,10 @@ MAX_BUCKETS = 2**14
 # A lookup broadcasts up to this many keys; beyond that, both sides are shuffled.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Up to this many keys also become a filter on the scan. More would leave few row groups to skip.
+MAX_PUSHED_KEYS = 50_000
+ROWS_PER_GROUP = 20_000
+
 
 class KeyedTable(Table):
     """A table in which a written row replaces all earlier rows with the same key.
@@ -70,20 +76,23 @@ class KeyedTable(Table):
         parts = self._parts(before)
         if all(part.n_buckets == 1 for part in parts):
             return self.read(before)
+        return materialize(self._matching(materialize(keys.distinct()), parts))
 
-        keys = materialize(keys.distinct())
+    def _matching(self, keys: DataFrame, parts: list[Part]) -> DataFrame:
         counts = dict(keys.groupBy(hash_slot(MAX_BUCKETS, self.key[0])).count().collect())
-        if sum(counts.values()) <= MAX_BROADCAST_KEYS:
+        n_keys = sum(counts.values())
+        may_match = _has_listed_values(keys) if n_keys <= MAX_PUSHED_KEYS else F.lit(True)
+        if n_keys <= MAX_BROADCAST_KEYS:
             keys = F.broadcast(keys)
 
         def matching(part: Part) -> DataFrame:
-            rows = self._load(part)
+            rows = self._load(part).where(may_match)
             if "bucket" in rows.columns:
                 wanted = ", ".join(sorted({str(bucket % part.n_buckets) for bucket in counts}))
                 rows = rows.where(f"bucket IN ({wanted or 'NULL'})")
             return attach(rows, keys, keys.columns, "left_semi").select(*self.schema.names)
 
-        return materialize(_alive(self._combine([matching(part) for part in parts])).drop("deleted"))
+        return _alive(self._combine([matching(part) for part in parts])).drop("deleted")
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         """Resolve the changes among themselves, then against the large oldest part."""
@@ -111,7 +120,14 @@ class KeyedTable(Table):
             return
         # Unlike a repartition, a rebalance splits the bucket of a hot key over several tasks.
         bucketed = rows.withColumn("bucket", hash_slot(n_buckets, self.key[0]))
-        self._writer(bucketed.hint("rebalance", "bucket")).partitionBy("bucket").save(path)
+        in_order = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
+        group_rows = max(ROWS_PER_GROUP // self.row_weight, 1)
+        options = {"parquet.block.row.count.limit": group_rows}
+        for column in self.key:
+            options[f"parquet.bloom.filter.enabled#{column}"] = True
+            options[f"parquet.bloom.filter.expected.ndv#{column}"] = group_rows
+            options[f"parquet.bloom.filter.fpp#{column}"] = 1 / MAX_PUSHED_KEYS
+        self._writer(in_order).options(**options).partitionBy("bucket").save(path)
 
     def _n_buckets(self, n_rows: int) -> int:
         """A power of two, so that a key's bucket in any part follows from its finest bucket."""
@@ -125,11 +141,19 @@ class KeySet(KeyedTable):
         return Table._combine(self, parts)
 
 
-def open_table(folder: Location, schema: str, file_format: str = "parquet") -> Table:
+def open_table(folder: Location, schema: str, data_format: DataFormat = DataFormat()) -> Table:
     """The table in a folder, whichever way it is written."""
     for key in folder.folders_matching(KEY_MARKER.format("*")):
         return KeyedTable(folder, schema, key.split(","))
-    return Table(folder, schema, file_format)
+    return Table(folder, schema, data_format)
+
+
+def _has_listed_values(keys: DataFrame) -> Column:
+    """A filter that a scan can apply: each integer column has one of the values that the few keys have."""
+    columns = [name for name, kind in keys.dtypes if kind == "bigint"]
+    values = keys.select(*map(F.collect_set, columns)).first() if columns else []
+    tests = (f"{name} IN ({', '.join(map(str, own)) or 'NULL'})" for name, own in zip(columns, values))
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def _alive(rows: DataFrame) -> DataFrame:

@@ -11,10 +11,13 @@ from pyspark.sql.types import StructType
 
 from reelrank import schemas
 from reelrank.operators.lists import sort_neighbors
+from reelrank.operators.parsing import parse_rating_messages
+from reelrank.sources.channels import FolderChannel, event_channel, message_channel
 from reelrank.sources.files import Location
+from reelrank.sources.formats import DataFormat
 from reelrank.sources.store import Store
 
-Source = str | os.PathLike | Mapping[str, DataFrame]
+Source = str | os.PathLike | Store | Mapping[str, DataFrame]
 DataDir = Source | Sequence[Source]
 
 # The names under which jobs publish tables that other jobs take as input, where they differ.
@@ -33,7 +36,9 @@ class Site:
     """Finds each table in the first of the given folders that has it.
 
     A folder holds ``<table>.parquet`` files or folders, or is the output folder of an earlier job.
-    Listing an output folder before the original data therefore chains one job to the next.
+    Listing an output folder before the original data therefore chains one job to the next. The
+    output of ``log_filter_job`` or ``parse_rating_log`` stands in for ``rating_events``. Output in
+    another format than Parquet is given as a ``Store``.
 
     Tables from anywhere else, such as a database connector, are given as a mapping from their names
     to DataFrames, and take precedence over all folders.
@@ -43,11 +48,11 @@ class Site:
         self.spark = spark
         self.stores: list[Store] = []
         self._given: dict[str, DataFrame] = {}
-        for source in [data_dir] if isinstance(data_dir, (str, os.PathLike, Mapping)) else data_dir:
+        for source in [data_dir] if isinstance(data_dir, (str, os.PathLike, Store, Mapping)) else data_dir:
             if isinstance(source, Mapping):
                 self._given = {**source, **self._given}
             else:
-                self.stores.append(Store(spark, os.fspath(source)))
+                self.stores.append(source if isinstance(source, Store) else Store(spark, os.fspath(source)))
 
     def table(self, name: str) -> DataFrame:
         """Scan a table with its declared schema."""
@@ -62,19 +67,23 @@ class Site:
             for alias in PUBLISHED_AS.get(name, (name,)):
                 if store.has(alias):
                     return store.read(alias, schema)
+            if channel := _channel_for(name, store):
+                return _as_events(channel.read())
         raise self._missing(name)
 
+    def delivered_file(self, kind: str) -> Location | None:
+        """The text file ``<kind>.csv``, or None if the delivery is the table ``import_lines``."""
+        for store in [] if "import_lines" in self._given else self.stores:
+            if (store.folder / f"{kind}.csv").exists():
+                return store.folder / f"{kind}.csv"
+            if (store.folder / "import_lines.parquet").exists():
+                return None
+        return None
+
     def published(self, name: str, schema: str) -> DataFrame | None:
         """A table that an earlier job published in one of the folders, if there is one."""
         return next((store.read(name, schema) for store in self.stores if store.has(name)), None)
 
-    def find(self, name: str) -> Location:
-        """The file or folder of this name."""
-        for store in self.stores:
-            if (store.folder / name).exists():
-                return store.folder / name
-        raise self._missing(name)
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream, which picks up files as they are added to its folder."""
         if name in self._given:
@@ -82,9 +91,14 @@ class Site:
         reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        files = self.find(f"{name}.parquet")
-        # The file source accepts a single file only in the form of a pattern.
-        return reader.parquet(files.path if files.is_folder() else f"{files.path[:-1]}[t]")
+        for store in self.stores:
+            files = store.folder / f"{name}.parquet"
+            if files.exists():
+                # The file source accepts a single file only in the form of a pattern.
+                return reader.parquet(files.path if files.is_folder() else f"{files.path[:-1]}[t]")
+            if channel := _channel_for(name, store):
+                return _as_events(channel.stream(files_per_batch))
+        raise self._missing(name)
 
     def requests(self, *endpoints: str) -> DataFrame:
         """The calls to the given endpoints."""
@@ -102,13 +116,13 @@ class Site:
             raise ValueError(f"chart_genres lists more than {MAX_CHART_GENRES} genres")
         return [row.genre for row in rows]
 
-    def separate_store(self, out_dir: str | None) -> Store:
+    def separate_store(self, out_dir: str | None, data_format: DataFormat = DataFormat()) -> Store:
         """The output of a job that applies changes.
 
         Such a job derives its tables from the input alone, so that a rerun applies nothing twice.
         That holds only as long as it does not read its own output.
         """
-        store = Store(self.spark, out_dir)
+        store = Store(self.spark, out_dir, data_format)
         if any(store.folder.uri() == source.folder.uri() for source in self.stores):
             raise ValueError("the output folder of this job must not be one of its input folders")
         return store
@@ -116,3 +130,13 @@ class Site:
     def _missing(self, name: str) -> FileNotFoundError:
         folders = ", ".join(store.folder.path for store in self.stores)
         return FileNotFoundError(f"{name} was not found in {folders}")
+
+
+def _channel_for(name: str, store: Store) -> FolderChannel | None:
+    channels = (event_channel(store.folder), message_channel(store.folder)) if name == "rating_events" else ()
+    return next((channel for channel in channels if channel.folder.exists()), None)
+
+
+def _as_events(logged: DataFrame) -> DataFrame:
+    parsed = parse_rating_messages(logged).good if "message" in logged.columns else logged
+    return parsed.withColumnRenamed("log_id", "event_id")

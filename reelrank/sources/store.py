@@ -3,49 +3,77 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelrank.session import concurrently
 from reelrank.sources.files import Location
+from reelrank.sources.formats import DataFormat
 from reelrank.sources.keyed import KeyedTable, open_table
 from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.tables import COMMIT_MARKER, Table
 
+# The table whose newest step, if it exists, is the last one that all other tables have finished.
+FINISHED_STEPS = "finished_steps"
+
 
 class Store:
-    """Named output tables under one folder, or under a new scratch folder if none is given."""
+    """Named output tables under one folder, or under a new scratch folder if none is given.
+
+    Whole tables are published in ``data_format``. If that is a connector, they are committed to the
+    folder as Parquet first, and then replace the connector's tables of the same names.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, data_format: DataFormat = DataFormat()
+    ):
         self.spark = spark
         self.folder = Location(spark, folder) if folder else scratch_folder(spark, "store")
-        self._published: dict[tuple[str, ...], Table] = {}
+        self.data_format = data_format
+        self._published: dict[tuple, Table] = {}
 
-    def table(self, name: str, schema: StructType | str, file_format: str = "parquet") -> Table:
-        return Table(self.folder / name, schema, file_format)
+    def table(self, name: str, schema: StructType | str, file_format: str | None = None) -> Table:
+        return Table(self.folder / name, schema, self._file_format(file_format))
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str], row_weight: int = 1) -> KeyedTable:
         return KeyedTable(self.folder / name, schema, key, row_weight)
 
+    @cached_property
+    def finished_steps(self) -> Table:
+        """A job that records a step here after writing all its tables makes them change at once."""
+        return Table(self.folder / FINISHED_STEPS, "step bigint")
+
     def has(self, name: str = "*") -> bool:
         """Whether the table has been published, or without a name, whether any has."""
         return bool(self.folder.folders_matching(f"{name}/*/{COMMIT_MARKER}"))
 
-    def read(self, name: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    def read(self, name: str, schema: str, file_format: str | None = None) -> DataFrame:
         """The current rows of a published table, bound to the given columns."""
         if not self.has(name):
             raise FileNotFoundError(f"no table {name} has been published in {self.folder.path}")
-        return open_table(self.folder / name, schema, file_format).read()
+        finished = self.finished_steps.last_step()
+        table = open_table(self.folder / name, schema, self._file_format(file_format))
+        return table.read(before=None if finished is None else finished + 1)
 
-    def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, file_format: str | None = None) -> DataFrame:
         """Replace a table in one step and return a scan of what was written."""
         # Reusing the table object lets a long-running job remove the versions it has outdated.
         identity = name, rows.schema.simpleString(), file_format
-        return self._published.setdefault(identity, self.table(name, rows.schema, file_format)).replace(rows)
+        table = self._published.setdefault(identity, self.table(name, rows.schema, file_format))
+        stored = table.replace(rows)
+        if not self.data_format.is_files:
+            options = self.data_format.options_for(name)
+            stored.write.save(format=self.data_format.name, mode="overwrite", **options)
+        return stored
 
     def publish_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Publish independent tables side by side and return their scans in the same order."""
         writes = (partial(self.publish, name, rows) for name, rows in tables.items())
         return concurrently(self.spark, *writes)
+
+    def _file_format(self, name: str | None) -> DataFormat:
+        if name:
+            return DataFormat(name)
+        return self.data_format if self.data_format.is_files else DataFormat()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.sources.files import Location, OwnFolder
+from reelrank.sources.formats import DataFormat
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -48,11 +49,11 @@ class Part:
 class Table:
     """A table that is replaced as a whole or appended to, by one writer at a time."""
 
-    def __init__(self, folder: Location, schema: StructType | str, file_format: str = "parquet"):
+    def __init__(self, folder: Location, schema: StructType | str, data_format: DataFormat = DataFormat()):
         self.spark = folder.spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.file_format = file_format
+        self.data_format = data_format
         self._loaded: dict[Part, DataFrame] = {}
         self._written: dict[str, OwnFolder] = {}
         self._hidden_since: dict[str, float] = {}
@@ -78,7 +79,7 @@ class Table:
             self._commit(rows, 0, step)
         return self.read()
 
-    def record(self, *values: int, step: int | None = None) -> None:
+    def record(self, *values: int | str, step: int | None = None) -> None:
         """Replace the table by a single row, such as a note of a job's progress."""
         fields = zip(self.schema, values, strict=True)
         row = (F.lit(value).cast(field.dataType).alias(field.name) for field, value in fields)
@@ -109,8 +110,8 @@ class Table:
     def _load(self, part: Part) -> DataFrame:
         """A part never changes, so its files are listed once and not again for every batch."""
         if part not in self._loaded:
-            reader = self.spark.read.schema(self.schema).format(self.file_format)
-            self._loaded[part] = reader.load(f"{self.folder.path}/{part.name}")
+            reader = self.spark.read.schema(self.schema).format(self.data_format.name)
+            self._loaded[part] = reader.load(f"{self.folder.path}/{part.name}", **self.data_format.options)
         return self._loaded[part]
 
     def _scan(self, part: Part) -> DataFrame:
@@ -147,7 +148,8 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         has_long_lists = {"src_mid", "recs"} <= set(rows.columns)
-        return rows.write.format(self.file_format).options(**(LONG_LIST_OPTIONS if has_long_lists else {}))
+        options = {**(LONG_LIST_OPTIONS if has_long_lists else {}), **self.data_format.options}
+        return rows.write.format(self.data_format.name).options(**options)
 
     def _discard_expired(self) -> None:
         """Remove long-hidden parts, but only those that this object wrote itself."""

@@ -24,13 +24,18 @@ def profile_changes_stream(
     profiles.seed(site.table("user_profiles"))
 
     def update(calls: DataFrame, step: int) -> None:
-        names = calls.select("username").distinct()
-        after = users.apply_profile_changes(materialize(profiles.lookup(names, before=step)), calls)
-        outcome = names.join(after, "username", "left")
-        profiles.upsert(outcome.withColumn("deleted", F.col("uid").isNull()), step)
+        before = materialize(profiles.lookup(calls.select("username"), before=step))
+        profiles.upsert(profile_outcomes(before, calls), step)
 
     is_relevant = F.col("endpoint").isin(*users.PROFILE_ENDPOINTS) & F.col("username").isNotNull()
     requests = site.stream("api_requests", settings.files_per_batch).where(is_relevant)
     calls = requests.select("request_id", "ts", "endpoint", "username", "arg")
     run_batches(calls, update, "user_profiles", store, settings)
     return profiles.read()
+
+
+def profile_outcomes(before: DataFrame, calls: DataFrame) -> DataFrame:
+    """One row per name in the calls: its profile after them, or the mark that it is ``deleted``."""
+    names = calls.select("username").distinct()
+    outcome = names.join(users.apply_profile_changes(before, calls), "username", "left")
+    return outcome.withColumn("deleted", F.col("uid").isNull())

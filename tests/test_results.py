@@ -35,6 +35,7 @@ from tests.side_by_side import run_cases
 BATCH_SQL = {
     "load_rejects": loading_sql.REJECTED_LINES_SQL,
     "merge_imported_movies": loading_sql.MERGED_CATALOG_SQL,
+    "delivery_intake_job": loading_sql.MERGED_DELIVERY_SQL,
     "statistics_job": charts_sql.STACKED_CHARTS_SQL,
     "genre_top_movies": charts_sql.GENRE_TOP_MOVIES_SQL,
     "rating_histogram": charts_sql.RATING_HISTOGRAM_SQL,

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from reelrank.sources import scratch, tables
+from reelrank.sources import keyed, scratch, tables
+from reelrank.sources.formats import DataFormat
 from reelrank.sources.site import Site
 from reelrank.sources.store import Store
 from tests.comparison import assert_same_rows
@@ -88,6 +90,38 @@ def test_small_batches_neither_rewrite_nor_scan_the_large_part(spark, out_dir, s
     assert_same_rows(table.lookup(spark.range(9, 10)), [(9, 0)])
 
 
+def test_a_small_lookup_reads_few_rows_even_of_a_shared_account(
+    spark, out_dir, monkeypatch, session_settings
+):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 200_000)
+    monkeypatch.setattr(keyed, "ROWS_PER_GROUP", 500)
+    table = Store(spark, out_dir).keyed_table("seen", "uid bigint, mid bigint", ["uid", "mid"])
+    uid = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    table.seed(spark.range(300_000).select(uid.alias("uid"), F.col("id").alias("mid")))
+
+    pairs = [(0, 3), (0, 299_997), *((key, key) for key in range(1, 300_000, 9_000))]
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    found = table._matching(spark.createDataFrame(pairs, "uid bigint, mid bigint"), table._parts())
+    assert_same_rows(found.collect(), pairs)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(pairs) <= scan.metrics().apply("numOutputRows").value() <= 2 * 500 * len(pairs)
+
+
+def test_a_connector_gets_its_options_and_no_path(spark, out_dir, monkeypatch):
+    calls, save = [], DataFrameWriter.save
+
+    def recorded(writer, *arguments, **keywords):
+        calls.append((arguments, keywords))
+        save(writer, *arguments, **keywords)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recorded)
+    store = Store(spark, out_dir, DataFormat("noop", {"collection": "site_{table}"}))
+    assert_same_rows(store.publish("numbers", rows(spark, range(1), 5)), [(0, 5)])
+    assert calls[-1] == ((), {"format": "noop", "mode": "overwrite", "collection": "site_numbers"})
+    with pytest.raises(ValueError, match="path option"):
+        DataFormat("delta", {"Path": out_dir})
+
+
 def test_a_writer_removes_only_hidden_parts_of_its_own(spark, out_dir, monkeypatch):
     monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
     store = Store(spark, out_dir)

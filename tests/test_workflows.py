@@ -15,6 +15,7 @@ from reelrank.plans import changes, charts, feeds, feeds_sql, loading, loading_s
 from reelrank.plans.content_sql import GENRE_COSINES
 from reelrank.plans.search_sql import UPDATED_TAG_INDEX_SQL
 from reelrank.plans.shared_sql import MOVIE_TEXTS, genre_charts, known_calls
+from reelrank.sources.formats import DataFormat
 from reelrank.sources.site import Site
 from reelrank.sources.store import Store
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -36,7 +37,13 @@ def test_files_load_the_same_in_any_splits(spark, odd_dir, delivery_dir, out_dir
     session_settings({"spark.sql.files.maxPartitionBytes": "3000"})
     documents = loading.data_load_job(spark, delivery_dir, out_dir)
     assert_same_rows(documents, first)
-    assert_matches_sql(documents.drop("tags"), f"FROM {loading_sql.DELIVERED_MOVIES}", odd_dir)
+    tags = f"""
+        SELECT mid, string_agg(DISTINCT tag, '|' ORDER BY tag) AS tags
+        FROM {loading_sql.TAG_LINES} WHERE reason IS NULL GROUP BY mid
+    """
+    assert_matches_sql(
+        documents, f"FROM {loading_sql.DELIVERED_MOVIES} LEFT JOIN ({tags}) USING (mid)", odd_dir
+    )
 
     store = Store(spark, out_dir)
     for name, schema, lines, columns in [
@@ -46,10 +53,34 @@ def test_files_load_the_same_in_any_splits(spark, odd_dir, delivery_dir, out_dir
     ]:
         good = f"SELECT {columns} FROM {lines} WHERE reason IS NULL"
         assert assert_matches_sql(store.read(name, schema), good, odd_dir)
+        assert_matches_sql(all_jobs()[f"load_{name}"](spark, delivery_dir), good, odd_dir)
     bad = f"SELECT raw_line, reason FROM ({loading_sql.REJECTED_LINES_SQL}) WHERE reason <> 'unknown_file'"
     assert assert_matches_sql(store.read("rejected_lines", "raw_line string, reason string"), bad, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["data_load_job", "load_ratings", "load_rejects", "merge_imported_movies", "delivery_intake_job"]
+)
+def test_text_files_and_a_table_of_lines_give_the_same(spark, odd_dir, delivery_dir, name):
+    known = Site(spark, odd_dir).table("import_lines").where(F.col("file_kind") != "posters")
+    results = (
+        all_jobs()[name](spark, [source, odd_dir]) for source in (delivery_dir, {"import_lines": known})
+    )
+    assert_same_rows(*(rows.drop("line_id") for rows in results))
+
+
+def test_a_delivery_is_merged_once_and_in_the_chosen_format(spark, odd_dir, out_dir):
+    json = DataFormat("json", {"compression": "gzip"})
+    for _ in range(2):
+        summary = loading.delivery_intake_job(spark, odd_dir, out_dir, json)
+    assert_matches_sql(summary, loading_sql.MERGED_DELIVERY_SQL, odd_dir)
+    assert list(Path(out_dir).glob("genre_lists/*/*.json.gz"))
+    merged = Site(spark, Store(spark, out_dir, json))
+    assert merged.table("movie_tags").count() == summary.agg(F.sum("n_tag_rows")).first()[0]
+    counts = merged.published("counts", "mid bigint, n_ratings bigint")
+    assert_same_rows(counts, summary.where("n_ratings > 0").select("mid", "n_ratings"))
+
+
 def test_a_strict_load_replaces_nothing(spark, delivery_dir, out_dir):
     with pytest.raises(ValueError, match="bad lines"):
         loading.data_load_job(spark, delivery_dir, out_dir, max_bad_lines=0)
@@ -182,6 +213,30 @@ def test_a_stopped_rebuild_resumes_without_redoing_finished_stages(spark, odd_di
     assert sizes == {name: run_sql(sql, loaded).num_rows for name, sql in expected.items()}
 
 
+def test_an_earlier_delivery_and_new_genres_are_rebuilt(spark, tmp_path, out_dir, monkeypatch):
+    def site(n_ratings: int, *genres: str) -> str:
+        lines = [("movies", "1^^^^^^^Drama|War^^"), *[("ratings", "7,1,4.0,100")] * n_ratings]
+        tables = {
+            "import_lines": [(i, *line) for i, line in enumerate(lines)], "chart_genres": list(zip(genres))
+        }
+        return write_site(tmp_path / f"{n_ratings}-{len(genres)}", **tables)
+
+    monkeypatch.setattr(rebuild, "ROW_TABLES", ["ratings"])
+    monkeypatch.setattr(rebuild, "publish_recommendations", lambda *_: None)
+    first, second, more_genres = site(3, "Drama"), site(7, "Drama"), site(3, "Drama", "War")
+    folders = first, second, first, more_genres
+    sizes = [dict(rebuild.full_rebuild_job(spark, folder, out_dir).collect()) for folder in folders]
+    assert [(size["ratings"], size["genre_lists"]) for size in sizes] == [(3, 1), (7, 1), (3, 1), (3, 2)]
+
+
+def test_cut_and_hashed_lists_do_not_stand_in_for_the_full_ones(spark, odd_dir, out_dir):
+    for name in ("content_top_neighbors", "hashed_content_recs"):
+        all_jobs()[name](spark, odd_dir, out_dir)
+    assert {folder.name for folder in Path(out_dir).iterdir()} == {
+        "nearest_content_lists", "hashed_content_lists"
+    }
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, odd_dir, out_dir, capsys):
     cli.main(["most_rated_feed", "--data", odd_dir, "--out", out_dir, "--n", "1"])
     assert "avg_score" in capsys.readouterr().out
