@@ -6,6 +6,8 @@ handed down to their movies only at the end, as finished lists.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from reelrank.operators import lists
 from reelrank.operators.factors import SIMILARITY_THRESHOLD
 from reelrank.operators.joins import attach
 from reelrank.operators.ranking import top_k
-from reelrank.operators.sparse import similar_pairs
+from reelrank.operators.sparse import SparseVectors
 from reelrank.session import spread
 from reelrank.sources.scratch import materialize
 
@@ -29,6 +31,9 @@ NEIGHBOR_LIST_LENGTH = 20
 # The movies of one profile are handled in slices of about this many.
 SLICE_MOVIES = 128
 
+# Short lists are first looked for above these cosines, where few pairs have to be scored.
+TRIAL_THRESHOLDS = (0.9, 0.78)
+
 
 def genre_terms() -> Column:
     """The lower-cased terms of ``genres``. A movie without genres has the one empty term."""
@@ -63,24 +68,42 @@ def content_lists(
     """Stored lists by ``src_mid`` of the other movies whose cosine is above the threshold.
 
     Without ``k`` the result grows with the square of the catalog. With it, only the ``k + 1``
-    lowest ids of a profile can be anyone's neighbors, and the work is linear in the movies.
+    lowest ids of a profile can be anyone's neighbors, and a profile looks no further than it must.
     """
     if k is not None and not 1 <= k < lists.PAGE_SIZE:
         raise ValueError(f"k must be between 1 and {lists.PAGE_SIZE - 1}")
     with_self = None if k is None else k + 1
     members = materialize(_profiles(weights))
     profiles = members.where(F.col("mid") == F.col("profile"))
-    pairs = similar_pairs(profiles.select(F.col("profile").alias("id"), F.inline("vector")), threshold)
+    vectors = SparseVectors(profiles.select(F.col("profile").alias("id"), F.inline("vector")))
     if k is None:
-        entries = _hand_down(pairs, "other_id", members)
+        entries = _hand_down(vectors.similar_pairs(threshold), "other_id", members)
     else:
-        lowest = top_k(members.select("profile", "mid"), ["profile"], with_self, ["mid"])
-        entries = attach(pairs, lowest.select(F.col("profile").alias("other_id"), "mid"), "other_id")
+        entries = _nearest_entries(vectors, members, threshold, with_self)
     shared = lists.pack(top_k(entries.drop("other_id"), ["id"], with_self), "id")
     own = _without_owner(_hand_down(shared, "id", members).withColumnRenamed("mid", "src_mid"))
     return own if k is None else lists.truncate(own, k)
 
 
+def _nearest_entries(vectors: SparseVectors, members: DataFrame, threshold: float, n: int) -> DataFrame:
+    """``(id, other_id, score, mid)`` rows that include the ``n`` nearest movies of every profile.
+
+    The threshold is lowered step by step, and a profile retires once it has ``n`` movies above it.
+    The fuller the catalog, the earlier that happens.
+    """
+    lowest = top_k(members.select("profile", "mid"), ["profile"], n, ["mid"])
+    lowest = materialize(lowest.select(F.col("profile").alias("other_id"), "mid"))
+    asking, finished = lowest.select(F.col("other_id").alias("id")).distinct(), []
+    for trial in (trial for trial in TRIAL_THRESHOLDS if trial > threshold):
+        found = attach(vectors.similar_to(asking, trial), lowest, "other_id")
+        found = materialize(top_k(found, ["id"], n))
+        full = found.where(F.col("rank") == n).select("id")
+        finished.append(found.drop("rank").join(full, "id", "left_semi"))
+        asking = asking.join(full, "id", "left_anti")
+    rest = attach(vectors.similar_to(asking, threshold), lowest, "other_id")
+    return reduce(DataFrame.unionByName, finished, rest)
+
+
 def _profiles(weights: DataFrame) -> DataFrame:
     """``(mid, vector, profile, n_slices)``. A profile is named by the lowest id of its movies."""
     entry = F.struct("df", "term", "weight")

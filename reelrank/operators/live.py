@@ -104,7 +104,7 @@ def candidate_movies(
     else:
         depths = seen.groupBy("uid").agg((F.count("since") + settings.n_candidates).alias("depth"))
         heads = lists.truncate(attach(attach(asking, depths, "uid"), neighbors, "src_mid"), F.col("depth"))
-    entries = attach(lists.unpack(spread(heads, "event_id")), seen, PAIR, "left")
+    entries = lists.unpack(spread(heads, "event_id")).join(seen, PAIR, "left")
     was_seen = F.coalesce(F.col("since") <= F.col("event_id"), F.lit(False))
     pool = entries.where(was_seen == settings.rewatch).select(*asking.columns, "mid", "score")
     pool = pool.distinct() if settings.rewatch else pool

@@ -41,7 +41,9 @@ def most_rated_feed(spark: SparkSession, data_dir: DataDir, n: int = CHART_LENGT
 
 def new_movies_feed(spark: SparkSession, data_dir: DataDir, n: int = CHART_LENGTH) -> DataFrame:
     """List the latest releases. Movies whose date cannot be read come last."""
-    return _chart_feed(Site(spark, data_dir), "new", n, "title", "issue", "released", "avg_score")
+    serving = Serving(Site(spark, data_dir))
+    latest = serving.with_details_of_few(serving.chart("new", n))
+    return latest.select("mid", "rank", "title", "issue", "released", "avg_score")
 
 
 def chart_requests_feed(spark: SparkSession, data_dir: DataDir) -> DataFrame:

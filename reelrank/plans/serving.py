@@ -107,6 +107,13 @@ class Serving:
     def with_details(self, rows: DataFrame) -> DataFrame:
         return catalog.with_details(rows, self.site.table("movies"), self.averages())
 
+    def with_details_of_few(self, rows: DataFrame) -> DataFrame:
+        """As ``with_details``, for a short list: only the ratings of its own movies are added up."""
+        rows = materialize(rows)
+        rated = keep_keys(self.site.table("ratings"), rows, "mid")
+        averages = self._published_or("averages", lambda: charts.average_scores(charts.tally(rated)))
+        return catalog.with_details(rows, self.site.table("movies"), averages)
+
     @cached_property
     def _tallies(self) -> DataFrame:
         count = charts.monthly_tally if self.with_hot_chart else charts.tally

@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
 # Most tasks in one stage of block-wise matrix work; further blocks queue inside the tasks.
 MAX_BLOCK_TASKS = 50_000
 
+SCANNED_BYTES_PER_TASK = 32 * 2**20
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Results never depend on these settings."""
@@ -43,11 +45,13 @@ def cores(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows over all cores, by the keys or evenly, before a step that multiplies them.
 
-    Adaptive execution sizes tasks by the bytes going in, and would merge these into very few.
+    Adaptive execution sizes tasks by the bytes going in, and would merge these into very few. Nor
+    can it split them, so their number grows with the files that the rows are read from.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(cores(spark), configured), *keys)
+    by_size = min(_scanned_bytes(rows) // SCANNED_BYTES_PER_TASK, MAX_BLOCK_TASKS)
+    return rows.repartition(max(cores(spark), configured, by_size), *keys)
 
 
 def by_block(rows: DataFrame, n_blocks: int, column: str = "block") -> GroupedData:
@@ -67,3 +71,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
         return [future.result() for future in futures]
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files under a plan. Unlike Spark's estimates for joins, it is a known number."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    sizes = (scan.relation().sizeInBytes() for scan in scans)
+    # A connector that does not know its size reports the largest number.
+    return sum(size for size in sizes if size < 2**63 - 1)
