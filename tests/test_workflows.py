@@ -232,9 +232,9 @@ def test_an_earlier_delivery_and_new_genres_are_rebuilt(spark, tmp_path, out_dir
 def test_cut_and_hashed_lists_do_not_stand_in_for_the_full_ones(spark, odd_dir, out_dir):
     for name in ("content_top_neighbors", "hashed_content_recs"):
         all_jobs()[name](spark, odd_dir, out_dir)
-    assert {folder.name for folder in Path(out_dir).iterdir()} == {
-        "nearest_content_lists", "hashed_content_lists"
-    }
+    all_jobs()["content_recs_job"](spark, odd_dir, out_dir, n_buckets=50)
+    published = {folder.name for folder in Path(out_dir).iterdir()}
+    assert published == {"nearest_content_lists", "nearest_hashed_lists", "hashed_content_lists"}
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, odd_dir, out_dir, capsys):
