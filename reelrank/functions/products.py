@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.functions.arrays import locate, places_in_runs, runs, to_lists, to_matrix, unit_rows
+from reelrank.functions.arrays import locate, places_in_runs, to_lists, to_matrix, unit_rows
 from reelrank.functions.cells import AFFINITIES_IN_MEMORY, Cells
 from reelrank.functions.scores import SCORE_SCALE, TIE_MARGIN
 

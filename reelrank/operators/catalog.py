@@ -38,7 +38,7 @@ def distinct_tags(tags: DataFrame) -> DataFrame:
 def tag_lists(tags: DataFrame) -> DataFrame:
     """``(mid, tags)`` with each tagged movie's distinct tags as a sorted array."""
     singles = distinct_tags(tags).withColumn("tags", F.array("tag"))
-    return concat_in_order(singles, "mid", "tags", order="tag", order_range=F.ascii("tag"))
+    return concat_in_order(singles, "mid", "tags", order="tag", order_range=F.substring("tag", 1, 3))
 
 
 def movies_with_tags(movies: DataFrame, tags: DataFrame) -> DataFrame:

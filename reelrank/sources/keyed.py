@@ -18,7 +18,7 @@ from reelrank.functions.scores import hash_slot
 from reelrank.operators.joins import attach, keep_keys
 from reelrank.sources.files import Location
 from reelrank.sources.formats import DataFormat
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, scratch_folder
 from reelrank.sources.tables import Part, Table
 
 # The file by which readers tell that a table is keyed, and by which columns.
@@ -141,6 +141,13 @@ class KeySet(KeyedTable):
         return Table._combine(self, parts)
 
 
+def snapshot(rows: DataFrame, key: str) -> KeyedTable:
+    """A scratch copy of the rows, from which a batch can look up its own keys without scanning the rest."""
+    table = KeyedTable(scratch_folder(rows.sparkSession, "snapshot"), rows.schema.toDDL(), [key])
+    table.seed(rows)
+    return table
+
+
 def open_table(folder: Location, schema: str, data_format: DataFormat = DataFormat()) -> Table:
     """The table in a folder, whichever way it is written."""
     for key in folder.folders_matching(KEY_MARKER.format("*")):

@@ -24,6 +24,7 @@ SMALL_LIMITS = {
     "operators.sparse.TERM_BLOCK_ROWS": 3,
     "sources.keyed.ROWS_PER_BUCKET": 150,
     "sources.tables.MAX_PARTS": 3,
+    "streaming.ratings.CONTENDERS": 12,
 }
 
 
