@@ -40,8 +40,8 @@ class Vectors(NamedTuple):
         return sums
 
     def weighted(self, idf: np.ndarray) -> Vectors:
-        """Counts as unit vectors of ``(1 + log tf) * idf``."""
-        values = (1 + np.log(self.values)) * idf[self.features]
+        """Unit vectors of ``tf * idf``. Raw counts let the main language outweigh a foreign passage."""
+        values = self.values * idf[self.features]
         norms = np.sqrt(self.row_sums(values**2)).astype(np.float32)
         return self._replace(values=values / np.repeat(norms, np.diff(self.bounds)))
 
