@@ -16,7 +16,7 @@ import numpy as np
 PERIOD = 31
 COVER = np.array([0, 1, 3, 8, 12, 18])
 
-# UTF-8 never uses this byte. The end of the text sorts after every character.
+# The text is padded with this byte: its end sorts after everything else.
 END = 0xFF
 
 BUCKET_SUFFIXES = 1 << 15
@@ -57,14 +57,14 @@ class _Ordering:
 
 
 class SuffixSorter:
-    """Sorts suffixes of UTF-8 bytes, holding the text, the cover's ranks and one bucket."""
+    """Sorts suffixes of a byte string, holding the text, the cover's ranks and one bucket."""
 
     def __init__(self, text: np.ndarray, bucket_suffixes: int = BUCKET_SUFFIXES):
-        padded = np.append(text, np.full(PERIOD + 8, END, np.uint8))
+        padded = np.append(text, np.full(2 * PERIOD + 8, END, np.uint8))
         self._octets = byte_octets(padded)
         self._pairs = np.ndarray(len(padded) - 1, "<u2", padded, strides=1)
         self._bucket_suffixes = bucket_suffixes
-        self._ranks = self._rank_cover(len(text))
+        self._ranks = self._rank_cover(len(text) + PERIOD)
 
     def buckets(self, starts: np.ndarray) -> Iterator[np.ndarray]:
         """The order of the suffixes at the distinct ``starts``, in consecutive parts, as indexes.
@@ -137,7 +137,8 @@ class SuffixSorter:
             old = ranks[samples].astype(np.int64)
             ordering = _Ordering(samples, np.append(True, old[1:] != old[:-1]))
             old_heads = _head_places(ordering.is_head)
-            ordering.refine(old << 32 | ranks[samples + hop])
+            ahead = samples + hop
+            ordering.refine(old << 32 | np.where(ahead < len(ranks), ranks.take(ahead, mode="clip"), ahead))
             ranks[ordering.items] = old + _head_places(ordering.is_head) - old_heads
             samples, hop = ordering.items[ordering.tied], 2 * hop
         return ranks

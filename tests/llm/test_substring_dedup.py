@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -49,12 +49,13 @@ def test_the_cover_holds_every_difference():
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.tuples(st.text("ab\0é", max_size=40), st.integers(1, 9)), max_size=5), st.integers(1, 3))
+@given(st.lists(st.tuples(st.text("ab\0ÿ", max_size=40), st.integers(1, 9)), max_size=5), st.integers(1, 3))
+@example([("aÿ", 3), ("ÿ" * 40, 9)], 1)
 def test_the_buckets_are_the_suffix_array(repeats, step):
-    data = "".join(piece * count for piece, count in repeats).encode()
+    data = "".join(piece * count for piece, count in repeats).encode("latin-1")
     starts = np.arange(0, len(data), step)
     buckets = suffix_array.SuffixSorter(np.frombuffer(data, np.uint8), bucket_suffixes=16).buckets(starts)
-    expected = sorted(starts, key=lambda start: data[start:] + bytes([suffix_array.END]))
+    expected = sorted(starts, key=lambda start: [*data[start:], 256])
     assert [start for bucket in buckets for start in starts[bucket]] == expected
 
 
