@@ -14,7 +14,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from reelrank.functions import cells, dates, least_squares, products, scores, text
+from reelrank.functions import cells, hyperplanes, dates, least_squares, products, scores, text
 
 
 @pytest.fixture
@@ -98,5 +98,5 @@ def test_rounding_hides_summation_noise_and_keeps_huge_scores_apart(evaluate):
 
 def test_task_routines_load_where_the_package_is_missing():
     load = "import pickle, sys; sys.modules['reelrank'] = None; pickle.loads(sys.stdin.buffer.read())"
-    routines = [cells.best_cells, least_squares, products.match_tile, products.MatchRule(0)]
+    routines = [cells.Cells, hyperplanes, least_squares, products.match_tile, products.MatchRule(0)]
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(routines), check=True, timeout=60)
