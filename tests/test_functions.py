@@ -14,7 +14,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from reelrank.functions import cells, hyperplanes, dates, least_squares, products, scores, text
+from reelrank.functions import cells, dates, hyperplanes, least_squares, products, scores, text
 
 
 @pytest.fixture
