@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reelrank.llm.kernels.texts import by_bytes
+from reelrank.operators.ranking import top_k
 from reelrank.session import cores
 from reelrank.sources.scratch import materialize
 
@@ -62,6 +63,23 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], dict], schema: str)
     return with_fields(on_all_cores(docs), described.asNondeterministic()(whole_text()))
 
 
+def without_repeats(rows: DataFrame, content: str) -> DataFrame:
+    """One of every set of rows that are equal in ``doc_id`` and ``content``. Null equals null.
+
+    Only the rows of ids that occur twice are compared, and each task thins them out before the
+    shuffle, so one row may be repeated any number of times.
+    """
+    key, digest, turn = (spare_name(rows, name) for name in ("repeated_id", "digest", "turn"))
+    counts = rows.groupBy(F.col("doc_id").alias(key)).count()
+    repeated = settle(counts.where(F.col("count") > 1).select(key))
+    if repeated.isEmpty():
+        return rows
+    is_repeated = F.col("doc_id").eqNullSafe(F.col(key))
+    suspects = rows.join(repeated, is_repeated, "left_semi").withColumn(digest, F.xxhash64(content))
+    firsts = top_k(suspects, ["doc_id", digest], 1, [digest], turn).drop(digest, turn)
+    return rows.join(repeated, is_repeated, "left_anti").union(firsts)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the disk of the shuffles that led to them.
 

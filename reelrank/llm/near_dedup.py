@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import from_bytes, to_bytes, to_lists
 from reelrank.llm import linking
-from reelrank.llm.frames import annotate, settle, spare_name, whole_text
+from reelrank.llm.frames import annotate, settle, whole_text, without_repeats
 from reelrank.llm.kernels import sketches
 from reelrank.llm.kernels.forests import PairTest
 from reelrank.operators.joins import attach
-from reelrank.operators.ranking import top_k
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -53,10 +52,12 @@ def near_duplicates(
     sign = partial(_signatures, min_percent, shingle_words)
     signed = settle(annotate(texts, sign, SIGNATURES).drop("text"))
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    linkable = without_repeats(linkable, "set_hash")
 
     copies = settle(_equal_sets(linkable))
     distinct = linkable.join(copies, ["doc_id", "set_hash"], "left_anti")
     candidates = settle(_candidates(distinct))
+    texts = without_repeats(texts.where(F.col("doc_id").isNotNull()), "text")
     families = linking.components(_plausible_links(candidates, min_percent))
     confirmed = _confirmed_links(texts, candidates.join(families, "doc_id"), min_percent, shingle_words)
     classes = linking.components(confirmed.union(copies.select("doc_id", "original")))
@@ -71,10 +72,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, unchanged. Of rows equal in id and text, one stays."""
     dropped = settle(near_duplicates(docs, min_percent, shingle_words).where(~F.col("kept")).select("doc_id"))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
-    text_hash, turn = spare_name(docs, "text_hash"), spare_name(docs, "turn")
-    hashed = kept.withColumn(text_hash, F.xxhash64("text"))
-    return top_k(hashed, ["doc_id", text_hash], 1, [text_hash], turn).drop(text_hash, turn)
+    distinct = without_repeats(docs, "text")
+    return distinct.join(dropped, distinct["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _signatures(min_percent: int, shingle_words: int, texts: pa.Array) -> dict:

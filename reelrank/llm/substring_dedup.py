@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import runs
-from reelrank.llm.frames import on_all_cores, settle, spare_name, whole_text
+from reelrank.llm.frames import on_all_cores, settle, spare_name, whole_text, without_repeats
 from reelrank.llm.kernels import fragments
 from reelrank.session import MAX_BLOCK_TASKS, cores
 
@@ -80,14 +80,15 @@ def _with_removed(docs: DataFrame, window: int, layout: Layout) -> DataFrame:
         raise ValueError("the window must be at least 8 bytes long")
     doc_id, checksum = F.col("doc_id").cast("long"), F.hash(whole_text())
     texts = docs.select(doc_id.alias("doc_id"), checksum.alias("checksum"), whole_text().alias("text"))
-    spans = _repeated_spans(texts.where(doc_id.isNotNull()), window, layout)
+    spans = _repeated_spans(without_repeats(texts.where(doc_id.isNotNull()), "text"), window, layout)
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
     # The spans of a document come from all shards, so gathering them before the shuffle gains nothing.
     lists = spans.repartition("doc_id", "checksum").groupBy("doc_id", "checksum").agg(in_order.alias("spans"))
 
     name = spare_name(docs, "found")
     keys = [spare_name(docs, "found_id"), spare_name(docs, "found_checksum")]
-    merged = lists.select("doc_id", "checksum", _merged(F.col("spans"))).toDF(*keys, name)
+    # Joined as a stored table, so that Spark can split a frequent id, or the null one, over many tasks.
+    merged = settle(lists.select("doc_id", "checksum", _merged(F.col("spans"))).toDF(*keys, name))
     joined = docs.join(merged, (doc_id == F.col(keys[0])) & (checksum == F.col(keys[1])), "left")
     return joined.withColumn("removed", F.coalesce(name, F.array())).drop(*keys, name)
 

@@ -79,6 +79,26 @@ def test_odd_rows_chains_and_a_hot_group(spark, monkeypatch, tiny_tiles):
     assert_same_rows(found, brute_force(rows))
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of rows that each pass of comparisons shuffles."""
+    counts, link_tiles = [], linking._link_tiles
+
+    def counting(hosts, guests, *args, **options):
+        counts.append(hosts.count() + guests.count())
+        return link_tiles(hosts, guests, *args, **options)
+
+    monkeypatch.setattr(linking, "_link_tiles", counting)
+    return counts
+
+
+def test_a_row_repeated_very_often_is_compared_once(spark, tile_rows):
+    text = prose(200, seed=3)
+    rows = [*[(1, text)] * 300, (2, edited(text, 1, seed=4))]
+    assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), brute_force(rows))
+    assert tile_rows[-1] == 2 and sum(tile_rows) < 100
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(200, seed=3)
     kept = [(1, text), (4, None), (5, None), (None, text)]
