@@ -3,7 +3,8 @@
 Only connectivity is wanted, so a task reports one link per document at most. A group that is too
 large for one tile is cut into blocks, and each block meets the group's most central member. Those
 that connect to it are connected to each other and never have to meet. Only the others, the loose
-ones, are then compared with the rest of the group, block by block, so that no link is lost.
+ones, are then compared with the rest of the group, block by block, so that no link is lost. Where
+the loose ones are many, the caller may first sort the group's members into finer groups.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from reelrank.functions.arrays import runs
 from reelrank.llm.frames import settle
 from reelrank.llm.kernels.forests import PairTest, link_within_tiles, unite
 from reelrank.operators.graph import connected_components
-from reelrank.operators.joins import attach
+from reelrank.operators.joins import attach, keep_keys
 from reelrank.session import spread
 
 LINKS_PER_TASK = 1_000_000
@@ -29,12 +30,16 @@ ROWS_PER_STEP = 4_096
 # Prepares the test for the rows of some tiles.
 Matcher = Callable[[pa.Table], PairTest]
 
+# Turns a table of ``doc_id`` into members of new groups, of which every linked pair shares one.
+Regrouper = Callable[[DataFrame], DataFrame]
 
-def spanning_links(members: DataFrame, matcher: Matcher) -> DataFrame:
+
+def spanning_links(members: DataFrame, matcher: Matcher, regroup: Regrouper | None = None) -> DataFrame:
     """``(a, b)`` links that connect the same documents as all linked pairs within the groups would.
 
     ``members`` has ``group``, ``doc_id``, ``centrality``, ``load`` (the share of a tile that the row
-    fills), ``group_load`` (the sum of those) and whatever the matcher reads.
+    fills), ``group_load`` (the sum of those) and whatever the matcher reads. ``regroup`` gets the
+    documents of all groups whose loose members fill more than a tile.
     """
     members = members.withColumn("block", _own_part("group_load"))
     large = members.where(F.col("group_load") > 1)
@@ -43,16 +48,18 @@ def spanning_links(members: DataFrame, matcher: Matcher) -> DataFrame:
     guests = leaders.withColumn("block", _every_part("group_load"))
     found = settle(_link_tiles(members, guests, ["group", "block"], matcher, across_only=False))
 
+    links = _proper_links(found)
     loose = found.where("is_loose").select("group", F.col("a").alias("doc_id"))
-    if not loose.isEmpty():
-        loose = settle(large.join(loose, ["group", "doc_id"], "left_semi"))
-        loads = settle(loose.groupBy("group").agg(F.sum("load").alias("loose_load")))
-        hosts = attach(large, loads, "group").withColumn("part", _every_part("loose_load"))
-        guests = attach(loose, loads, "group").withColumn("part", _own_part("loose_load"))
-        guests = guests.withColumn("block", _every_part("group_load"))
-        away = guests.where(F.col("block") != _own_part("group_load"))
-        found = found.union(_link_tiles(hosts, away, ["group", "block", "part"], matcher, across_only=True))
-    return found.where(F.col("a") != F.col("b")).select("a", "b")
+    if loose.isEmpty():
+        return links
+
+    loose = settle(large.join(loose, ["group", "doc_id"], "left_semi"))
+    loads = settle(loose.groupBy("group").agg(F.sum("load").alias("loose_load")))
+    is_mixed = F.col("loose_load") > 1
+    if regroup and not loads.where(is_mixed).isEmpty():
+        mixed = settle(keep_keys(large, loads.where(is_mixed), "group").select("doc_id").distinct())
+        links, loads = links.union(spanning_links(regroup(mixed), matcher)), loads.where(~is_mixed)
+    return links.union(_links_of_loose(large, loose, loads, matcher))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -78,6 +85,19 @@ def components(links: DataFrame) -> DataFrame:
     return stars.toDF("doc_id", "component_id")
 
 
+def _links_of_loose(members: DataFrame, loose: DataFrame, loads: DataFrame, matcher: Matcher) -> DataFrame:
+    """Compare the loose members of the groups in ``loads`` with every block but their own."""
+    hosts = attach(members, loads, "group").withColumn("part", _every_part("loose_load"))
+    guests = attach(loose, loads, "group").withColumn("part", _own_part("loose_load"))
+    guests = guests.withColumn("block", _every_part("group_load"))
+    away = guests.where(F.col("block") != _own_part("group_load"))
+    return _proper_links(_link_tiles(hosts, away, ["group", "block", "part"], matcher, across_only=True))
+
+
+def _proper_links(found: DataFrame) -> DataFrame:
+    return found.where(F.col("a") != F.col("b")).select("a", "b")
+
+
 def _own_part(load: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(load)), F.ceil(load))
 

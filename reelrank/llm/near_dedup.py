@@ -4,6 +4,9 @@
 2. Representatives that share a band are candidates. Their sketches are compared, and those that
    could be similar are gathered into families.
 3. Only the texts of families travel, once each, to have their links confirmed on the full sets.
+
+A common passage fills a few buckets with documents that are otherwise unrelated. These are not all
+compared with each other, but regrouped by their rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -56,9 +59,9 @@ def near_duplicates(
 
     copies = settle(_equal_sets(linkable))
     distinct = linkable.join(copies, ["doc_id", "set_hash"], "left_anti")
-    candidates = settle(_candidates(distinct))
+    candidates = _candidates(distinct, distinct.select("doc_id", F.explode("bands").alias("group")))
     texts = without_repeats(texts.where(F.col("doc_id").isNotNull()), "text")
-    families = linking.components(_plausible_links(candidates, min_percent))
+    families = linking.components(_plausible_links(texts, candidates, min_percent, shingle_words))
     confirmed = _confirmed_links(texts, candidates.join(families, "doc_id"), min_percent, shingle_words)
     classes = linking.components(confirmed.union(copies.select("doc_id", "original")))
 
@@ -98,23 +101,58 @@ def _equal_sets(signed: DataFrame) -> DataFrame:
     return copies.where(F.col("original") < F.col("doc_id")).select("doc_id", "set_hash", "original")
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """The documents that share a band, with ``buckets (group, size)`` and the sum of those sizes.
+def _candidates(signed: DataFrame, entries: DataFrame) -> DataFrame:
+    """The documents whose ``entries`` share a group, with ``buckets (group, size)`` and the sizes' sum.
 
     A document in many full buckets resembles many others, which makes that sum its ``centrality``.
     """
-    entries = signed.select("doc_id", F.explode("bands").alias("group"))
-    sizes = entries.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = attach(entries, sizes, "group").groupBy("doc_id").agg(
+    shared = _in_shared_groups(entries).groupBy("doc_id").agg(
         F.collect_set(F.struct("group", "size")).alias("buckets"), F.sum("size").alias("centrality")
     )
-    return signed.select("doc_id", "n_shingles", "sketch").join(shared, "doc_id")
+    return settle(signed.select("doc_id", "n_shingles", "sketch").join(shared, "doc_id"))
 
 
-def _plausible_links(candidates: DataFrame, min_percent: int) -> DataFrame:
-    entries = candidates.select("doc_id", "sketch", "centrality", F.inline("buckets"))
-    loads = {"load": F.lit(1 / SKETCHES_PER_TILE), "group_load": F.col("size") / SKETCHES_PER_TILE}
-    return linking.spanning_links(entries.withColumns(loads).drop("size"), partial(_sketch_test, min_percent))
+def _in_shared_groups(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their ``group``, with its ``size``."""
+    sizes = entries.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return attach(entries, sizes, "group")
+
+
+def _plausible_links(
+    texts: DataFrame, candidates: DataFrame, min_percent: int, shingle_words: int
+) -> DataFrame:
+    def members(bucketed: DataFrame) -> DataFrame:
+        entries = bucketed.select("doc_id", "sketch", "centrality", F.inline("buckets"))
+        loads = {"load": F.lit(1 / SKETCHES_PER_TILE), "group_load": F.col("size") / SKETCHES_PER_TILE}
+        return entries.withColumns(loads).drop("size")
+
+    def regroup(doc_ids: DataFrame) -> DataFrame:
+        entries = _rarest_shingles(texts.join(doc_ids, "doc_id", "left_semi"), min_percent, shingle_words)
+        return members(_candidates(candidates, entries))
+
+    return linking.spanning_links(members(candidates), partial(_sketch_test, min_percent), regroup)
+
+
+def _rarest_shingles(texts: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
+    """``(doc_id, group)`` for so many of each text's rarest shingles that linked texts share one.
+
+    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A text shares at least ``needed``
+    shingles with a linked one, so the rarest of them is not among its ``needed - 1`` commonest.
+    """
+
+    def describe(batch: pa.Array) -> dict:
+        sets = sketches.shingle_sets(batch, shingle_words)
+        sizes = np.fromiter(map(len, sets), np.int64)
+        shingles = to_lists(np.concatenate(sets).view(np.int64), sizes)
+        return {"needed": -(-sizes * min_percent // 100), "shingles": shingles}
+
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    sets = settle(annotate(hashed, describe, "needed long, shingles array<long>").drop("text"))
+    keys = ["doc_id", "text_hash", "needed"]
+    shared = _in_shared_groups(sets.select(*keys, F.explode("shingles").alias("group")))
+    ordered = shared.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("size", "group"))).alias("own"))
+    n_rarest = F.greatest(F.size("own") - F.col("needed") + 1, F.lit(0)).cast("int")
+    return settle(ordered.select("doc_id", F.explode(F.slice("own.group", 1, n_rarest)).alias("group")))
 
 
 def _confirmed_links(

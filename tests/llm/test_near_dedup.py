@@ -99,6 +99,25 @@ def test_a_row_repeated_very_often_is_compared_once(spark, tile_rows):
     assert tile_rows[-1] == 2 and sum(tile_rows) < 100
 
 
+def test_documents_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(near_dedup, "SKETCHES_PER_TILE", 4)
+    passage = prose(100, seed=0)
+    texts = [f"{prose(70, seed)} {passage}" for seed in range(1, 801)]
+    # Near copies, and texts that are linked by the passage alone.
+    texts += [*(edited(text, 3, seed=1) for text in texts[:20]), *(f"end{i} {passage}" for i in range(9))]
+    rows = list(enumerate(texts))
+    assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), brute_force(rows))
+    assert sum(tile_rows[1:]) < 2 * tile_rows[0]
+
+
+def test_texts_exactly_at_the_threshold_share_one_of_their_rarest_shingles(spark):
+    lengths = [(n, n_words) for n in range(1, 9) for n_words in (3 * n + 4, 4 * n + 4)]
+    texts = [" ".join(f"w{n}.{i}" for i in range(n_words)) for n, n_words in lengths]
+    entries = near_dedup._rarest_shingles(documents(spark, enumerate(texts)), 75, 5).collect()
+    groups = [{row.group for row in entries if row.doc_id == i} for i in range(len(texts))]
+    assert all(len(short & long) == 1 for short, long in zip(groups[::2], groups[1::2]))
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(200, seed=3)
     kept = [(1, text), (4, None), (5, None), (None, text)]
