@@ -1,4 +1,4 @@
-"""MaxScore (Turtle and Flood, 1995) over one shard of integer vectors.
+"""MaxScore (Turtle and Flood, 1995) over shards of integer vectors.
 
 Each dimension is a term. Its posting list holds the shard's weights by row number, so that it can
 be traversed in one sweep and probed in constant time. Weights may be negative: a term's bound is
@@ -7,6 +7,8 @@ its largest or its smallest weight, depending on the sign that the query gives i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 # The first threshold comes from the rows that lead the postings of the query's strongest terms.
@@ -16,6 +18,9 @@ LEADERS_PER_TERM = 16
 # A double holds every integer up to here exactly. Larger scores need Python's integers.
 _EXACT_IN_DOUBLE = 2.0**52
 
+# The ids and the scores of some rows, best first.
+Hits = tuple[np.ndarray, np.ndarray]
+
 
 class Shard:
     """An inverted index over vectors with distinct ids. ``n_read`` counts the postings that searches use."""
@@ -28,8 +33,8 @@ class Shard:
         by_weight = np.argsort(self._postings, axis=1)
         self._leaders = np.stack([by_weight[:, :LEADERS_PER_TERM], by_weight[:, -LEADERS_PER_TERM:]])
 
-    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and inner products of the ``k`` best rows, ties going to the smaller id."""
+    def search(self, query: np.ndarray, k: int, floor: float = -np.inf) -> Hits:
+        """The ``k`` best rows that score at least ``floor``, ties going to the smaller id."""
         fits = np.abs(query.astype(np.float64)) @ self._magnitudes < _EXACT_IN_DOUBLE
         weights = query.astype(np.float64 if fits else object)
         postings = self._postings if fits else self._vectors.T
@@ -41,7 +46,9 @@ class Shard:
 
         strongest = terms[-SEED_TERMS:]
         seeds = np.unique(self._leaders[(query[strongest] > 0).astype(int), strongest])
-        threshold = np.sort(self._vectors[seeds] @ weights)[-k] if len(seeds) >= k else -np.inf
+        threshold = max(np.sort(self._vectors[seeds] @ weights)[-k], floor) if len(seeds) >= k else floor
+        if headroom[-1] < threshold:
+            return self.ids[:0], np.empty(0, np.int64)
 
         # The weakest terms cannot reach the threshold on their own. The others are essential.
         n_weak = int(np.searchsorted(headroom[1:], threshold))
@@ -62,3 +69,17 @@ class Shard:
         best = np.lexsort((self.ids[rows], -scores))[:k]
         limits = np.iinfo(np.int64)
         return self.ids[rows[best]], np.clip(scores[best], limits.min, limits.max).astype(np.int64)
+
+
+def search_in_turn(shards: Iterable[Shard], queries: np.ndarray, k: int) -> list[Hits]:
+    """Each query's ``k`` best rows of all shards. What it has found so far is its floor in the next."""
+    best = [(np.empty(0, np.int64),) * 2] * len(queries)
+    for shard in shards:
+        for number, query in enumerate(queries):
+            scores = best[number][1]
+            has_floor = len(scores) == k and abs(float(scores[-1])) < _EXACT_IN_DOUBLE
+            found = shard.search(query, k, int(scores[-1]) if has_floor else -np.inf)
+            ids, scores = map(np.concatenate, zip(best[number], found))
+            order = np.lexsort((ids, ~scores))[:k]
+            best[number] = ids[order], scores[order]
+    return best

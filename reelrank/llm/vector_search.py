@@ -1,8 +1,13 @@
-"""Exact top-k search by integer inner product: MaxScore in each shard, then a merge of the shards."""
+"""Exact top-k search by integer inner product: MaxScore in each shard, then a merge of the shards.
+
+A task takes one block of queries through the shards of one block of vectors. Each query carries its
+threshold from shard to shard, and only its best rows of the whole block leave the task.
+"""
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.frames import settle
-from reelrank.llm.kernels.max_score import Shard
+from reelrank.llm.kernels.max_score import Shard, search_in_turn
 from reelrank.operators.ranking import top_k
-from reelrank.session import by_block
+from reelrank.session import by_block, cores
+
+# A task holds one block of vectors and one of queries, each of at most about this many weights.
+BLOCK_WEIGHTS = 1 << 22
 
-# A task holds one shard and one block of queries, each of about this many weights.
-BLOCK_WEIGHTS = 1 << 19
+# A block is indexed in so many shards, so that the postings of one stay in the processor's cache.
+SHARDS_PER_BLOCK = 8
 
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
@@ -41,22 +49,27 @@ def search(
     queries, n_queries, query_width = _usable(queries, "query_id")
     vectors, n_vectors, vector_width = _usable(vectors, "vec_id")
     width = max(query_width, vector_width, 1)
-    n_blocks, n_shards = (max(math.ceil(n * width / block_weights), 1) for n in (n_queries, n_vectors))
-
-    def best_in_shard(block: pa.Table, rows: pa.Table) -> pa.Table:
+    n_query_blocks = max(math.ceil(n_queries * width / block_weights), 1)
+    n_for_all_cores = math.ceil(cores(vectors.sparkSession) / n_query_blocks)
+    n_blocks = max(math.ceil(n_vectors * width / block_weights), n_for_all_cores)
+
+    def best_in_block(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        n_shards = math.ceil(len(rows) * width * SHARDS_PER_BLOCK / block_weights)
+        bounds = np.unique(np.linspace(0, len(rows), n_shards + 1, dtype=int))
+        parts = (rows[low:high] for low, high in pairwise(bounds))
+        shards = (Shard(part["id"].to_numpy(), _matrix(part["weights"], width)) for part in parts)
+        best = search_in_turn(shards, _matrix(asked["weights"], width), k + skip_own)
         found = [np.empty((3, 0), np.int64)]
-        if len(block) and len(rows):
-            shard = Shard(rows["id"].to_numpy(), _matrix(rows["weights"], width))
-            for query_id, query in zip(block["id"].to_numpy(), _matrix(block["weights"], width)):
-                ids, scores = shard.search(query, k + skip_own)
-                hits = np.stack([np.full(len(ids), query_id), ids, scores])
-                found.append(hits[:, ids != query_id] if skip_own else hits)
+        for query_id, (ids, scores) in zip(asked["id"].to_numpy(), best):
+            hits = np.stack([np.full(len(ids), query_id), ids, scores])
+            found.append(hits[:, ids != query_id] if skip_own else hits)
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    query_tiles = by_block(_in_tiles(queries, n_blocks, n_shards, n_shards, 1), n_blocks * n_shards)
-    vector_tiles = by_block(_in_tiles(vectors, n_shards, 1, n_blocks, n_shards), n_blocks * n_shards)
+    n_tiles = n_query_blocks * n_blocks
+    query_tiles = by_block(_in_tiles(queries, n_query_blocks, n_blocks, n_blocks, 1), n_tiles)
+    vector_tiles = by_block(_in_tiles(vectors, n_blocks, 1, n_query_blocks, n_blocks), n_tiles)
     tiles = query_tiles.cogroup(vector_tiles)
-    hits = tiles.applyInArrow(best_in_shard, "query_id long, vec_id long, score long")
+    hits = tiles.applyInArrow(best_in_block, "query_id long, vec_id long, score long")
     ranked = top_k(hits, ["query_id"], k, [F.desc("score"), "vec_id"])
     return ranked.select("query_id", "rank", "vec_id", "score")
 

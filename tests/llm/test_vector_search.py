@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from reelrank.llm import queries, vector_search
-from reelrank.llm.kernels.max_score import Shard
+from reelrank.llm.kernels.max_score import Shard, search_in_turn
 from reelrank.llm.queries_sql import NEAREST_EMBEDDINGS_SQL
 from tests.comparison import assert_same_rows
 
@@ -29,6 +29,23 @@ def test_a_shard_is_exact_despite_ties_signs_and_sizes(low, high, n_rows):
         assert list(zip(*shard.search(query, 5))) == best(query.tolist(), by_id, 5)
 
 
+@pytest.mark.parametrize(("low", "high"), [(-1, 2), (-9, 0), (-(2**25), 2**25), (-(2**29), 2**29)])
+def test_a_carried_threshold_loses_no_tie(low, high):
+    generator = np.random.default_rng(3)
+    ids, vectors = generator.permutation(300), generator.integers(low, high, (300, 12))
+    cuts, asked = [2, 3, 100, 200], np.vstack([np.zeros(12, np.int64), vectors[:10], -vectors[:10]])
+    found = search_in_turn(map(Shard, np.split(ids, cuts), np.split(vectors, cuts)), asked, 5)
+    by_id = dict(zip(ids.tolist(), vectors.tolist()))
+    assert [list(zip(*hits)) for hits in found] == [best(query, by_id, 5) for query in asked.tolist()]
+
+
+def test_a_shard_that_cannot_reach_the_threshold_is_not_read():
+    vectors = np.random.default_rng(4).integers(-9, 10, (200, 8))
+    long, short = Shard(np.arange(200), 100 * vectors), Shard(np.arange(200, 400), vectors)
+    search_in_turn([long, short], vectors[:20], 5)
+    assert long.n_read > 0 and short.n_read == 0
+
+
 def test_weak_terms_are_probed_and_not_traversed():
     generator = np.random.default_rng(1)
     vectors = (generator.normal(size=(5_000, 40)) * 200 / np.arange(1, 41)).astype(np.int64)
