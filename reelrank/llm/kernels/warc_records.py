@@ -18,6 +18,10 @@ LONGEST_STORED_BLOCK = 65_535
 SCAN_BYTES = 1 << 16
 INFLATE_BYTES = 1 << 12
 
+# A member with a longer header, or with more bytes after its block, is no record.
+MAX_HEADER_BYTES = 64 << 20
+MAX_TRAILER_BYTES = 1 << 10
+
 _GZIP_WRAPPER = 16 + zlib.MAX_WBITS
 _VERSION = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
@@ -38,6 +42,18 @@ class Record(NamedTuple):
         return head, payload
 
 
+class _Header(NamedTuple):
+    """A record's fields, and where its block lies in the inflated member."""
+
+    fields: dict[str, str]
+    block: slice
+
+
+def as_long(text: str) -> int | None:
+    """A decimal number that fits 64 bits, or None for anything else."""
+    return int(text) if re.fullmatch(r"-?[0-9]{1,40}", text) and -(2**63) <= int(text) < 2**63 else None
+
+
 def base32_sha1(data: bytes) -> str:
     """The digest in the form that archives use."""
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -101,28 +117,41 @@ class Archive:
             yield from (start + found.start() for found in re.finditer(GZIP_MAGIC, chunk))
 
     def _decode(self, start: int) -> Record | None:
-        """The record here, if a member inflates with the right checksum to a well-formed one."""
-        inflater, content, position = zlib.decompressobj(_GZIP_WRAPPER), bytearray(), start
+        """The record here, if a member inflates with the right checksum to a well-formed one.
+
+        The header is checked as soon as it is complete, and inflating ends at the length it declares.
+        """
+        inflater, content, position, header = zlib.decompressobj(_GZIP_WRAPPER), bytearray(), start, None
         while not inflater.eof:
-            chunk = self._read(position, INFLATE_BYTES)
+            chunk, searched = self._read(position, INFLATE_BYTES), max(len(content) - len(_BLANK_LINE), 0)
             try:
                 content += inflater.decompress(chunk)
             except zlib.error:
                 return None
             if not chunk or not _VERSION.startswith(content[: len(_VERSION)]):
                 return None
+            if header is None and (end := content.find(_BLANK_LINE, searched)) >= 0:
+                if (header := _parse_header(content[:end])) is None:
+                    return None
+            if len(content) > (header.block.stop + MAX_TRAILER_BYTES if header else MAX_HEADER_BYTES):
+                return None
             position += len(chunk) - len(inflater.unused_data)
 
-        head, _, rest = bytes(content).partition(_BLANK_LINE)
-        lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
-        pairs = (line.partition(":") for line in lines)
-        fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
-        if not all(name in fields for name in REQUIRED_FIELDS) or not fields["content-length"].isdecimal():
+        if header is None or len(content) < header.block.stop or content[header.block.stop :].strip(b"\r\n"):
             return None
-        length = int(fields["content-length"])
-        is_complete = length <= len(rest) and not rest[length:].strip(b"\r\n")
-        return Record(start, position, fields, rest[:length]) if is_complete else None
+        return Record(start, position, header.fields, bytes(memoryview(content)[header.block]))
 
     def _read(self, position: int, count: int) -> bytes:
         self._file.seek(position)
         return self._file.read(count)
+
+
+def _parse_header(head: bytearray) -> _Header | None:
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    pairs = (line.partition(":") for line in lines)
+    fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
+    length = as_long(fields.get("content-length", ""))
+    if length is None or length < 0 or not all(name in fields for name in REQUIRED_FIELDS):
+        return None
+    start = len(head) + len(_BLANK_LINE)
+    return _Header(fields, slice(start, start + length))

@@ -180,7 +180,7 @@ def _record_row(path: str, record: warc_records.Record) -> dict:
         "record_type": field("warc-type", DAMAGED),
         "record_id": field("warc-record-id"),
         "refers_to": field("warc-refers-to"),
-        "page_id": int(field("page-id")) if field("page-id", "").removeprefix("-").isdecimal() else None,
+        "page_id": warc_records.as_long(field("page-id", "")),
         "url": field("warc-target-uri"),
         "date": field("warc-date"),
         "payload_digest": digest or None,

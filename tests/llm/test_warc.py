@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,22 @@ def test_damage_is_reported_once_and_costs_no_other_record(split_bytes):
     assert names_in(b"".join(members), split_bytes) == expected
 
 
+@pytest.mark.parametrize("length", ["2", "-1", "9" * 5_000], ids=["short", "negative", "endless"])
+def test_a_member_that_belies_its_length_is_damage_and_is_not_inflated(length):
+    # The record is made up for the test: a small member that would inflate to 64 MB.
+    head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: 1\r\nContent-Length: {length}\r\n\r\n"
+    data = member(0, b"") + gzip.compress(head.encode() + bytes(64 << 20)) + member(2, b"")
+    tracemalloc.start()
+    names, (_, peak_bytes) = names_in(data, len(data)), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert names == ["0", None, "2"] and peak_bytes < 20 << 20
+
+
+def test_only_numbers_of_64_bits_are_read():
+    texts = ["007", str(-(2**63)), str(2**63), "", "1.5", "٣"]
+    assert list(map(warc_records.as_long, texts)) == [7, -(2**63), None, None, None, None]
+
+
 @pytest.mark.parametrize("min_bytes", [0, 5])
 def test_odd_pages_make_a_round_trip(spark, tmp_path, min_bytes):
     # The pages and their addresses are made up for the test.
