@@ -33,6 +33,7 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+_SPACE_MARK = "\u2581"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True},
@@ -44,7 +45,7 @@ class Encoder:
     """Encodes without special tokens, truncation or padding.
 
     ``definition`` is the content of a ``tokenizers`` JSON file or of a SentencePiece model. Texts
-    are cut only for tokenizers that are known to split into words first; others see whole texts.
+    are cut only for tokenizers whose tokens are known to stay within words; others see whole texts.
     """
 
     def __init__(self, definition: bytes, batch_bytes: int = BATCH_BYTES):
@@ -57,7 +58,7 @@ class Encoder:
             self.can_cut = _splits_into_words(json.loads(definition))
         else:
             self._library = sentencepiece.SentencePieceProcessor(model_proto=definition)
-            self.can_cut = False
+            self.can_cut = _merges_within_words(self._library)
         self._batch_bytes = batch_bytes
         self._segments = self._segment_ids = pa.array([], pa.large_binary())
 
@@ -79,12 +80,18 @@ class Encoder:
     def _batches(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Per batch: a table of encoded segments, the rows that spell the batch, and tokens per text."""
         data, bounds = flat_bytes(texts)
+        at_spaces_only = self.can_cut and not isinstance(self._library, tokenizers.Tokenizer)
+        if at_spaces_only:
+            # The model puts a space before each text. With that spelled out, every segment starts with one.
+            is_filled = np.diff(bounds) > 0
+            data, bounds = np.insert(data, bounds[:-1][is_filled], ord(" ")), bounds + bounds_of(is_filled)
         done = 0
         for low in range(0, len(data) + 1, self._batch_bytes):
             is_cut = np.zeros(min(self._batch_bytes, len(data) + 1 - low), bool)
             if self.can_cut:
-                safe = safe_boundaries(data[low : low + len(is_cut)])
-                is_cut[: len(safe)] = safe
+                part = data[low : low + len(is_cut)]
+                safe = safe_boundaries(part)
+                is_cut[: len(safe)] = safe & (part == ord(" ")) if at_spaces_only else safe
             is_cut[bounds[(bounds >= low) & (bounds < low + len(is_cut))] - low] = True
             cuts = np.append(done, np.flatnonzero(is_cut) + low)
             done = cuts[-1]
@@ -110,6 +117,11 @@ class Encoder:
         texts = [segment.decode(errors="replace") for segment in segments.to_numpy(zero_copy_only=False)]
         if isinstance(self._library, tokenizers.Tokenizer):
             ids = [found.ids for found in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        elif self.can_cut:
+            # The model restores the opening space, unless nothing follows it.
+            restored = self._library.encode([text[1:] for text in texts], num_threads=1)
+            space = [self._library.piece_to_id(_SPACE_MARK)]
+            ids = [space if text == " " else found for text, found in zip(texts, restored)]
         else:
             ids = self._library.encode(texts, num_threads=1)
         lengths = np.fromiter(map(len, ids), np.int64)
@@ -131,6 +143,19 @@ def safe_boundaries(data: np.ndarray) -> np.ndarray:
     return safe
 
 
+def _merges_within_words(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """Whether a model only marks spaces, merges by rank, and has no piece that runs into a next word."""
+    ids = list(range(model.vocab_size()))
+    pieces = model.id_to_piece(ids)
+    probe = f"  {''.join(map(chr, [*range(1, 0xD800), *range(0xE000, 0xFFFE)]))}  "
+    return (
+        _SPACE_MARK in pieces
+        and not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        and all(score.is_integer() for score in model.get_score(ids))
+        and model.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
+    )
+
+
 def _splits_into_words(definition: dict) -> bool:
     def steps(kind: str, plural: str) -> list[dict]:
         step = definition.get(kind)

@@ -23,6 +23,7 @@ from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 
 PIECE_MODEL = "piece_bpe_32k.model"
 TRICKY = [*" \n\t\r\v.,'sa1ΣÉ€<|\0\x1c\x85\xa0́   　日🙂", "  ", "'ll", "word", "<|endoftext|>"]
+TRICKY += ["\u2581", "<s>", " the"]
 
 
 def definition(name: str) -> bytes:
@@ -49,7 +50,7 @@ def small_batch_encoder(name: str) -> tokens.Encoder:
 def test_cuts_and_batches_change_no_token(name, texts):
     encoder, expected = small_batch_encoder(name), list(map(library(name), texts))
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
-    assert encoder.can_cut == name.endswith(".json")
+    assert encoder.can_cut
     assert ids.tolist() == sum(expected, [])
     assert counts.tolist() == encoder.count(pa.array(texts, pa.string())).tolist() == list(map(len, expected))
 
@@ -60,6 +61,13 @@ def test_a_tokenizer_that_may_look_across_words_sees_whole_texts():
     assert not tokens.Encoder(json.dumps(changed).encode()).can_cut
 
 
+def test_a_piece_model_that_rewrites_spaces_sees_whole_texts():
+    # Appended to a model, these bytes switch on the normalizer's removal of extra white space.
+    changed, text = definition(PIECE_MODEL) + b"\x1a\x02\x20\x01", "  one   two "
+    encoder, expected = tokens.Encoder(changed), SentencePieceProcessor(model_proto=changed).encode(text)
+    assert not encoder.can_cut and encoder.encode(pa.array([text]))[0].tolist() == expected
+
+
 def test_a_full_memory_of_segments_changes_no_count(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 9_000)
     text = prose(5_000, seed=1)
