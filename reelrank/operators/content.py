@@ -32,7 +32,7 @@ NEIGHBOR_LIST_LENGTH = 20
 SLICE_MOVIES = 128
 
 # Short lists are first looked for above these cosines, where few pairs have to be scored.
-TRIAL_THRESHOLDS = (0.9, 0.78)
+TRIAL_THRESHOLDS = (0.95, 0.8, 0.7)
 
 
 def genre_terms() -> Column:
