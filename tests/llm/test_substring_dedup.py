@@ -116,6 +116,20 @@ def test_an_endlessly_repeated_word_is_sorted_only_once(monkeypatch):
     assert removed.sum(axis=1).tolist() == [0, 0, *map(len, texts[1:])] and sum(sizes) < 1_000
 
 
+def test_a_row_repeated_very_often_is_searched_once(spark, monkeypatch):
+    n_searched, repeated_spans = [], substring_dedup._repeated_spans
+
+    def counting(texts, *args):
+        n_searched.append(texts.count())
+        return repeated_spans(texts, *args)
+
+    monkeypatch.setattr(substring_dedup, "_repeated_spans", counting)
+    passage = prose(20, seed=6)
+    rows = [(1, passage), *[(2, f"new {passage} end")] * 300]
+    assert_same_rows(removals(substring_dedup.remove_repeats(documents(spark, rows))), brute_force(rows))
+    assert n_searched == [2]
+
+
 def test_stripped_texts_stay_valid_and_keep_their_columns(spark):
     passage = prose(20, seed=6)
     docs = documents(spark, [(1, f"{passage}é"), (2, f"new {passage}è end"), (3, None)], ["doc", "removed"])
