@@ -54,6 +54,17 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, how many of its members another set has too. None of its intersections is larger."""
+    members = np.concatenate(sets)
+    members.sort()
+    # Behind a member's first place in the sorted list stands its second copy, if it has one.
+    following = members[1:]
+    places = (np.searchsorted(members, own) for own in sets)
+    inner = (at[at < len(following)] for at in places)
+    return np.fromiter((np.count_nonzero(following[at] == members[at]) for at in inner), np.int64)
+
+
 def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
     """One row of samples per set: its least member under each of a fixed family of permutations."""
     filled = [members if len(members) else np.zeros(1, np.uint64) for members in sets]

@@ -5,8 +5,9 @@
    could be similar are gathered into families.
 3. Only the texts of families travel, once each, to have their links confirmed on the full sets.
 
-A common passage fills a few buckets with documents that are otherwise unrelated. These are not all
-compared with each other, but regrouped by their rarest shingles, which loses no link.
+A common passage fills a few buckets with documents that are otherwise unrelated, and a common form
+makes a family of documents just under the threshold. Neither are all compared with each other. They
+are regrouped by their rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ SKETCHES_PER_TILE = 2_048
 TEXTS_PER_TILE = 512
 SHINGLES_PER_TILE = 1_000_000
 
+# A rare shingle in up to so many texts may be shared by chance, and does not make them a family.
+CHANCE_GROUP_SIZE = 16
+
 SIGNATURES = "n_shingles long, set_hash long, bands array<long>, sketch binary"
 
 
@@ -134,37 +138,66 @@ def _plausible_links(
 
 
 def _rarest_shingles(texts: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
-    """``(doc_id, group)`` for so many of each text's rarest shingles that linked texts share one.
+    """``(doc_id, group)`` for each shingle that may be the rarest that a text shares with a linked one.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A text shares at least ``needed``
-    shingles with a linked one, so the rarest of them is not among its ``needed - 1`` commonest.
+    This is prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008). Two texts share at most
+    their rarest common shingle and the commoner ones. That bounds the size of a partner that is met
+    through a shingle, and the shingle is of no use if no text with it is so small.
     """
 
     def describe(batch: pa.Array) -> dict:
         sets = sketches.shingle_sets(batch, shingle_words)
         sizes = np.fromiter(map(len, sets), np.int64)
-        shingles = to_lists(np.concatenate(sets).view(np.int64), sizes)
-        return {"needed": -(-sizes * min_percent // 100), "shingles": shingles}
+        return {"n_shingles": sizes, "shingles": to_lists(np.concatenate(sets).view(np.int64), sizes)}
 
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    sets = settle(annotate(hashed, describe, "needed long, shingles array<long>").drop("text"))
-    keys = ["doc_id", "text_hash", "needed"]
+    sets = settle(annotate(hashed, describe, "n_shingles long, shingles array<long>").drop("text"))
+    keys, size = ["doc_id", "text_hash", "n_shingles"], F.col("n_shingles")
     shared = _in_shared_groups(sets.select(*keys, F.explode("shingles").alias("group")))
-    ordered = shared.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("size", "group"))).alias("own"))
-    n_rarest = F.greatest(F.size("own") - F.col("needed") + 1, F.lit(0)).cast("int")
-    return settle(ordered.select("doc_id", F.explode(F.slice("own.group", 1, n_rarest)).alias("group")))
+    commonest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)
+    ordered = shared.groupBy(*keys).agg(commonest_first.alias("own"))
+    placed = ordered.select("doc_id", size, F.posexplode("own.group").alias("n_commoner", "group"))
+
+    overlap = F.col("n_commoner").cast("long") + 1
+    max_partner = (F.floor(100 * overlap / min_percent) + overlap - size).alias("max_partner")
+    rarest = placed.where(100 * overlap >= min_percent * size)
+    rarest = settle(rarest.select("doc_id", "group", size, max_partner))
+    limits = rarest.groupBy("group").agg(F.min(size).alias("smallest"), F.max("max_partner").alias("largest"))
+    has_partner = (F.col("smallest") <= F.col("max_partner")) & (size <= F.col("largest"))
+    return settle(attach(rarest, limits, "group").where(has_partner).select("doc_id", "group"))
+
+
+def _merged_groups(entries: DataFrame) -> DataFrame:
+    """Fewer ``(doc_id, group)`` entries, in which all documents that shared a group still do.
+
+    Small groups become one if they have the same members, and larger ones if they overlap.
+    """
+    digest = F.xxhash64(F.sum(F.xxhash64("doc_id").cast("decimal(20, 0)"))).alias("digest")
+    groups = entries.groupBy("group").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"), digest)
+    described = settle(attach(entries, groups.where(F.col("size") > 1), "group"))
+    is_small = F.col("size") <= CHANCE_GROUP_SIZE
+    small = described.where(is_small).select("doc_id", F.col("digest").alias("group")).distinct()
+    families = linking.components(described.where(~is_small).select("doc_id", "first").toDF("a", "b"))
+    return settle(small.union(families))
 
 
 def _confirmed_links(
     texts: DataFrame, relatives: DataFrame, min_percent: int, shingle_words: int
 ) -> DataFrame:
-    # Loads are multiples of a power of two, so that their sums do not depend on the order of the rows.
-    slots = F.ceil(F.least(F.col("n_shingles") / SHINGLES_PER_TILE, F.lit(0.25)) * TEXTS_PER_TILE)
-    loaded = relatives.withColumns({"group": F.col("component_id"), "load": slots / TEXTS_PER_TILE})
-    members = loaded.select("doc_id", "sketch", "centrality", "group", "load")
-    loads = members.groupBy("group").agg(F.sum("load").alias("group_load"))
-    members = settle(texts.join(attach(members, loads, "group"), "doc_id"))
-    return linking.spanning_links(members, partial(_set_test, min_percent, shingle_words))
+    def members(grouped: DataFrame) -> DataFrame:
+        # Loads are multiples of a power of two, so that their sums do not depend on the order of the rows.
+        slots = F.ceil(F.least(F.col("n_shingles") / SHINGLES_PER_TILE, F.lit(0.25)) * TEXTS_PER_TILE)
+        load = (slots / TEXTS_PER_TILE).alias("load")
+        loaded = grouped.select("doc_id", "sketch", "centrality", "group", load)
+        loads = loaded.groupBy("group").agg(F.sum("load").alias("group_load"))
+        return settle(texts.join(attach(loaded, loads, "group"), "doc_id"))
+
+    def regroup(doc_ids: DataFrame) -> DataFrame:
+        entries = _rarest_shingles(texts.join(doc_ids, "doc_id", "left_semi"), min_percent, shingle_words)
+        return members(relatives.join(_merged_groups(entries), "doc_id"))
+
+    families = members(relatives.withColumnRenamed("component_id", "group"))
+    return linking.spanning_links(families, partial(_set_test, min_percent, shingle_words), regroup)
 
 
 def _sketch_test(min_percent: int, rows: pa.Table) -> PairTest:
@@ -176,14 +209,17 @@ def _sketch_test(min_percent: int, rows: pa.Table) -> PairTest:
 def _set_test(min_percent: int, shingle_words: int, rows: pa.Table) -> PairTest:
     is_plausible = _sketch_test(min_percent, rows)
     sets = sketches.shingle_sets(rows["text"].combine_chunks(), shingle_words)
+    sizes, n_shared = np.fromiter(map(len, sets), np.int64), sketches.shared_counts(sets)
 
-    def is_similar(one: np.ndarray, other: np.ndarray) -> bool:
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * common >= min_percent * (len(one) + len(other) - common)
+    def suffices(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return 100 * common >= min_percent * (sizes[left] + sizes[right] - common)
 
     def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        linked = is_plausible(left, right)
-        linked[linked] = [is_similar(sets[a], sets[b]) for a, b in zip(left[linked], right[linked])]
+        most_common = np.minimum(n_shared[left], n_shared[right])
+        linked = is_plausible(left, right) & suffices(most_common, left, right)
+        left, right = left[linked], right[linked]
+        common = (len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(left, right))
+        linked[linked] = suffices(np.fromiter(common, np.int64), left, right)
         return linked
 
     return test

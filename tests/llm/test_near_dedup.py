@@ -110,6 +110,25 @@ def test_documents_that_only_share_a_passage_are_not_all_compared(spark, monkeyp
     assert sum(tile_rows[1:]) < 2 * tile_rows[0]
 
 
+def test_a_family_just_under_the_threshold_is_not_all_compared(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(near_dedup, "TEXTS_PER_TILE", 8)
+    form = prose(200, seed=0)
+    texts = [f"{form} {prose(45 + i % 10 if i % 8 else 20 + i % 25, seed=i)}" for i in range(1, 401)]
+    # Pairs of near copies, and a crowd of them that is not linked with the bare forms.
+    texts += [edited(text, 2, seed) for seed, text in enumerate(texts[:30])]
+    texts += [edited(texts[8], 1, seed) for seed in range(100, 160)]
+    rows = odd_rows(texts)
+    assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), brute_force(rows))
+    assert sum(tile_rows[1:]) < 3 * len(rows)
+
+
+def test_shared_counts_are_of_members_that_another_set_has():
+    sets = [np.array(members, np.uint64) for members in ([1, 2, 9], [], [2, 3], [2, 4, 9], [10])]
+    assert sketches.shared_counts(sets).tolist() == [2, 0, 1, 2, 0]
+    assert sketches.shared_counts(sets[:4]).tolist() == [2, 0, 1, 2]
+    assert sketches.shared_counts(sets[1:2]).tolist() == [0]
+
+
 def test_texts_exactly_at_the_threshold_share_one_of_their_rarest_shingles(spark):
     lengths = [(n, n_words) for n in range(1, 9) for n_words in (3 * n + 4, 4 * n + 4)]
     texts = [" ".join(f"w{n}.{i}" for i in range(n_words)) for n, n_words in lengths]
