@@ -18,9 +18,9 @@ SMALL_LIMITS = {
     "operators.live.STRETCH_EVENTS": 25,
     "operators.matching.BLOCK_ROWS": 23,
     "operators.ranking.MAX_SHORT_LIST": 20,
-    "operators.retrieval.COMMON_DF": 8,
     "operators.retrieval.FEW_PAIRS": 0,
-    "operators.retrieval.SLICE_POSTINGS": 2,
+    "operators.retrieval.MIN_TILE_QUERIES": 30,
+    "operators.retrieval.SHARD_POSTINGS": 300,
     "operators.sparse.TERM_BLOCK_ROWS": 3,
     "sources.keyed.ROWS_PER_BUCKET": 150,
     "sources.tables.MAX_PARTS": 3,
