@@ -15,6 +15,8 @@ SMALL_LIMITS = {
     "operators.content.SLICE_MOVIES": 5,
     "operators.gathering.REQUESTS_PER_RANGE": 300,
     "operators.lists.PAGE_SIZE": 23,
+    "operators.live.BLOCK_TRIGGERS": 30,
+    "operators.live.SHORT_LIST": 20,
     "operators.live.STRETCH_EVENTS": 25,
     "operators.matching.BLOCK_ROWS": 23,
     "operators.ranking.MAX_SHORT_LIST": 20,
