@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import is_epoch_seconds
 from reelrank.functions.scores import finite_or_null
 from reelrank.operators.ratings import HALF_STAR_SLOTS, PAIR
+from reelrank.session import spread
+
+# Nearly every rating is a group of its own, which takes many times its stored size in memory.
+RATING_BYTES_PER_TASK = 2 * 2**20
 
 
 def rating_quality(ratings: DataFrame) -> DataFrame:
@@ -20,7 +24,8 @@ def rating_quality(ratings: DataFrame) -> DataFrame:
         "n_no_ts": F.col("ts").isNull(),
         "n_bad_ts": ~is_epoch_seconds(),
     }
-    distinct = ratings.groupBy(*PAIR, "score", "ts").agg(F.count("*").alias("copies"))
+    by_pair = spread(ratings.select(*PAIR, "score", "ts"), *PAIR, task_bytes=RATING_BYTES_PER_TASK)
+    distinct = by_pair.groupBy(*PAIR, "score", "ts").agg(F.count("*").alias("copies"))
     pairs = distinct.groupBy(*PAIR).agg(
         *(F.sum(F.when(holds, F.col("copies"))).alias(name) for name, holds in conditions.items()),
         F.sum(F.col("copies") - 1).alias("n_exact_repeats"),

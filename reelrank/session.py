@@ -42,15 +42,16 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, task_bytes: int | None = None) -> DataFrame:
     """Shuffle rows over all cores, by the keys or evenly, before a step that multiplies them.
 
     Adaptive execution sizes tasks by the bytes going in, and would merge these into very few. Nor
-    can it split them, so their number grows with the files that the rows are read from.
+    can it split them, so their number grows with the files that the rows are read from. A step that
+    holds all its rows in memory gives a task fewer ``task_bytes`` of those files.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    by_size = min(_scanned_bytes(rows) // SCANNED_BYTES_PER_TASK, MAX_BLOCK_TASKS)
+    by_size = min(_scanned_bytes(rows) // (task_bytes or SCANNED_BYTES_PER_TASK), MAX_BLOCK_TASKS)
     return rows.repartition(max(cores(spark), configured, by_size), *keys)
 
 
