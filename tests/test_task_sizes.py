@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from reelrank.operators import audits
+from reelrank.operators import audits, index
 
 
 def plan_of(rows) -> str:
@@ -24,3 +24,16 @@ def test_the_audit_shuffles_once_into_tasks_sized_by_its_input(spark, out_dir, m
     ratings.toDF("uid", "mid", "score", "ts").write.save(out_dir)
     (width,) = shuffle_widths(audits.rating_quality(spark.read.load(out_dir)))
     assert width > 80
+
+
+def test_words_are_counted_in_small_tasks_and_meet_their_terms_unsorted(
+    spark, out_dir, monkeypatch, session_settings
+):
+    monkeypatch.setattr(index, "TEXT_BYTES_PER_TASK", 4_000)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    movies = spark.range(10_000).select("id", F.md5(F.col("id").cast("string")))
+    movies.toDF("mid", "title").write.save(out_dir)
+    postings = index.text_postings(spark.read.load(out_dir), ["title"])
+    (width,) = shuffle_widths(postings)
+    assert width > 60
+    assert "Sort" not in plan_of(index.SearchIndex.over(postings).entries())
