@@ -7,6 +7,7 @@ only the matches ever become rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
@@ -31,6 +32,9 @@ MATCHES_IN_MEMORY = 4_000_000
 # A product of two lengths is raised by this factor, so that rounding cannot take it below a score.
 LENGTH_MARGIN = 1 + 1e-12
 
+# If a larger share of a slab's products may be matches, it is quicker to compute them all exactly.
+MAX_SCREENED_SHARE = 1 / 32
+
 
 class MatchRule(NamedTuple):
     """Keep the scores ``above`` a bound, at most ``k`` per query.
@@ -69,7 +73,7 @@ class Shortlists:
             self._raise_floors(queries, np.partition(scores, -self.k, axis=1)[:, -self.k])
             is_match = scores > self.floors[queries, None]
         rows, columns = np.divmod(np.flatnonzero(is_match), scores.shape[1])
-        self._add(queries[rows], first_item + columns, scores[rows, columns])
+        self.add(queries[rows], first_item + columns, scores[rows, columns])
 
     def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Queries, items and scores: by query, then best first, ties by lowest id."""
@@ -83,7 +87,7 @@ class Shortlists:
             self._raise_floors(queries[last], scores[last])
         return queries[order], items[order], scores[order]
 
-    def _add(self, queries: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:
+    def add(self, queries: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:
         """Matches that lose a tie for the last place go at once: there may be countless equal items."""
         is_better = np.rint(scores * SCORE_SCALE) > self._last_keys[queries]
         stays = is_better | (self.item_ids[items] < self._last_ids[queries])
@@ -110,6 +114,11 @@ class Items:
         self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
         self.cell_bounds = np.append(0, np.cumsum(np.bincount(numbers)))
 
+    @cached_property
+    def rough(self) -> np.ndarray:
+        """The vectors in single precision, scaled so that the first has length 1."""
+        return (self.vectors / self.norms[0]).astype(np.float32)
+
 
 class Search:
     """Matches a range of queries, given the sorted positions of the pairs that are ``barred``."""
@@ -156,12 +165,48 @@ class Search:
             if not len(queries):
                 break
             stop = min(start + SLAB_ITEMS, cell_stop)
-            scores = self.vectors[queries] @ self.items.vectors[start:stop].T
-            in_slab = slice(*np.searchsorted(self.barred_items, [start, stop]))
-            if in_slab.start < in_slab.stop:
-                rows, is_active = locate(queries, self.barred_queries[in_slab])
-                scores[rows[is_active], self.barred_items[in_slab][is_active] - start] = -np.inf
-            self.shortlists.offer(queries, start, scores)
+            # Lists fill up in the first slab. After that, few products still beat them.
+            if self.items.cells or start == 0 or not self._screen(queries, start, stop):
+                scores = self.vectors[queries] @ self.items.vectors[start:stop].T
+                self.shortlists.offer(queries, start, self._without_barred(scores, queries, start))
+
+    def _screen(self, queries: np.ndarray, start: int, stop: int) -> bool:
+        """Multiply a slab in single precision, and exactly only where that could hide a match.
+
+        Returns False, having changed nothing, if too many products would need it.
+        """
+        scales = self.reach[queries] * self.items.norms[0]
+        if not ((scales > 1e-100) & (scales < 1e100)).all() or not 1e-50 < self.items.norms[0] < 1e50:
+            return False
+        margin = rough_margin(self.vectors.shape[1])
+        bars = (self.shortlists.floors[queries] / scales - margin).clip(-2, 2).astype(np.float32)
+        rough = self._without_barred(self._rough[queries] @ self.items.rough[start:stop].T, queries, start)
+        (hopeful,) = (rough.max(axis=1) > bars).nonzero()
+        found = np.flatnonzero(rough[hopeful] > bars[hopeful, None])
+        if len(found) > MAX_SCREENED_SHARE * rough.size:
+            return False
+        rows, columns = np.divmod(found, stop - start)
+        queries, items = queries[hopeful[rows]], start + columns
+        scores = pair_products(self.vectors, queries, self.items.vectors, items)
+        is_match = scores > self.shortlists.floors[queries]
+        self.shortlists.add(queries[is_match], items[is_match], scores[is_match])
+        return True
+
+    @cached_property
+    def _rough(self) -> np.ndarray:
+        return unit_rows(self.vectors).astype(np.float32)
+
+    def _without_barred(self, scores: np.ndarray, queries: np.ndarray, start: int) -> np.ndarray:
+        in_slab = slice(*np.searchsorted(self.barred_items, [start, start + scores.shape[1]]))
+        if in_slab.start < in_slab.stop:
+            rows, is_active = locate(queries, self.barred_queries[in_slab])
+            scores[rows[is_active], self.barred_items[in_slab][is_active] - start] = -np.inf
+        return scores
+
+
+def rough_margin(n_factors: int) -> float:
+    """More than single precision can be off in a product of two vectors of at most length 1."""
+    return (n_factors + 4) * float(np.finfo(np.float32).eps)
 
 
 def match_tiles(
