@@ -26,8 +26,15 @@ def to_bytes(matrix: np.ndarray) -> pa.Array:
 
 
 def from_bytes(rows: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The matrix that a non-empty column made by ``to_bytes`` holds."""
-    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), -1)
+    """The matrix that a non-empty column made by ``to_bytes`` holds. One chunk is not even copied."""
+    chunks = rows.chunks if isinstance(rows, pa.ChunkedArray) else [rows]
+    parts = []
+    for chunk in filter(len, chunks):
+        _, offsets, data = chunk.buffers()
+        offset_type = np.int64 if pa.types.is_large_binary(chunk.type) else np.int32
+        bounds = np.frombuffer(offsets, offset_type, chunk.offset + len(chunk) + 1)
+        parts.append(np.frombuffer(data[bounds[chunk.offset] : bounds[-1]], dtype))
+    return (parts[0] if len(parts) == 1 else np.concatenate(parts)).reshape(len(rows), -1)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
