@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.functions import products
+from reelrank.functions import hyperplanes, products
+from reelrank.functions.arrays import unit_rows
 from reelrank.functions.products import MatchRule
 from tests.test_matching import tile_of
 
@@ -27,3 +28,19 @@ def test_lists_stay_exact_where_single_precision_cannot_tell_movies_apart(monkey
     found = [[rec["mid"] for rec in recs] for recs in pages["recs"].to_pylist()]
     assert found == np.argsort(-users @ movies.T)[:, :18].tolist()
     assert sum(n_exact) < 0.15 * len(users) * len(movies)
+
+
+def test_pairs_that_share_a_bucket_are_confirmed_exactly_and_table_by_table():
+    generator = np.random.default_rng(8)
+    units = unit_rows(generator.normal(size=(1_000, 10)))
+    aside = unit_rows(units[100:200] - units[:100] * (units[:100] * units[100:200]).sum(axis=1)[:, None])
+    borderline = 0.6 + 2e-9 * generator.choice([-1, 1], (100, 1))
+    units[100:200] = borderline * units[:100] + np.sqrt(1 - borderline**2) * aside
+    tables, everyone = hyperplanes.HashTables(n_tables=12, n_bits=5, seed=1), np.ones(len(units), bool)
+    codes = tables.codes(units)
+    meet = (codes[:, :, None] == codes[:, None, :]).any(axis=0)
+
+    batches = list(hyperplanes.similar_rows(units, everyone, everyone, tables, 0.6))
+    found = sorted([a, b] for left, right, _ in batches for a, b in zip(left, right))
+    assert found == np.argwhere(np.triu(meet & (units @ units.T > 0.6), 1)).tolist()
+    assert len(batches) <= tables.n_tables
