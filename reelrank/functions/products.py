@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import groupby
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,13 @@ LENGTH_MARGIN = 1 + 1e-12
 # If a larger share of a slab's products may be matches, it is quicker to compute them all exactly.
 MAX_SCREENED_SHARE = 1 / 32
 
+# A sweep multiplies this many queries with all items, a strip of at most so many items at a time.
+SWEEP_QUERIES = 768
+STRIP_ITEMS = 256
+
+# Sweeping is quicker if the lengths leave more than this share of all products to be computed.
+MIN_SWEPT_SHARE = 1 / 3
+
 
 class MatchRule(NamedTuple):
     """Keep the scores ``above`` a bound, at most ``k`` per query.
@@ -113,12 +121,21 @@ class Items:
         order = np.lexsort((-norms, numbers))
         self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
         self.cell_bounds = np.append(0, np.cumsum(np.bincount(numbers)))
+        self.n_strips = ceil(len(ids) / STRIP_ITEMS)
+        can_sweep = not self.cells and rule.k and self.n_strips > 2 * rule.k
+        # None until a search has shown that the lengths rule out too little.
+        self.are_swept = None if can_sweep and np.isfinite(norms).all() else False
 
     @cached_property
     def rough(self) -> np.ndarray:
         """The vectors in single precision, scaled so that the first has length 1."""
         return (self.vectors / self.norms[0]).astype(np.float32)
 
+    @cached_property
+    def strips(self) -> list[np.ndarray]:
+        """The rough vectors, dealt out in turn so that a query's best ones rarely share a strip."""
+        return [self.rough[first :: self.n_strips].copy() for first in range(self.n_strips)]
+
 
 class Search:
     """Matches a range of queries, given the sorted positions of the pairs that are ``barred``."""
@@ -129,6 +146,7 @@ class Search:
         self.reach = np.linalg.norm(self.vectors, axis=1) * LENGTH_MARGIN
         self.barred_queries, self.barred_items = barred
         self.shortlists = Shortlists(np.asarray(query_rows["floor"]), items.ids, rule.k)
+        self.share_computed = 0.0
 
     def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query positions, item ids and scores, in the order of the lists."""
@@ -136,6 +154,53 @@ class Search:
             self._visit_promising(self.items.cells)
         else:
             self._visit(np.arange(len(self.vectors)), cell=0)
+        return self._listed()
+
+    def sweep(self) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+        """As ``matches``, but of the rough products only each query's peak in each strip is kept.
+
+        At least ``k`` items reach the ``k``-th highest peak, so only the strips that get near it are
+        looked at again. Returns None if too many products would have to be confirmed.
+        """
+        queries, k = np.flatnonzero(self.reach * self.items.norms[0] > self.shortlists.floors), self.rule.k
+        if (known := self._bars(queries)) is None:
+            return None
+        peaks, bars = self._peaks(), np.full(len(self.vectors), np.inf, np.float32)
+        if k:
+            tie = TIE_MARGIN / (self.reach[queries] * self.items.norms[0])
+            kth_peaks = np.partition(peaks.T[queries], -k, axis=1)[:, -k]
+            known = np.maximum(known, kth_peaks - tie - 3 * rough_margin(self.vectors.shape[1]))
+        bars[queries] = known
+
+        n_items, found = len(self.items.ids), [np.empty(0, np.int64)]
+        room = min(MATCHES_IN_MEMORY, MAX_SCREENED_SHARE * n_items * len(bars))
+        is_hopeful = peaks > bars
+        for number in np.flatnonzero(is_hopeful.any(axis=1)):
+            (hopeful,), strip = is_hopeful[number].nonzero(), self.items.strips[number]
+            hits = np.flatnonzero(self._rough[hopeful] @ strip.T > bars[hopeful, None])
+            if (room := room - len(hits)) < 0:
+                return None
+            rows, columns = np.divmod(hits, len(strip))
+            found.append(hopeful[rows] * n_items + columns * self.items.n_strips + number)
+        pairs, barred = np.concatenate(found), self.barred_queries * n_items + self.barred_items
+        if len(barred):
+            pairs = pairs[~locate(barred, pairs)[1]]
+        self._confirm(*np.divmod(pairs, n_items))
+        return self._listed()
+
+    def _peaks(self) -> np.ndarray:
+        """For each strip, the highest rough product of each query that is not barred."""
+        rows, numbers = np.divmod(self.barred_items, self.items.n_strips)
+        counts = np.bincount(numbers, minlength=self.items.n_strips)
+        across, peaks = np.ascontiguousarray(self._rough.T), []
+        slab = np.empty((STRIP_ITEMS, len(self.vectors)), np.float32)
+        for strip, barred in zip(self.items.strips, np.split(np.argsort(numbers), np.cumsum(counts))):
+            rough = np.matmul(strip, across, out=slab[: len(strip)])
+            rough[rows[barred], self.barred_queries[barred]] = -np.inf
+            peaks.append(rough.max(axis=0))
+        return np.array(peaks)
+
+    def _listed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         queries, matched, _ = self.shortlists.ranked()
         scores = pair_products(self.vectors, queries, self.items.vectors, matched)
         return queries, self.items.ids[matched], scores
@@ -165,6 +230,7 @@ class Search:
             if not len(queries):
                 break
             stop = min(start + SLAB_ITEMS, cell_stop)
+            self.share_computed += len(queries) / len(self.vectors) * (stop - start) / len(self.items.ids)
             # Lists fill up in the first slab. After that, few products still beat them.
             if self.items.cells or start == 0 or not self._screen(queries, start, stop):
                 scores = self.vectors[queries] @ self.items.vectors[start:stop].T
@@ -175,22 +241,29 @@ class Search:
 
         Returns False, having changed nothing, if too many products would need it.
         """
-        scales = self.reach[queries] * self.items.norms[0]
-        if not ((scales > 1e-100) & (scales < 1e100)).all() or not 1e-50 < self.items.norms[0] < 1e50:
+        if (bars := self._bars(queries)) is None:
             return False
-        margin = rough_margin(self.vectors.shape[1])
-        bars = (self.shortlists.floors[queries] / scales - margin).clip(-2, 2).astype(np.float32)
         rough = self._without_barred(self._rough[queries] @ self.items.rough[start:stop].T, queries, start)
         (hopeful,) = (rough.max(axis=1) > bars).nonzero()
         found = np.flatnonzero(rough[hopeful] > bars[hopeful, None])
         if len(found) > MAX_SCREENED_SHARE * rough.size:
             return False
         rows, columns = np.divmod(found, stop - start)
-        queries, items = queries[hopeful[rows]], start + columns
+        self._confirm(queries[hopeful[rows]], start + columns)
+        return True
+
+    def _bars(self, queries: np.ndarray) -> np.ndarray | None:
+        """What the rough product of a match exceeds, or None if the lengths are too extreme to tell."""
+        scales = self.reach[queries] * self.items.norms[0]
+        if not ((scales > 1e-100) & (scales < 1e100)).all() or not 1e-50 < self.items.norms[0] < 1e50:
+            return None
+        margin = rough_margin(self.vectors.shape[1])
+        return (self.shortlists.floors[queries] / scales - margin).clip(-2, 2).astype(np.float32)
+
+    def _confirm(self, queries: np.ndarray, items: np.ndarray) -> None:
         scores = pair_products(self.vectors, queries, self.items.vectors, items)
         is_match = scores > self.shortlists.floors[queries]
         self.shortlists.add(queries[is_match], items[is_match], scores[is_match])
-        return True
 
     @cached_property
     def _rough(self) -> np.ndarray:
@@ -252,12 +325,21 @@ def _match_queries(
     query_ids = np.asarray(query_rows["id"])
     barred_queries, barred_items = _barred_pairs(query_ids, items.ids, excluded, rule.cosine)
 
-    length = _queries_at_once(items, rule)
-    for start in range(0, len(query_ids), length):
+    start = 0
+    while start < len(query_ids):
+        length = SWEEP_QUERIES if items.are_swept else _queries_at_once(items, rule)
         in_range = (barred_queries >= start) & (barred_queries < start + length)
         barred = barred_queries[in_range] - start, barred_items[in_range]
-        queries, item_ids, scores = Search(query_rows.slice(start, length), items, barred, rule).matches()
+        search = Search(query_rows.slice(start, length), items, barred, rule)
+        matches = search.sweep() if items.are_swept else search.matches()
+        if matches is None:
+            items.are_swept = False
+            continue
+        if items.are_swept is None and search.share_computed > MIN_SWEPT_SHARE:
+            items.are_swept = True
+        queries, item_ids, scores = matches
         yield _pages(query_ids[start + queries], item_ids, scores, page_size)
+        start += length
 
 
 def _pages(owners: np.ndarray, item_ids: np.ndarray, scores: np.ndarray, page_size: int) -> pa.RecordBatch:
