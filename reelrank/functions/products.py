@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from reelrank.functions.arrays import locate, places_in_runs, runs, to_lists, to_matrix, unit_rows
 from reelrank.functions.cells import AFFINITIES_IN_MEMORY, Cells
-from reelrank.functions.scores import SCORE_SCALE, TIE_MARGIN
+from reelrank.functions.scores import SCORE_SCALE, TIE_MARGIN, WHOLE_NUMBERS_FROM
 
 # The roles of the rows of a tile.
 ITEM, QUERY, EXCLUDED = range(3)
@@ -342,6 +342,22 @@ def _match_queries(
         start += length
 
 
+def best_entries(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Cut ``(id, recs)`` rows, whose entries are in no order, to one page of their best ``k``."""
+    for batch in batches:
+        for start in range(0, len(batch), SWEEP_QUERIES):
+            rows = batch.slice(start, SWEEP_QUERIES)
+            owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["recs"]))
+            item_ids, scores = map(np.asarray, rows["recs"].flatten().flatten())
+            order = np.lexsort((item_ids, -_rounded(scores), owners))[places_in_runs(owners) < k]
+            yield _pages(np.asarray(rows["id"])[owners[order]], item_ids[order], scores[order], k)
+
+
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.where(abs(scores) < WHOLE_NUMBERS_FROM, np.rint(scores * SCORE_SCALE) / SCORE_SCALE, scores)
+
+
 def _pages(owners: np.ndarray, item_ids: np.ndarray, scores: np.ndarray, page_size: int) -> pa.RecordBatch:
     places = places_in_runs(owners)
     starts = np.flatnonzero(places % page_size == 0)

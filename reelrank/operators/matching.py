@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.functions.products import EXCLUDED, ITEM, LENGTH_MARGIN, QUERY, MatchRule, match_tiles
+from reelrank.functions.products import (
+    EXCLUDED,
+    ITEM,
+    LENGTH_MARGIN,
+    QUERY,
+    MatchRule,
+    best_entries,
+    match_tiles,
+)
 from reelrank.functions.scores import TIE_MARGIN, dot, hash_slot, pick
 from reelrank.operators import lists
 from reelrank.operators.joins import attach
@@ -34,6 +42,8 @@ MIN_TILE_QUERIES = 256
 TILES_PER_CORE = 8
 MAX_QUERIES_PER_ITEM = 8
 
+LIST_SCHEMA = f"id bigint, first_rank int, recs {schemas.RECS}"
+
 
 def match_vectors(
     queries: DataFrame, items: DataFrame, rule: MatchRule, excluded: DataFrame | None = None
@@ -58,11 +68,16 @@ def match_vectors(
     places = blocks.select(F.col("id").alias("item_id"), "block")
     barred = None if excluded is None else materialize(attach(excluded, places, "item_id"))
 
-    first = lists.unpack(materialize(_multiply(everyone, blocks, [n_queries], rule, barred)))
-    visits = _further_visits(queries, first, blocks, rule)
+    first = materialize(_multiply(everyone, blocks, [n_queries], rule, barred))
+    visits = _further_visits(queries, lists.unpack(first), blocks, rule)
     counts = dict(visits.groupBy("block").count().collect())
     loads = [counts.get(block, 0) for block in range(max(counts, default=0) + 1)]
-    return _merged(first.union(lists.unpack(_multiply(visits, blocks, loads, rule, barred))), rule.k)
+    found = first.union(_multiply(visits, blocks, loads, rule, barred))
+    if rule.k is None or rule.k * len(loads) > lists.PAGE_SIZE:
+        return _merged(lists.unpack(found), rule.k)
+    # All lists of a query fit into one page, so they meet as they are, without a row per entry.
+    pooled = found.repartition("id").groupBy("id").agg(F.flatten(F.collect_list("recs")).alias("recs"))
+    return pooled.mapInArrow(partial(best_entries, k=rule.k), LIST_SCHEMA)
 
 
 def match_among(vectors: DataFrame, threshold: float, k: int | None = None) -> DataFrame:
@@ -127,7 +142,7 @@ def _multiply(
     tiles = rows.repartitionById(min(max(int(tiles_per_block.sum()), 1), MAX_BLOCK_TASKS), "tile")
     in_order = tiles.sortWithinPartitions("tile", F.col("role") != ITEM, "id", F.desc("role"))
     multiply = partial(match_tiles, rule=rule, page_size=lists.PAGE_SIZE)
-    return in_order.mapInArrow(multiply, f"id bigint, first_rank int, recs {schemas.RECS}")
+    return in_order.mapInArrow(multiply, LIST_SCHEMA)
 
 
 def _merged(matches: DataFrame, k: int | None) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 from reelrank.functions import products
 from reelrank.functions.arrays import unit_rows
 from reelrank.functions.products import MatchRule
-from tests.test_matching import tile_of
+from reelrank.operators import factors, lists, matching
+from tests.comparison import assert_same_rows
+from tests.test_matching import table_of, tile_of
 
 
 def listed_pairs(batches) -> list[list[int]]:
@@ -50,3 +52,18 @@ def test_lists_stay_exact_with_ties_near_ties_and_exclusions(monkeypatch, scale,
     scores[tuple(np.transpose(barred))] = 0
     found = listed_pairs(products.match_tile(tile_of(users, movies, barred), MatchRule(0.0, 5), 20))
     assert found == best_pairs(scores, 5)
+
+
+def test_the_lists_from_several_blocks_are_merged_without_a_row_per_entry(spark, monkeypatch):
+    monkeypatch.setattr(matching, "BLOCK_ROWS", 50)
+    generator = np.random.default_rng(3)
+    users, movies = (generator.integers(-2, 3, (n, 5)).astype(float) for n in (900, 180))
+    model = factors.FactorModel(table_of(spark, "uid", users), table_of(spark, "mid", movies))
+    found, scores = factors.user_lists(model, k=7), users @ movies.T
+    expected = [
+        (uid, mid, row[mid], rank)
+        for uid, row in enumerate(scores)
+        for rank, (_, mid) in enumerate(best_pairs(row[None], 7), start=1)
+    ]
+    assert_same_rows(lists.unpack(found), expected)
+    assert "posexplode" not in found._jdf.queryExecution().optimizedPlan().toString()
