@@ -122,7 +122,7 @@ class Items:
         self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
         self.cell_bounds = np.append(0, np.cumsum(np.bincount(numbers)))
         self.n_strips = ceil(len(ids) / STRIP_ITEMS)
-        can_sweep = not self.cells and rule.k and self.n_strips > 2 * rule.k
+        can_sweep = not self.cells and self.n_strips > 2 * (rule.k or 1)
         # None until a search has shown that the lengths rule out too little.
         self.are_swept = None if can_sweep and np.isfinite(norms).all() else False
 

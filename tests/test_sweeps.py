@@ -67,3 +67,18 @@ def test_the_lists_from_several_blocks_are_merged_without_a_row_per_entry(spark,
     ]
     assert_same_rows(lists.unpack(found), expected)
     assert "posexplode" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("n_alike", [0, 700])
+def test_similar_pairs_are_found_for_many_movies_at_once_until_they_get_common(monkeypatch, n_alike):
+    monkeypatch.setattr(products, "MATCHES_IN_MEMORY", 60_000)
+    vectors, rule = np.random.default_rng(9).normal(size=(2_000, 20)), MatchRule(0.6, cosine=True)
+    vectors[2_000 - n_alike :] += 3
+    vectors[300] = 0
+    tile = tile_of(vectors, vectors).drop_columns("floor")
+    tile = tile.append_column("floor", pa.array(np.full(len(tile), rule.floor)))
+
+    batches, units = list(products.match_tile(tile, rule, 2_000)), unit_rows(vectors)
+    assert sorted(listed_pairs(batches)) == np.argwhere(units @ units.T - np.eye(2_000) > 0.6).tolist()
+    assert max(len(batch["recs"].flatten()) for batch in batches) <= 60_000
+    assert max(map(len, batches)) > 500
