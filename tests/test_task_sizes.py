@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from reelrank.operators import audits, index
+from reelrank.operators import audits, index, search
 
 
 def plan_of(rows) -> str:
@@ -37,3 +37,12 @@ def test_words_are_counted_in_small_tasks_and_meet_their_terms_unsorted(
     (width,) = shuffle_widths(postings)
     assert width > 60
     assert "Sort" not in plan_of(index.SearchIndex.over(postings).entries())
+
+
+def test_search_results_are_merged_and_ranked_in_one_shuffle(spark):
+    films = [(1, "red sky", "red red"), (2, "blue sky", "a red car"), (3, "sea", "fish")]
+    movies = spark.createDataFrame(films, "mid bigint, title string, descri string")
+    built = index.SearchIndex.over(index.text_postings(movies, search.SEARCH_FIELDS))
+    found = search.search(built, spark.createDataFrame([("Red",)], "query_text string"))
+    assert plan_of(found).count("hashpartitioning(query_text") == 1
+    assert sorted((row.rank, row.mid) for row in found.collect()) == [(1, 1), (2, 2)]
