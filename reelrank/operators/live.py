@@ -143,8 +143,9 @@ def score_candidates(
     ``links`` are those of ``strong_lists``.
 
     A trigger has hundreds of pairs of a candidate and an event, so they are formed inside tasks.
-    Triggers of one movie share most candidates, and a block of them gets each one's links once. Only
-    where links are too many to copy do the pairs become rows and travel to them.
+    Triggers of similar movies share most candidates, and so tend to agree on the one with the lowest
+    hash. Ordered by that, a block of them gets each candidate's links once. Only where links are too
+    many to copy do the pairs become rows and travel to them.
     """
     if triggers.select("event_id").limit(BLOCK_TRIGGERS + 1).count() <= BLOCK_TRIGGERS:
         compared = candidates.select("event_id", "mid").join(triggers, "event_id")
@@ -157,8 +158,9 @@ def score_candidates(
         "src_mid",
         "candidates",
         F.filter(recent, lambda event: event["mid"].isNotNull()).alias("recent"),
+        F.array_min(F.transform("candidates", lambda mid: F.hash(mid))).alias("min_hash"),
     )
-    numbered = number_rows(asking, ["src_mid", "event_id"], "row_no")
+    numbered = number_rows(asking, ["min_hash", "src_mid", "event_id"], "row_no").drop("min_hash")
     long_lists = materialize(links.where(F.size("recs") > SHORT_LIST).select("mid"))
     if long_lists.isEmpty():
         return _score_blocks(numbered, links, settings)

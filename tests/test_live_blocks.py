@@ -40,3 +40,22 @@ def test_blocks_rank_as_rows_do_without_shuffling_pairs(spark, monkeypatch, shor
     assert_same_rows(by_blocks, by_rows)
     plan = by_blocks._jdf.queryExecution().optimizedPlan().toString()
     assert ("rated_mid" in plan) == (short_list == 12)
+
+
+def test_triggers_of_similar_movies_share_their_copies_of_the_links(spark, monkeypatch):
+    # Twenty families of ten similar movies each, whose ids are interleaved.
+    stored = [(mid, 1, [((mid + 20 * i) % 200, 0.9) for i in range(1, 10)]) for mid in range(200)]
+    neighbors, n_copies, attach = spark.createDataFrame(stored, schemas.MOVIE_LISTS), [], live.attach
+    rated = [(mid, mid, mid, 4.0, 0) for mid in range(200)]
+    events = spark.createDataFrame(rated, schemas.INPUT_TABLES["rating_events"])
+
+    def counted(rows, *more):
+        if "target" in rows.columns:
+            n_copies.append(rows.count())
+        return attach(rows, *more)
+
+    monkeypatch.setattr(live, "attach", counted)
+    monkeypatch.setattr(live, "BLOCK_TRIGGERS", 20)
+    found = lists.unpack(live.current_lists(events, events, neighbors)).drop("rank")
+    assert_same_rows(found, [(uid, mid, 3.6) for uid, _, recs in stored for mid, _ in recs])
+    assert 200 <= sum(n_copies) < 3 * 200
