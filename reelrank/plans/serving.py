@@ -15,7 +15,7 @@ from reelrank.operators.joins import attach, keep_keys
 from reelrank.operators.ratings import scored
 from reelrank.plans.search import index_weights
 from reelrank.session import concurrently
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, materialize_step
 from reelrank.sources.site import Site
 
 # The published tables that feeds are served from, if they are there.
@@ -68,7 +68,7 @@ class Serving:
             vectors = self._rows_of("user_factors", users)
             return factors.user_lists(FactorModel(vectors, self.site.table("movie_factors")))
 
-        return self._published_or("user_lists", compute)
+        return self._published_or("user_lists", lambda: materialize_step(self.site.spark, compute))
 
     def live_lists(self, users: DataFrame | None = None) -> DataFrame:
         def compute() -> DataFrame:
@@ -93,16 +93,9 @@ class Serving:
 
     def guess(self, requests: DataFrame, key: str) -> DataFrame:
         """``(key, mid, score, rank)``: the blended list for ``(key, uid, genre, num)`` requests."""
-        anchored, weights, live_lists, genre_lists = concurrently(
-            self.site.spark,
-            lambda: materialize(attach(requests, self.anchors(requests), "uid", "left")),
-            lambda: index_weights(self.site),
-            lambda: self.live_lists(requests),
-            self.genre_lists,
-        )
-        text_lists = search.alike_lists(weights, anchored.select("src_mid", "num"))
-        sources = feeds.BlendSources(self.site.neighbor_lists(), text_lists, live_lists)
-        return feeds.blended_feed(anchored, key, sources, genre_lists, F.col("num"))
+        # The tallies behind the charts are read again later, so they are made outside the step.
+        genre_lists = self.genre_lists()
+        return materialize_step(self.site.spark, lambda: self._blended(requests, key, genre_lists))
 
     def with_details(self, rows: DataFrame) -> DataFrame:
         return catalog.with_details(rows, self.site.table("movies"), self.averages())
@@ -114,6 +107,17 @@ class Serving:
         averages = self._published_or("averages", lambda: charts.average_scores(charts.tally(rated)))
         return catalog.with_details(rows, self.site.table("movies"), averages)
 
+    def _blended(self, requests: DataFrame, key: str, genre_lists: DataFrame) -> DataFrame:
+        anchored, weights, live_lists = concurrently(
+            self.site.spark,
+            lambda: materialize(attach(requests, self.anchors(requests), "uid", "left")),
+            lambda: index_weights(self.site),
+            lambda: self.live_lists(requests),
+        )
+        text_lists = materialize(search.alike_lists(weights, anchored.select("src_mid", "num")))
+        sources = feeds.BlendSources(self.site.neighbor_lists(), text_lists, live_lists)
+        return feeds.blended_feed(anchored, key, sources, genre_lists, F.col("num"))
+
     @cached_property
     def _tallies(self) -> DataFrame:
         count = charts.monthly_tally if self.with_hot_chart else charts.tally

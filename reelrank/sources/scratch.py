@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -50,10 +50,22 @@ def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a scratch table and return a scan of it."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_step(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """As ``materialize``, but whatever ``compute`` put on the disks on its way to the rows is removed."""
+    folder = scratch_folder(spark, "table")
+    with short_lived_work(spark):
+        return _stored(compute(), folder)
+
+
+@contextmanager
+def short_lived_work(spark: SparkSession) -> Iterator[None]:
+    """Leave none of the block's shuffle files and scratch tables behind. Nothing may read them later."""
+    with short_lived_shuffles(spark), scratch_scope(spark, "work") as folder:
+        yield
+    folder.discard()
 
 
 @contextmanager
@@ -84,6 +96,11 @@ def discard_scratch(spark: SparkSession) -> None:
         root.discard()
 
 
+def _stored(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
