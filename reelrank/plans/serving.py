@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.operators import catalog, charts, content, factors, feeds, lists, live, search
 from reelrank.operators.factors import FactorModel
-from reelrank.operators.joins import attach, keep_keys
+from reelrank.operators.joins import attach, keep_keys, thin_out
 from reelrank.operators.ratings import scored
 from reelrank.plans.search import index_weights
 from reelrank.session import concurrently
@@ -30,6 +31,13 @@ SERVED_TABLES = {
 }
 
 
+class Activity(NamedTuple):
+    """The stored ``(uid, mid, ts)`` ratings and the rating events of some or all users."""
+
+    ratings: DataFrame
+    events: DataFrame
+
+
 class Serving:
     """Answers feed requests from the tables that other jobs published.
 
@@ -65,15 +73,23 @@ class Serving:
 
     def user_lists(self, users: DataFrame) -> DataFrame:
         def compute() -> DataFrame:
-            vectors = self._rows_of("user_factors", users)
+            vectors = keep_keys(self.site.table("user_factors"), users, "uid")
             return factors.user_lists(FactorModel(vectors, self.site.table("movie_factors")))
 
         return self._published_or("user_lists", lambda: materialize_step(self.site.spark, compute))
 
-    def live_lists(self, users: DataFrame | None = None) -> DataFrame:
+    def activity(self, users: DataFrame | None = None) -> Activity:
+        """What everyone did, or the given users. Their rows are picked once and stored."""
+        tables = self.site.table("ratings").drop("score"), self.site.table("rating_events")
+        if users is None:
+            return Activity(*tables)
+        picked = (keep_keys(thin_out(rows, users, "uid"), users, "uid") for rows in tables)
+        return Activity(*concurrently(self.site.spark, *(partial(materialize, rows) for rows in picked)))
+
+    def live_lists(self, activity: Activity | None = None) -> DataFrame:
         def compute() -> DataFrame:
-            events, ratings = scored(self._rows_of("rating_events", users)), self.site.table("ratings")
-            return materialize(live.current_lists(events, ratings, self.site.neighbor_lists()))
+            ratings, events = activity or self.activity()
+            return materialize(live.current_lists(scored(events), ratings, self.site.neighbor_lists()))
 
         return self._published_or("live_lists", compute)
 
@@ -83,8 +99,8 @@ class Serving:
 
         return self._published_or("content_lists", compute)
 
-    def anchors(self, users: DataFrame | None = None) -> DataFrame:
-        return feeds.anchor_movies(self._rows_of("ratings", users), self._rows_of("rating_events", users))
+    def anchors(self, activity: Activity | None = None) -> DataFrame:
+        return feeds.anchor_movies(*(activity or self.activity()))
 
     def wish(self, requests: DataFrame, key: str) -> DataFrame:
         """``(key, mid, score, rank)``: the model's list for ``(key, uid, genre, num)`` requests."""
@@ -108,12 +124,14 @@ class Serving:
         return catalog.with_details(rows, self.site.table("movies"), averages)
 
     def _blended(self, requests: DataFrame, key: str, genre_lists: DataFrame) -> DataFrame:
-        anchored, weights, live_lists = concurrently(
-            self.site.spark,
-            lambda: materialize(attach(requests, self.anchors(requests), "uid", "left")),
-            lambda: index_weights(self.site),
-            lambda: self.live_lists(requests),
-        )
+        spark = self.site.spark
+
+        def personal() -> list[DataFrame]:
+            activity = self.activity(requests)
+            anchored = attach(requests, self.anchors(activity), "uid", "left")
+            return concurrently(spark, lambda: materialize(anchored), lambda: self.live_lists(activity))
+
+        (anchored, live_lists), weights = concurrently(spark, personal, lambda: index_weights(self.site))
         text_lists = materialize(search.alike_lists(weights, anchored.select("src_mid", "num")))
         sources = feeds.BlendSources(self.site.neighbor_lists(), text_lists, live_lists)
         return feeds.blended_feed(anchored, key, sources, genre_lists, F.col("num"))
@@ -129,7 +147,3 @@ class Serving:
     def _published_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         stored = self.site.published(name, SERVED_TABLES[name])
         return compute() if stored is None else stored
-
-    def _rows_of(self, table: str, users: DataFrame | None) -> DataFrame:
-        rows = self.site.table(table)
-        return rows if users is None else keep_keys(rows, users, "uid")

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from reelrank.operators import feeds
+from reelrank.operators import feeds, joins
 from reelrank.plans.serving import Serving
 from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.site import Site
@@ -36,3 +36,28 @@ def test_personal_shelves_leave_only_their_lists_on_the_disks(spark, odd_dir):
     assert len(list(Path(folder.path).rglob("table-*"))) == len(shelves)
     assert not shuffles_left(spark, earlier)
     assert all(shelf.count() for shelf in shelves)
+
+
+def test_a_blend_goes_through_the_ratings_once(spark, odd_dir):
+    stored, n_read = Site(spark, odd_dir).table("ratings"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    serving = Serving(Site(spark, [{"ratings": stored.mapInArrow(counted, stored.schema)}, odd_dir]))
+    serving.genre_lists()
+    n_for_charts = n_read.value
+    assert serving.guess(requests_of(serving.site), "username").count()
+    assert n_read.value - n_for_charts == stored.count()
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 64)
+    rows = spark.range(-10_000, 10_000).select(F.floor(F.col("id") / 2).alias("uid"))
+    ids = range(-5_000, 5_000, 50)
+    wanted = spark.createDataFrame([(uid,) for uid in [*ids, 0, None]], "uid int")
+    kept = [row.uid for row in joins.thin_out(rows, wanted, "uid").collect()]
+    assert sorted(uid for uid in kept if uid in ids) == sorted([*ids, *ids])
+    assert len(kept) < 2_000
