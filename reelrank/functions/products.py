@@ -316,6 +316,10 @@ def match_tile(
         item_rows += [new_items] if new_items.num_rows else []
         exclusions.append(excluded)
         if not queries.num_rows:
+            if excluded.num_rows:
+                # Earlier ids have passed without a query: they do not visit this block.
+                waiting = pa.Table.from_batches(exclusions)
+                exclusions = waiting.filter(pc.equal(waiting["id"], excluded["id"][-1])).to_batches()
             continue
         if item_rows:
             items, item_rows = Items(pa.Table.from_batches(item_rows), rule), []

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.functions import products
-from reelrank.functions.products import ITEM, MatchRule
+from reelrank.functions.products import EXCLUDED, ITEM, QUERY, MatchRule
 from tests.test_matching import tile_of
 
 
@@ -29,3 +29,27 @@ def test_queries_are_answered_as_they_arrive_with_all_their_exclusions(batch_row
     unread = iter(batches)
     next(products.match_tile(unread, rule, 20))
     assert len(list(unread)) > len(batches) / 2
+
+
+def test_exclusions_of_users_who_skip_the_block_are_not_held():
+    rule, held = MatchRule(0.0, 5), []
+
+    def batch(role: int, ids: np.ndarray, item_ids: np.ndarray, vector: list[float]) -> pa.RecordBatch:
+        return pa.record_batch({
+            "role": np.full(len(ids), role),
+            "id": ids,
+            "features": pa.array([vector] * len(ids), pa.list_(pa.float64())),
+            "floor": np.full(len(ids), rule.floor),
+            "item_id": item_ids,
+        })
+
+    def tile():
+        yield batch(ITEM, np.arange(4), np.zeros(4, int), [1.0])
+        for pairs in np.array_split(np.arange(300_000), [*range(2_000, 300_000, 2_000), 299_999]):
+            yield batch(EXCLUDED, *np.divmod(pairs, 3), [])
+            held.append(pa.total_allocated_bytes())
+        yield batch(QUERY, np.array([99_999]), np.zeros(1, int), [1.0])
+
+    found = pa.Table.from_batches(products.match_tile(tile(), rule, 20)).to_pylist()
+    assert found == [{"id": 99_999, "first_rank": 1, "recs": [{"mid": 3, "score": 1.0}]}]
+    assert max(held) - held[0] < 500_000
